@@ -92,7 +92,9 @@ def _submissions_in_scope(subs, users, viewer, role, medsos, tema, start, end) -
     )
 
 
-SUBMISSION_ORDER = (F.col("tgl_input").desc_nulls_first(), F.col("id").asc())
+def submission_order() -> list[Column]:
+    """Newest first (undated first), then by id."""
+    return [F.col("tgl_input").desc_nulls_first(), F.col("id").asc()]
 
 
 def list_submissions(
@@ -110,7 +112,7 @@ def list_submissions(
     """One page of the viewer's submissions, newest first, dates as ``YYYY-MM-DD``."""
     offset = check_paging(page, per_page)
     rows = _submissions_in_scope(subs, users, viewer, role, medsos, tema, start, end)
-    paged = page_of(rows, SUBMISSION_ORDER, offset, per_page)
+    paged = page_of(rows, submission_order(), offset, per_page)
     return paged.select(
         "position",
         "id",

@@ -54,7 +54,8 @@ TABLE_DDL: dict[str, str] = {
     "user_role_menu": "roleid STRING, menu_id STRING",
 }
 
-TABLES: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in TABLE_DDL.items()}
+TABLES: tuple[str, ...] = tuple(TABLE_DDL)
+_PARSED: dict[str, StructType] = {}
 
 # Stored columns of each table that a keyed change may never alter.
 TABLE_KEYS: dict[str, tuple[str, ...]] = {
@@ -71,8 +72,9 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
 
 
 def schema_of(name: str) -> StructType:
-    """The declared schema of a stored table."""
-    try:
-        return TABLES[name]
-    except KeyError:
-        raise ValueError(f"unknown table {name!r}") from None
+    """The declared schema of a stored table (parsed on first use, which needs an active session)."""
+    if name not in TABLE_DDL:
+        raise ValueError(f"unknown table {name!r}")
+    if name not in _PARSED:
+        _PARSED[name] = StructType.fromDDL(TABLE_DDL[name])
+    return _PARSED[name]
