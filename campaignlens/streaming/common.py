@@ -11,8 +11,18 @@ from ..sources.tables import table_path
 
 
 def read_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """A stored table read as a stream of arriving files, with its declared schema."""
-    return spark.readStream.schema(schema_of(name)).parquet(table_path(location, name))
+    """A stored table read as a stream of arriving files, with its declared schema.
+
+    A table stored as a folder of part files is streamed as that folder; a table stored as one file is
+    streamed from its parent folder, filtered to that file name.
+    """
+    path = table_path(location, name)
+    files = spark.read.parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1])
+    reader = spark.readStream.schema(schema_of(name))
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
+    return reader.parquet(path)
 
 
 def run_available(stream: DataFrame, run: str, handle: Callable[[DataFrame, int], None]) -> None:

@@ -26,7 +26,8 @@ def stored_submissions(spark: SparkSession, base: DataFrame, run: str) -> DataFr
     """The starting submissions plus every batch accepted so far in this run."""
     accepted = f"{run}/accepted"
     if path_exists(spark, accepted):
-        return base.unionByName(spark.read.schema(schema_of("inputan_link")).parquet(accepted))
+        schema = schema_of("inputan_link")
+        return base.unionByName(spark.read.schema(schema).parquet(accepted).select(*schema.names))
     return base
 
 
