@@ -52,9 +52,13 @@ def _missing(columns: Sequence[str]) -> Column:
     return cond
 
 
-def issue_ids(batch: DataFrame, high_water: int) -> tuple[DataFrame, int]:
-    """Adds ``new_id`` from ``seq``; returns the frame and the new high-water mark."""
-    span = batch.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+def issue_ids(batch: DataFrame, high_water: int, span_of: DataFrame | None = None) -> tuple[DataFrame, int]:
+    """Adds ``new_id`` from ``seq``; returns the frame and the new high-water mark.
+
+    The seq range is read from ``span_of`` (default ``batch``): passing the raw requests avoids running the
+    acceptance joins twice, at the cost of gaps in the ids.
+    """
+    span = (span_of if span_of is not None else batch).agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     if span is None or span["lo"] is None:
         return batch.withColumn("new_id", F.lit(None).cast("bigint")), high_water
     shift = high_water - span["lo"] + 1
@@ -90,7 +94,7 @@ def append_submissions(
     fresh = complete.join(stored_keys, "link_key", "left_anti")
     winners = first_per_key(fresh, "link_key", order)
     repeats = fresh.join(winners.select("seq"), "seq", "left_anti")
-    accepted, new_high = issue_ids(winners, high_water)
+    accepted, new_high = issue_ids(winners, high_water, span_of=batch)
     rows = accepted.select(
         F.col("new_id").alias("id"),
         "medsos",
