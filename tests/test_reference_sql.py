@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from campaignlens.plans import captures, changes, dashboards, listings, menus, quality
 from campaignlens.reference_sql import ORACLES
+from campaignlens.streaming import themes
 
-from .conftest import as_bag, duck_views
+from .conftest import as_bag, data_root, duck_views
 
-MODULES = (dashboards, listings, quality, captures, menus, changes)
+MODULES = (dashboards, listings, quality, captures, menus, changes, themes)
 
 
 def job(name: str):
@@ -19,10 +22,12 @@ def job(name: str):
     raise KeyError(name)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql(spark, sf01, name):
-    got = job(name)(spark, sf01).collect()
-    con = duck_views(sf01)
+def test_job_matches_reference_sql(spark, name, tables):
+    location = os.path.join(data_root(), tables)
+    got = job(name)(spark, location).collect()
+    con = duck_views(location)
     want = con.execute(ORACLES[name]).fetchall()
     assert len(got) == len(want)
     assert as_bag(got) == as_bag(want)
