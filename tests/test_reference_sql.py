@@ -8,11 +8,11 @@ import pytest
 
 from campaignlens.plans import captures, changes, dashboards, listings, menus, quality
 from campaignlens.reference_sql import ORACLES
-from campaignlens.streaming import themes
+from campaignlens.streaming import intake, monitoring, themes
 
 from .conftest import as_bag, data_root, duck_views
 
-MODULES = (dashboards, listings, quality, captures, menus, changes, themes)
+MODULES = (dashboards, listings, quality, captures, menus, changes, themes, intake, monitoring)
 
 
 def job(name: str):
@@ -26,8 +26,12 @@ def job(name: str):
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_job_matches_reference_sql(spark, name, tables):
     location = os.path.join(data_root(), tables)
-    got = job(name)(spark, location).collect()
     con = duck_views(location)
-    want = con.execute(ORACLES[name]).fetchall()
+    result = con.execute(ORACLES[name])
+    stated = [d[0] for d in result.description]
+    want = result.fetchall()
+    df = job(name)(spark, location)
+    # Columns that the SQL leaves open (such as newly issued ids) are not compared.
+    got = df.select(*stated).collect() if set(stated) < set(df.columns) else df.collect()
     assert len(got) == len(want)
     assert as_bag(got) == as_bag(want)
