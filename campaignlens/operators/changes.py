@@ -89,7 +89,13 @@ def append_submissions(
     requests = new_requests(batch).withColumn("link_key", link_key("link"))
     missing = requests.where(_missing(["medsos", "link"]))
     complete = requests.where(~_missing(["medsos", "link"]))
-    stored_keys = subs.select(link_key("link").alias("link_key")).where(F.col("link_key").isNotNull()).distinct()
+    # Only stored keys that the batch asks about; a small batch key set is broadcast into the scan.
+    asked = complete.select("link_key").distinct()
+    stored_keys = (
+        subs.select(link_key("link").alias("link_key"))
+        .join(asked, "link_key", "left_semi")
+        .distinct()
+    )
     dup = complete.join(stored_keys, "link_key", "left_semi")
     fresh = complete.join(stored_keys, "link_key", "left_anti")
     winners = first_per_key(fresh, "link_key", order)
@@ -129,10 +135,12 @@ def update_submissions(subs: DataFrame, batch: DataFrame, as_of: datetime.date)
     last = known.groupBy("id").agg(F.max("seq").alias("seq"))
     counted = known.join(last, ["id", "seq"], "left_semi")
     superseded = known.join(last, ["id", "seq"], "left_anti")
-    # Stored holders of each key: their number, and whether the edited row itself is one of them.
+    # Stored holders of each edited key: their number, and whether the edited row itself is one of them.
+    # Only keys and ids that the counted edits name are read from the stored table.
     keyed = subs.select("id", link_key("link").alias("link_key")).where(F.col("link_key").isNotNull())
-    holders = keyed.groupBy("link_key").agg(F.count(F.lit(1)).alias("holders"))
-    own = keyed.select("id", F.col("link_key").alias("own_key"))
+    asked = counted.select("link_key").distinct()
+    holders = keyed.join(asked, "link_key", "left_semi").groupBy("link_key").agg(F.count(F.lit(1)).alias("holders"))
+    own = keyed.join(counted.select("id"), "id", "left_semi").select("id", F.col("link_key").alias("own_key"))
     checked = (
         counted.join(holders, "link_key", "left")
         .join(own, "id", "left")
@@ -147,7 +155,11 @@ def update_submissions(subs: DataFrame, batch: DataFrame, as_of: datetime.date)
     # Among counted edits, the lowest seq takes a key; later ones conflict, even if the first conflicts.
     contenders = counted.where(F.col("link_key").isNotNull())
     firsts = contenders.groupBy("link_key").agg(F.min("seq").alias("_first"))
-    later = contenders.join(firsts, "link_key").where(F.col("seq") != F.col("_first")).select("seq")
+    later = contenders.join(
+        firsts,
+        (contenders["link_key"] == firsts["link_key"]) & (contenders["seq"] == firsts["_first"]),
+        "left_anti",
+    ).select("seq")
     accepted = free.join(later, "seq", "left_anti")
     conflicts = taken.select("seq").unionByName(free.join(later, "seq", "left_semi").select("seq"))
     new_values = accepted.select(

@@ -34,9 +34,14 @@ def keyed_submissions(subs: DataFrame) -> DataFrame:
     ).where(F.col("link_key").isNotNull())
 
 
-def first_holder_per_key(subs: DataFrame) -> DataFrame:
-    """Per link key: the stored row with the lowest id (its id, submitter and date) and the row count."""
+def first_holder_per_key(subs: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """Per link key: the stored row with the lowest id (its id, submitter and date) and the row count.
+
+    With ``asked`` (a frame of ``link_key``), only those keys are read from the stored table.
+    """
     keyed = keyed_submissions(subs)
+    if asked is not None:
+        keyed = keyed.join(asked.select("link_key").distinct(), "link_key", "left_semi")
     return keyed.groupBy("link_key").agg(
         F.min_by(F.struct("id", "user_input", "tgl_input"), "id").alias("first"),
         F.count(F.lit(1)).alias("holders"),
@@ -49,7 +54,7 @@ def second_holder_per_key(subs: DataFrame, firsts: DataFrame) -> DataFrame:
     The first holder is removed with an anti-join on (key, id), which is unique, so a hot key does not gather
     in one task.
     """
-    keyed = keyed_submissions(subs)
+    keyed = keyed_submissions(subs).join(firsts.select("link_key"), "link_key", "left_semi")
     first_ids = firsts.select("link_key", F.col("first.id").alias("id"))
     rest = keyed.join(first_ids, ["link_key", "id"], "left_anti")
     return rest.groupBy("link_key").agg(
@@ -80,7 +85,7 @@ def find_duplicate_links(batch: DataFrame, subs: DataFrame, users: DataFrame) ->
     """New request links already submitted: the earliest stored holder's id, submitter, city and date."""
     requests = new_requests(batch).where(nonempty("link").isNotNull())
     requests = requests.select("seq", link_key("link").alias("link_key"))
-    firsts = first_holder_per_key(subs)
+    firsts = first_holder_per_key(subs, requests)
     matched = requests.join(firsts, "link_key", "inner").select(
         "seq",
         F.col("first.id").alias("matched_id"),
@@ -96,7 +101,7 @@ def find_edit_conflicts(batch: DataFrame, subs: DataFrame, users: DataFrame) ->
     """Edits whose new link another stored submission already holds: the lowest such id and its details."""
     edits = edit_requests(batch).where(nonempty("link").isNotNull())
     edits = edits.select("seq", "id", link_key("link").alias("link_key"))
-    firsts = first_holder_per_key(subs)
+    firsts = first_holder_per_key(subs, edits)
     seconds = second_holder_per_key(subs, firsts)
     holders = firsts.join(seconds, "link_key", "left")
     joined = edits.join(holders, "link_key", "inner")

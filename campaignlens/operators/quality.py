@@ -126,11 +126,14 @@ def capture_coverage(subs: DataFrame, posts: DataFrame, captures: DataFrame) ->
 def table_health(name: str, df: DataFrame) -> DataFrame:
     """Row count, null and repeated first-column values and repeated whole rows, in one aggregation pipeline.
 
-    Rows are first grouped on all columns (giving distinct rows and their multiplicity), then on the first
-    column, then summed, so no intermediate result is joined back.
+    Rows are first grouped on (first column, row digest), giving distinct rows and their multiplicity, then
+    on the first column, then summed, so no intermediate result is joined back.
     """
     first = df.columns[0]
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_m"))
+    # Whole rows are compared through a 256-bit digest of their JSON form (nulls kept as absent fields, so
+    # distinct rows give distinct text), so wide text columns such as captured bodies are never shuffled.
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    distinct_rows = df.groupBy(F.col(first), digest.alias("_row")).agg(F.count(F.lit(1)).alias("_m"))
     per_first = distinct_rows.groupBy(first).agg(F.sum("_m").alias("_k"), F.count(F.lit(1)).alias("_d"))
     return per_first.agg(
         F.lit(name).alias("table_name"),

@@ -33,15 +33,16 @@ def write_high_water(spark: SparkSession, state_path: str, high_water: int) -> N
 
 
 def read_high_water(spark: SparkSession, state_path: str | None, table: DataFrame) -> int:
-    """The highest id issued for a table: the stored mark if there is one, else the largest stored id.
+    """The highest id issued for a table: the mark stored beside it, else the largest stored id.
 
-    A deleted row's id stays issued only when the mark is kept, so every writer keeps it.
+    Every writer keeps the mark, so a deleted row's id is never issued again; only a table without a mark
+    (one that was loaded from elsewhere) is scanned for its largest id.
     """
-    marks: list[int] = []
     if state_path is not None:
         mark_path = f"{state_path.rstrip('/')}/{HIGH_WATER_DIR}"
         if path_exists(spark, mark_path):
-            marks.append(spark.read.parquet(mark_path).agg(F.max("high_water")).first()[0] or 0)
+            mark = spark.read.parquet(mark_path).agg(F.max("high_water")).first()[0]
+            if mark is not None:
+                return int(mark)
     stored = table.agg(F.max("id")).first()[0]
-    marks.append(stored or 0)
-    return max(marks)
+    return int(stored or 0)
