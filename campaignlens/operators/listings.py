@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.columns import date_text, like_pattern, strict_decimal, strip_non_ascii, zero_if_null
-from .access import COORDINATOR_ROLE, scope_listing
+from .access import scope_listing
 from .reports import user_cities
 
 SUBMISSION_COLUMNS = ("id", "medsos", "tema", "link", "user_input", "tgl_input", "user_update", "tgl_update")

@@ -382,13 +382,17 @@ def engagement_level_mix(posts: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("posts"))
 
 
-def approx_distinct_accounts(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct accounts and exact posts per (month, theme), with a HyperLogLog++ sketch."""
+def approx_distinct_accounts(posts: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct accounts and exact posts per (month, theme), from a DataSketches HLL sketch.
+
+    A sketch keeps exact hash coupons until it holds a few thousand of them, so small groups are counted
+    exactly; beyond that 2^14 buckets give about 0.8% relative error. Sketches can also be stored and merged.
+    """
     return (
         posts.where(F.col("tgl_input").isNotNull())
         .groupBy(month_start("tgl_input").alias("month"), theme_label().alias("tema"))
         .agg(
-            F.approx_count_distinct("username", rsd).alias("accounts"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("username", lg_config_k)).alias("accounts"),
             F.count(F.lit(1)).alias("posts"),
         )
     )
@@ -412,3 +416,26 @@ def approx_engagement_quantiles(posts: DataFrame, accuracy: int = 10000) -> Data
             F.col("q")[1].cast("double").alias("p90"),
         )
     )
+
+
+def platform_engagement(posts: DataFrame) -> DataFrame:
+    """Per month and platform (medsos trimmed of spaces and lower-cased): posts, counter totals and the
+    unrounded exact mean of stored engagement. A post's platform is its own, so no user join is needed."""
+    eng = strict_decimal("engagement")
+    return (
+        posts.where(F.col("tgl_input").isNotNull())
+        .groupBy(month_start("tgl_input").alias("month"), F.lower(F.trim("medsos")).alias("platform"))
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            *[F.sum(strict_long(c, c)).alias(f"s_{c}") for c in COUNTERS],
+            F.sum(eng).alias("eng_sum"),
+            F.count(eng).alias("eng_n"),
+        )
+        .select(
+            "month",
+            "platform",
+            F.col("posts").cast("bigint").alias("posts"),
+            *counter_totals(),
+            mean_as_double(F.col("eng_sum"), F.col("eng_n")).alias("engagement"),
+        )
+    )

@@ -131,3 +131,8 @@ def approx_distinct_accounts(spark: SparkSession, location: str) -> DataFrame:
 def approx_engagement_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Approximate median and 90th percentile of stored engagement per theme."""
     return reports.approx_engagement_quantiles(Tables(spark, location)["monitoring_link"])
+
+
+def platform_engagement(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly posts, counter totals and average engagement per platform, to compare platforms."""
+    return reports.platform_engagement(Tables(spark, location)["monitoring_link"])

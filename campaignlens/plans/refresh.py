@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..operators import changes, reports
 from ..session import new_run_dir
-from ..sources.schemas import schema_of
 from ..sources.sinks import read_high_water, write_high_water
 from ..sources.tables import Tables, path_exists, read_path, table_path
 from .dashboards import ADMIN_ROLE, ADMIN_VIEWER, MONTH, YEAR

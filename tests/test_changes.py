@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import functions as F
 
 from campaignlens.operators import changes
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from campaignlens.functions.columns import link_key, video_id
 from campaignlens.operators import graph, hierarchy
