@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.schemas import schema_of
-from ..sources.tables import table_path
+from ..sources.tables import path_exists, table_path
 
 
 def read_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -40,3 +41,18 @@ def run_available(stream: DataFrame, run: str, handle: Callable[[DataFrame, int]
 
 def version_path(run: str, name: str, batch_id: int) -> str:
     return f"{run}/{name}/v={batch_id}"
+
+
+def mark_version(spark: SparkSession, run: str, batch_id: int) -> None:
+    """Records that batch ``batch_id`` wrote its versions (a replay records it again, which is harmless)."""
+    spark.createDataFrame([(batch_id,)], "batch_id BIGINT").coalesce(1).write.mode("append").parquet(
+        f"{run}/_versions"
+    )
+
+
+def last_version(spark: SparkSession, run: str) -> int | None:
+    """The highest batch id whose versions were written in this run, or None before the first batch."""
+    path = f"{run}/_versions"
+    if not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).agg(F.max("batch_id")).first()[0]

@@ -31,9 +31,14 @@ def stored_submissions(spark: SparkSession, base: DataFrame, run: str) -> DataFr
     return base
 
 
-def stream_append_submissions(spark: SparkSession, location: str, as_of: datetime.date = AS_OF) -> DataFrame:
-    """Runs the intake over the request stream; returns the submissions after every available row."""
-    run = new_run_dir(spark, "stream_append_submissions")
+def stream_append_submissions(
+    spark: SparkSession, location: str, as_of: datetime.date = AS_OF, run: str | None = None
+) -> DataFrame:
+    """Runs the intake over the request stream; returns the submissions after every available row.
+
+    Pass the ``run`` folder of an earlier run to resume it: only files that arrived since are processed.
+    """
+    run = run or new_run_dir(spark, "stream_append_submissions")
     base = read_table(spark, "inputan_link", location)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

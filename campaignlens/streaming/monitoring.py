@@ -17,7 +17,7 @@ from ..operators.ingest import reconcile_auto
 from ..session import new_run_dir
 from ..sources.schemas import schema_of
 from ..sources.tables import read_table
-from .common import read_stream, run_available, version_path
+from .common import last_version, mark_version, read_stream, run_available, version_path
 
 
 def latest_captures(rows: DataFrame) -> DataFrame:
@@ -25,14 +25,17 @@ def latest_captures(rows: DataFrame) -> DataFrame:
     return rows.groupBy("url", "kind").agg(F.max_by(F.struct(*rows.columns), "seq").alias("c")).select("c.*")
 
 
-def stream_capture_to_monitoring(spark: SparkSession, location: str) -> DataFrame:
-    """Keeps measured posts current over the capture stream; returns the state after every available row."""
-    run = new_run_dir(spark, "stream_capture_to_monitoring")
+def stream_capture_to_monitoring(
+    spark: SparkSession, location: str, run: str | None = None
+) -> DataFrame:
+    """Keeps measured posts current over the capture stream; returns the state after every available row.
+
+    Pass the ``run`` folder of an earlier run to resume it: only files that arrived since are processed.
+    """
+    run = run or new_run_dir(spark, "stream_capture_to_monitoring")
     subs = read_table(spark, "inputan_link", location)
     start = read_table(spark, "monitoring_link", location)
     capture_schema = schema_of("fetch_capture")
-    state: dict[str, int] = {}
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id > 0:
             prev_latest = spark.read.schema(capture_schema).parquet(version_path(run, "latest", batch_id - 1))
@@ -56,9 +59,10 @@ def stream_capture_to_monitoring(spark: SparkSession, location: str) -> DataFram
         )
         failed = reconcile_auto(relevant).where(~F.col("ok")).select("url", "error")
         failed.write.mode("overwrite").parquet(version_path(run, "failed_captures", batch_id))
-        state["last"] = batch_id
+        mark_version(spark, run, batch_id)
 
     run_available(read_stream(spark, location, "fetch_capture"), run, handle)
-    if "last" not in state:
+    last = last_version(spark, run)
+    if last is None:
         return start
-    return spark.read.schema(schema_of("monitoring_link")).parquet(version_path(run, "monitoring", state["last"]))
+    return spark.read.schema(schema_of("monitoring_link")).parquet(version_path(run, "monitoring", last))

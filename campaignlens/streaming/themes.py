@@ -2,8 +2,9 @@
 
 Each post is weighted by its submitter's number of user rows (a static table joined to the stream), then a
 single stateful aggregation per (month, theme) keeps exact sums. There is no watermark, so a post of any
-month, however late, is counted; the checkpointed state counts each row once across restarts. The state
-holds one row per (month, theme).
+month, however late, is counted; the checkpointed state counts each row once across restarts, and a
+re-delivered copy of a post (same id) is dropped. The aggregation state holds one row per (month, theme);
+the de-duplication state one id per post, which a RocksDB state store keeps off the heap at scale.
 """
 
 from __future__ import annotations
@@ -15,15 +16,25 @@ from ..functions.columns import ENGAGEMENT_TYPE, mean_half_up_2, month_start, st
 from ..operators.reports import WEIGHT_TYPE, theme_label
 from ..session import new_run_dir
 from ..sources.tables import read_table
-from .common import read_stream, version_path
+from .common import last_version, mark_version, read_stream, version_path
 
 
-def stream_theme_engagement(spark: SparkSession, location: str) -> DataFrame:
-    """Runs the theme trend over the post stream; returns the result table after every available row."""
-    run = new_run_dir(spark, "stream_theme_engagement")
+def stream_theme_engagement(
+    spark: SparkSession, location: str, run: str | None = None
+) -> DataFrame:
+    """Runs the theme trend over the post stream; returns the result table after every available row.
+
+    Pass the ``run`` folder of an earlier run to resume it: only files that arrived since are processed.
+    """
+    run = run or new_run_dir(spark, "stream_theme_engagement")
     users = read_table(spark, "app_user", location)
     weights = users.groupBy("userid").agg(F.count(F.lit(1)).alias("n_users"))
-    posts = read_stream(spark, location, "monitoring_link").where(F.col("tgl_input").isNotNull())
+    # A post id is unique, so a re-delivered copy of a post is dropped; without a watermark nothing is late.
+    posts = (
+        read_stream(spark, location, "monitoring_link")
+        .where(F.col("tgl_input").isNotNull())
+        .dropDuplicates(["id"])
+    )
     weighted = posts.join(weights, posts["user_input"] == weights["userid"], "left").withColumn(
         "w", F.coalesce(F.col("n_users"), F.lit(1))
     )
@@ -33,8 +44,6 @@ def stream_theme_engagement(spark: SparkSession, location: str) -> DataFrame:
         F.sum(eng.cast(ENGAGEMENT_TYPE) * F.col("w").cast(WEIGHT_TYPE)).alias("eng_sum"),
         F.sum(F.when(eng.isNotNull(), F.col("w")).otherwise(F.lit(0))).alias("eng_n"),
     )
-    state: dict[str, int] = {}
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         result = batch.select(
             "month",
@@ -43,7 +52,7 @@ def stream_theme_engagement(spark: SparkSession, location: str) -> DataFrame:
             F.col("rows").cast("bigint").alias("total_content"),
         )
         result.write.mode("overwrite").parquet(version_path(run, "result", batch_id))
-        state["last"] = batch_id
+        mark_version(spark, run, batch_id)
 
     query = (
         totals.writeStream.outputMode("complete")
@@ -53,6 +62,9 @@ def stream_theme_engagement(spark: SparkSession, location: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    if "last" not in state:
+    if query.exception() is not None:
+        raise RuntimeError(f"stream failed: {query.exception()}")
+    last = last_version(spark, run)
+    if last is None:
         return spark.createDataFrame([], "month date, tema string, engagement double, total_content bigint")
-    return spark.read.parquet(version_path(run, "result", state["last"]))
+    return spark.read.parquet(version_path(run, "result", last))
