@@ -14,7 +14,7 @@ Per-key decisions (first request per link, last edit per id) are aggregations; r
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -73,35 +73,51 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     )
 
 
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
 def append_submissions(
     subs: DataFrame,
     batch: DataFrame,
     as_of: datetime.date,
     high_water: int,
     order: Sequence[str] = ("seq",),
+    materialize: Callable[[DataFrame], DataFrame] = _as_is,
 ) -> Change:
     """Accepts new links from a request batch: complete rows whose link key nobody holds yet.
 
     A row is rejected as ``missing_field`` (no medsos or link), ``duplicate`` (a stored row has its key,
     across users, platforms and dates) or ``repeat_in_batch`` (an earlier valid row of the batch has it).
     Accepted rows keep medsos, tema and link as typed and are stamped with the actor and ``as_of``.
+
+    Every request's outcome is decided in one frame; ``materialize`` (for example a write to the run folder
+    and a read back) lets the accepted rows and the rejections both come from it without recomputing it.
     """
     requests = new_requests(batch).withColumn("link_key", link_key("link"))
-    missing = requests.where(_missing(["medsos", "link"]))
-    complete = requests.where(~_missing(["medsos", "link"]))
+    requests = requests.withColumn("_missing", _missing(["medsos", "link"]))
     # Only stored keys that the batch asks about; a small batch key set is broadcast into the scan.
-    asked = complete.select("link_key").distinct()
-    stored_keys = (
+    asked = requests.where(~F.col("_missing")).select("link_key").distinct()
+    held = (
         subs.select(link_key("link").alias("link_key"))
         .join(asked, "link_key", "left_semi")
         .distinct()
+        .withColumn("_held", F.lit(True))
+    )
+    marked = requests.join(held, "link_key", "left")
+    candidates = marked.where(~F.col("_missing") & F.col("_held").isNull())
+    firsts = candidates.groupBy("link_key").agg(F.min_by(F.col("seq"), F.struct(*order)).alias("seq"))
+    marked = marked.join(firsts.withColumn("_first", F.lit(True)), ["link_key", "seq"], "left")
+    reason = (
+        F.when(F.col("_missing"), F.lit(MISSING_FIELD))
+        .when(F.col("_held"), F.lit(DUPLICATE))
+        .when(F.col("_first").isNull(), F.lit(REPEAT_IN_BATCH))
     )
-    dup = complete.join(stored_keys, "link_key", "left_semi")
-    fresh = complete.join(stored_keys, "link_key", "left_anti")
-    winners = first_per_key(fresh, "link_key", order)
-    repeats = fresh.join(winners.select("seq"), "seq", "left_anti")
-    accepted, new_high = issue_ids(winners, high_water, span_of=batch)
-    rows = accepted.select(
+    decided, new_high = issue_ids(
+        marked.select("seq", "actor", "medsos", "tema", "link", reason.alias("reason")), high_water, span_of=batch
+    )
+    decided = materialize(decided)
+    rows = decided.where(F.col("reason").isNull()).select(
         F.col("new_id").alias("id"),
         "medsos",
         "tema",
@@ -111,58 +127,53 @@ def append_submissions(
         F.lit(None).cast("string").alias("user_update"),
         F.lit(None).cast("date").alias("tgl_update"),
     )
-    rejected = (
-        missing.select("seq", F.lit(MISSING_FIELD).alias("reason"))
-        .unionByName(dup.select("seq", F.lit(DUPLICATE).alias("reason")))
-        .unionByName(repeats.select("seq", F.lit(REPEAT_IN_BATCH).alias("reason")))
-    )
+    rejected = decided.where(F.col("reason").isNotNull()).select("seq", "reason")
     return Change(subs.unionByName(rows), rejected, new_high, {"accepted": rows})
 
 
-def update_submissions(subs: DataFrame, batch: DataFrame, as_of: datetime.date) -> Change:
+def update_submissions(
+    subs: DataFrame,
+    batch: DataFrame,
+    as_of: datetime.date,
+    materialize: Callable[[DataFrame], DataFrame] = _as_is,
+) -> Change:
     """Applies edit requests: overwrite medsos, tema and link unless the new link is someone else's.
 
     Rejections, in order: ``missing_field`` (medsos, link or tema), ``unknown_id``, ``superseded`` (a later
     edit of the same id counts instead), ``conflict`` (another stored row holds the new link key before the
-    batch, or an earlier counted edit of another id takes it). Ownership is not checked.
+    batch, or an earlier counted edit of another id takes it). Ownership is not checked. The outcome of
+    every edit is decided in one frame, which ``materialize`` may persist before both outputs read it.
     """
     edits = edit_requests(batch).withColumn("link_key", link_key("link"))
-    missing = edits.where(_missing(["medsos", "link", "tema"]))
-    complete = edits.where(~_missing(["medsos", "link", "tema"]))
-    ids = subs.select(F.col("id").alias("id"))
-    unknown = complete.join(ids, "id", "left_anti")
-    known = complete.join(ids, "id", "left_semi")
-    last = known.groupBy("id").agg(F.max("seq").alias("seq"))
-    counted = known.join(last, ["id", "seq"], "left_semi")
-    superseded = known.join(last, ["id", "seq"], "left_anti")
-    # Stored holders of each edited key: their number, and whether the edited row itself is one of them.
-    # Only keys and ids that the counted edits name are read from the stored table.
+    edits = edits.withColumn("_missing", _missing(["medsos", "link", "tema"]))
+    known_ids = subs.select("id").join(edits.select("id").distinct(), "id", "left_semi").withColumn("_known", F.lit(True))
+    marked = edits.join(known_ids, "id", "left")
+    valid = marked.where(~F.col("_missing") & F.col("_known").isNotNull())
+    last = valid.groupBy("id").agg(F.max("seq").alias("seq")).withColumn("_last", F.lit(True))
+    marked = marked.join(last, ["id", "seq"], "left")
+    counted = marked.where(F.col("_last").isNotNull())
+    # Stored holders of each counted key: their number, and whether the edited row itself is one of them.
     keyed = subs.select("id", link_key("link").alias("link_key")).where(F.col("link_key").isNotNull())
-    asked = counted.select("link_key").distinct()
-    holders = keyed.join(asked, "link_key", "left_semi").groupBy("link_key").agg(F.count(F.lit(1)).alias("holders"))
-    own = keyed.join(counted.select("id"), "id", "left_semi").select("id", F.col("link_key").alias("own_key"))
-    checked = (
-        counted.join(holders, "link_key", "left")
-        .join(own, "id", "left")
-        .withColumn(
-            "others",
-            F.coalesce(F.col("holders"), F.lit(0))
-            - F.when(F.col("own_key") == F.col("link_key"), F.lit(1)).otherwise(F.lit(0)),
-        )
+    holders = (
+        keyed.join(counted.select("link_key").distinct(), "link_key", "left_semi")
+        .groupBy("link_key")
+        .agg(F.count(F.lit(1)).alias("_holders"))
     )
-    taken = checked.where(F.col("others") > 0)
-    free = checked.where(F.col("others") <= 0)
+    own = keyed.join(counted.select("id"), "id", "left_semi").select("id", F.col("link_key").alias("_own_key"))
     # Among counted edits, the lowest seq takes a key; later ones conflict, even if the first conflicts.
-    contenders = counted.where(F.col("link_key").isNotNull())
-    firsts = contenders.groupBy("link_key").agg(F.min("seq").alias("_first"))
-    later = contenders.join(
-        firsts,
-        (contenders["link_key"] == firsts["link_key"]) & (contenders["seq"] == firsts["_first"]),
-        "left_anti",
-    ).select("seq")
-    accepted = free.join(later, "seq", "left_anti")
-    conflicts = taken.select("seq").unionByName(free.join(later, "seq", "left_semi").select("seq"))
-    new_values = accepted.select(
+    firsts = counted.groupBy("link_key").agg(F.min("seq").alias("seq")).withColumn("_first", F.lit(True))
+    marked = marked.join(holders, "link_key", "left").join(own, "id", "left").join(firsts, ["link_key", "seq"], "left")
+    others = F.coalesce(F.col("_holders"), F.lit(0)) - F.when(
+        F.col("_own_key") == F.col("link_key"), F.lit(1)
+    ).otherwise(F.lit(0))
+    reason = (
+        F.when(F.col("_missing"), F.lit(MISSING_FIELD))
+        .when(F.col("_known").isNull(), F.lit(UNKNOWN_ID))
+        .when(F.col("_last").isNull(), F.lit(SUPERSEDED))
+        .when((others > 0) | F.col("_first").isNull(), F.lit(CONFLICT))
+    )
+    decided = materialize(marked.select("seq", "id", "actor", "medsos", "tema", "link", reason.alias("reason")))
+    new_values = decided.where(F.col("reason").isNull()).select(
         "id",
         F.col("medsos").alias("n_medsos"),
         F.col("tema").alias("n_tema"),
@@ -182,12 +193,7 @@ def update_submissions(subs: DataFrame, batch: DataFrame, as_of: datetime.date)
         F.when(hit, F.col("n_actor")).otherwise(F.col("user_update")).alias("user_update"),
         F.when(hit, F.lit(as_of)).otherwise(F.col("tgl_update")).alias("tgl_update"),
     )
-    rejected = (
-        missing.select("seq", F.lit(MISSING_FIELD).alias("reason"))
-        .unionByName(unknown.select("seq", F.lit(UNKNOWN_ID).alias("reason")))
-        .unionByName(superseded.select("seq", F.lit(SUPERSEDED).alias("reason")))
-        .unionByName(conflicts.select("seq", F.lit(CONFLICT).alias("reason")))
-    )
+    rejected = decided.where(F.col("reason").isNotNull()).select("seq", "reason")
     return Change(state, rejected)
 
 
@@ -334,12 +340,18 @@ def monitoring_updates(captures: DataFrame, subs: DataFrame) -> DataFrame:
     )
 
 
-def build_monitoring(posts: DataFrame, captures: DataFrame, subs: DataFrame) -> Change:
+def build_monitoring(
+    posts: DataFrame,
+    captures: DataFrame,
+    subs: DataFrame,
+    materialize: Callable[[DataFrame], DataFrame] = _as_is,
+) -> Change:
     """Upserts measured posts by submission id from successful captures; ``saved`` keeps its stored value.
 
-    Stored rows without a successful capture stay as they are.
+    Stored rows without a successful capture stay as they are. The new rows are computed once (and may be
+    persisted by ``materialize``) before they both replace and remove stored rows.
     """
-    updates = monitoring_updates(captures, subs)
+    updates = materialize(monitoring_updates(captures, subs))
     saved = posts.select("id", F.col("saved").alias("_saved"))
     fresh = updates.join(saved, "id", "left").select(
         *[F.col(c) for c in updates.columns[:12]],

@@ -21,9 +21,27 @@ from ..sources.tables import Tables, read_path, table_path
 AS_OF = datetime.date(2026, 1, 5)
 
 
-def persist(spark: SparkSession, job: str, table: str, change: changes.Change, extra: dict | None = None) -> DataFrame:
+def materializer(spark: SparkSession, run: str, name: str = "decisions"):
+    """Writes a frame once into the run folder and reads it back, cutting its lineage there."""
+
+    def materialize(df: DataFrame) -> DataFrame:
+        path = f"{run}/{name}"
+        write_table(df, path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return materialize
+
+
+def persist(
+    spark: SparkSession,
+    job: str,
+    table: str,
+    change: changes.Change,
+    extra: dict | None = None,
+    run: str | None = None,
+) -> DataFrame:
     """Writes a change (state, rejected rows, high-water mark, extra outputs); returns the written state."""
-    run = new_run_dir(spark, job)
+    run = run or new_run_dir(spark, job)
     state_path = f"{run}/{table}"
     write_table(change.state, state_path)
     write_table(change.rejected, f"{run}/rejected")
@@ -39,15 +57,17 @@ def append_submissions(spark: SparkSession, location: str, as_of: datetime.date
     t = Tables(spark, location)
     subs = t["inputan_link"]
     high = read_high_water(spark, table_path(location, "inputan_link"), subs)
-    change = changes.append_submissions(subs, t["submission_batch"], as_of, high)
-    return persist(spark, "append_submissions", "inputan_link", change)
+    run = new_run_dir(spark, "append_submissions")
+    change = changes.append_submissions(subs, t["submission_batch"], as_of, high, materialize=materializer(spark, run))
+    return persist(spark, "append_submissions", "inputan_link", change, run=run)
 
 
 def update_submissions(spark: SparkSession, location: str, as_of: datetime.date = AS_OF) -> DataFrame:
     """Applies the edit requests of the batch to the stored submissions."""
     t = Tables(spark, location)
-    change = changes.update_submissions(t["inputan_link"], t["submission_batch"], as_of)
-    return persist(spark, "update_submissions", "inputan_link", change)
+    run = new_run_dir(spark, "update_submissions")
+    change = changes.update_submissions(t["inputan_link"], t["submission_batch"], as_of, materializer(spark, run))
+    return persist(spark, "update_submissions", "inputan_link", change, run=run)
 
 
 def purge_orphan_submissions(spark: SparkSession, location: str) -> DataFrame:
@@ -73,9 +93,12 @@ def capture_to_monitoring(spark: SparkSession, location: str) -> DataFrame:
     """
     t = Tables(spark, location)
     captures = t["fetch_capture"]
-    change = changes.build_monitoring(t["monitoring_link"], captures, t["inputan_link"])
+    run = new_run_dir(spark, "capture_to_monitoring")
+    change = changes.build_monitoring(
+        t["monitoring_link"], captures, t["inputan_link"], materializer(spark, run, "updates")
+    )
     failed = reconcile_auto(captures).where(~F.col("ok")).select("url", "error")
-    return persist(spark, "capture_to_monitoring", "monitoring_link", change, {"failed_captures": failed})
+    return persist(spark, "capture_to_monitoring", "monitoring_link", change, {"failed_captures": failed}, run=run)
 
 
 def delete_orphan_sub_menus(spark: SparkSession, location: str) -> DataFrame:

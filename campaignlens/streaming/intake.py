@@ -44,7 +44,14 @@ def stream_append_submissions(
     def handle(batch: DataFrame, batch_id: int) -> None:
         stored = stored_submissions(spark, base, run)
         high = stored.agg(F.max("id")).first()[0] or 0
-        change = changes.append_submissions(stored, batch, as_of, high, order=ARRIVAL_ORDER)
+        decisions = f"{run}/decisions/batch={batch_id}"
+
+        def materialize(df: DataFrame) -> DataFrame:
+            # A replayed batch overwrites its own decisions, so nothing is decided twice.
+            df.write.mode("overwrite").parquet(decisions)
+            return spark.read.schema(df.schema).parquet(decisions)
+
+        change = changes.append_submissions(stored, batch, as_of, high, order=ARRIVAL_ORDER, materialize=materialize)
         change.extra["accepted"].write.mode("overwrite").parquet(f"{run}/accepted/batch={batch_id}")
         change.rejected.write.mode("overwrite").parquet(f"{run}/rejected/batch={batch_id}")
 
