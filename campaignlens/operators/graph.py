@@ -4,7 +4,8 @@ Submissions are linked through shared keys (the link key and the video id). Comp
 propagation on the bipartite graph of submissions and keys: every key takes the lowest label of its
 submissions, every submission the lowest label of its keys, until nothing changes. Both steps are
 aggregations, whose partial step absorbs a key held by a huge share of the rows, and every join is against a
-table with one row per id or per key. Each round's labels are checkpointed to the shared checkpoint folder,
+table with one row per id or per key. Each round also jumps every label to its own label, so long chains of
+shared keys settle in a logarithmic number of rounds. Each round's labels are checkpointed to the shared checkpoint folder,
 so the plan stays short and a lost executor only repeats the current round.
 """
 
@@ -38,11 +39,19 @@ def components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     for _ in range(max_rounds):
         key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
         proposed = edges.join(key_label, "key").groupBy("id").agg(F.min("key_label").alias("proposed"))
-        nxt = labels.join(proposed, "id", "left").select(
+        stepped = labels.join(proposed, "id", "left").select(
             "id",
             F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("new_label"),
             F.col("label").alias("old_label"),
         )
+        # Pointer jumping: a label is itself an id of the same component, so take its label too. Long chains
+        # then settle in a logarithmic number of rounds. The join is on unique ids, so it never skews.
+        parents = stepped.select(F.col("id").alias("new_label"), F.col("new_label").alias("parent_label"))
+        nxt = stepped.join(parents, "new_label", "left").select(
+            "id",
+            F.least(F.col("new_label"), F.coalesce(F.col("parent_label"), F.col("new_label"))).alias("new_label"),
+            "old_label",
+        )
         nxt = nxt.checkpoint()
         settled = nxt.where(F.col("new_label") != F.col("old_label")).limit(1).count() == 0
         labels = nxt.select("id", F.col("new_label").alias("label"))

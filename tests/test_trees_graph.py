@@ -89,3 +89,18 @@ def test_every_report_runs_on_odd_rows(spark, odd):
     for job in (dashboards.theme_engagement, dashboards.top_accounts, dashboards.monthly_task_progress,
                 dashboards.coordinator_overview, dashboards.city_monthly_overview):
         assert job(spark, odd).count() >= 0
+
+
+def test_clusters_on_a_long_chain(spark):
+    # A chain of 60 submissions: each link and its upper-case variant share a link key, and the variant's
+    # only video id (after "v/") is the next link's. Odd rows without any key stay out of every cluster.
+    rows = []
+    for k in range(1, 31):
+        rows.append((2 * k - 1, f"https://h{k}.example/p/video/{k}?q=v/{k + 1}"))
+        rows.append((2 * k, f" HTTPS://H{k}.EXAMPLE/P/VIDEO/{k}?Q=v/{k + 1} "))
+    rows += [(100, None), (101, "no key here")]
+    subs = spark.createDataFrame(rows, "id bigint, link string")
+    keyed = subs.select("id", link_key("link").alias("k"), video_id("link").alias("v")).collect()
+    got = sorted(tuple(r) for r in graph.duplicate_video_clusters(subs).collect())
+    assert got == brute_force_clusters([tuple(r) for r in keyed])
+    assert {(r[1], r[2]) for r in got} == {(1, 60)}
