@@ -135,6 +135,11 @@ def month_start(c: str | Column) -> Column:
     return F.trunc(col(c), "month").cast("date")
 
 
+def month_of(as_of: datetime.date, year: int | None = None, month: int | None = None) -> tuple[int, int]:
+    """The report month: each of year and month defaults separately to that of ``as_of``."""
+    return (year if year is not None else as_of.year, month if month is not None else as_of.month)
+
+
 def month_bounds(year: int, month: int) -> tuple[datetime.date, datetime.date]:
     """First day of the month and first day of the next month."""
     first = datetime.date(year, month, 1)

@@ -33,15 +33,20 @@ def same_city_rows(facts: DataFrame, users: DataFrame, viewer: str) -> DataFrame
     return facts.join(city_users, facts["user_input"] == city_users["_scope_userid"], "left_semi")
 
 
-def scope_listing(facts: DataFrame, users: DataFrame, viewer: str, role: str | None) -> DataFrame:
-    """Listing scope: admins and unknown roles see all, creators their own rows, coordinators their city."""
+def scope_listing(
+    facts: DataFrame, users: DataFrame, viewer: str, role: str | None, strict: bool = False
+) -> DataFrame:
+    """Listing scope: admins see all, creators their own rows, coordinators their city.
+
+    An unknown or missing role sees all rows, as the listings always did; with ``strict`` it sees none.
+    """
     if role in ADMIN_ROLES:
         return facts
     if role == CREATOR_ROLE:
         return facts.where(F.col("user_input") == F.lit(viewer))
     if role == COORDINATOR_ROLE:
         return same_city_rows(facts, users, viewer)
-    return facts
+    return facts.where(F.lit(False)) if strict else facts
 
 
 def scope_dashboard_own(facts: DataFrame, viewer: str, role: str | None) -> DataFrame:

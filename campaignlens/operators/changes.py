@@ -214,7 +214,7 @@ def append_records(
     issued from ``seq``.
     """
     columns = target.columns
-    missing = requests.where(_missing(required)) if required else requests.limit(0)
+    missing = requests.where(_missing(required)) if required else requests.where(F.lit(False))
     valid = requests.where(~_missing(required)) if required else requests
     rejected = missing.select("seq", F.lit(MISSING_FIELD).alias("reason"))
     if key:
@@ -277,6 +277,18 @@ def update_records(
     return Change(joined.select(*out), rejected)
 
 
+def check_keys(batch: DataFrame, target: DataFrame, on: Sequence[str], must_exist: bool) -> tuple[DataFrame, DataFrame]:
+    """Existence guard on a simple or composite key: (requests that pass, requests that fail).
+
+    With ``must_exist`` a request passes when a stored row has its key (updates, deletes); otherwise when
+    none has (inserts).
+    """
+    keys = target.select(*on).distinct()
+    present = batch.join(keys, list(on), "left_semi")
+    absent = batch.join(keys, list(on), "left_anti")
+    return (present, absent) if must_exist else (absent, present)
+
+
 def delete_records(target: DataFrame, keys: DataFrame, on: Sequence[str]) -> Change:
     """Hard delete by key, with no cascade; ``rejected`` lists the keys that named no stored row."""
     on = list(on)
@@ -301,7 +313,7 @@ def replace_grants(grants: DataFrame, requests: DataFrame) -> Change:
         .select("roleid", F.col("m.id").alias("menu_id"))
         .distinct()
     )
-    return Change(kept.unionByName(granted), requests.limit(0).select(F.lit(None).cast("bigint").alias("seq")))
+    return Change(kept.unionByName(granted), requests.where(F.lit(False)).select(F.lit(None).cast("bigint").alias("seq")))
 
 
 def monitoring_updates(captures: DataFrame, subs: DataFrame) -> DataFrame:
@@ -361,4 +373,4 @@ def build_monitoring(
     )
     kept = posts.join(updates.select("id"), "id", "left_anti")
     state = kept.unionByName(fresh.select(*posts.columns))
-    return Change(state, updates.limit(0).select(F.lit(None).cast("bigint").alias("seq")))
+    return Change(state, updates.where(F.lit(False)).select(F.lit(None).cast("bigint").alias("seq")))

@@ -53,7 +53,7 @@ def components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
             "old_label",
         )
         nxt = nxt.checkpoint()
-        settled = nxt.where(F.col("new_label") != F.col("old_label")).limit(1).count() == 0
+        settled = nxt.where(F.col("new_label") != F.col("old_label")).isEmpty()
         labels = nxt.select("id", F.col("new_label").alias("label"))
         if settled:
             return labels

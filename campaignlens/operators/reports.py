@@ -356,7 +356,7 @@ def monthly_task_progress(subs: DataFrame, users: DataFrame, quota: int = 7) ->
     span = dated.agg(F.min("tgl_input").alias("lo"), F.max("tgl_input").alias("hi")).first()
     people = users.select("userid").distinct()
     if span is None or span["lo"] is None:
-        empty = people.withColumn("month", F.lit(None).cast("date")).withColumn("total_tasks", F.lit(0)).limit(0)
+        empty = people.withColumn("month", F.lit(None).cast("date")).withColumn("total_tasks", F.lit(0)).where(F.lit(False))
         return _progress_columns(empty, quota, ["month"])
     months = F.sequence(
         F.trunc(F.lit(span["lo"]), "month"), F.trunc(F.lit(span["hi"]), "month"), F.expr("INTERVAL 1 MONTH")

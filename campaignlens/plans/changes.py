@@ -153,5 +153,5 @@ def record_logouts(spark: SparkSession, location: str) -> DataFrame:
             for c in users.columns
         ]
     )
-    change = changes.Change(state, latest.limit(0).select(F.lit(None).cast("bigint").alias("seq")))
+    change = changes.Change(state, latest.where(F.lit(False)).select(F.lit(None).cast("bigint").alias("seq")))
     return persist(spark, "record_logouts", "app_user", change).select("userid", "lastlogin")

@@ -91,3 +91,12 @@ def test_delete_reports_missing_keys(spark):
     change = changes.delete_records(t, keys, ["id"])
     assert [tuple(r) for r in change.state.collect()] == [(1, "a")]
     assert [r["id"] for r in change.rejected.collect()] == [3]
+
+
+def test_check_keys_guards_inserts_and_updates(spark):
+    target = spark.createDataFrame([("M1", "S1"), ("M1", "S2")], "menu_id string, sub_menu_id string")
+    batch = spark.createDataFrame([(1, "M1", "S1"), (2, "M1", "S3")], "seq bigint, menu_id string, sub_menu_id string")
+    ok, bad = changes.check_keys(batch, target, ["menu_id", "sub_menu_id"], must_exist=True)
+    assert [r["seq"] for r in ok.collect()] == [1] and [r["seq"] for r in bad.collect()] == [2]
+    ok, bad = changes.check_keys(batch, target, ["menu_id", "sub_menu_id"], must_exist=False)
+    assert [r["seq"] for r in ok.collect()] == [2]

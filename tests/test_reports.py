@@ -111,3 +111,30 @@ def test_top_accounts_plan_has_no_python(spark, sf01):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert df.count() == 10
+
+
+def test_scope_policies(spark):
+    from campaignlens.operators.access import scope_dashboard_own, scope_listing
+
+    posts = spark.createDataFrame([post(1, "A", "u1", "1"), post(2, "A", "u2", "1"), post(3, "A", "u3", "1")], POST_DDL)
+    users = spark.createDataFrame(
+        [("u1", "X", "03"), ("u2", "X", "02"), ("u2", "Y", "02"), ("u3", "x", "02"), ("c0", None, "03")], USER_DDL
+    )
+    ids = lambda df: sorted(r["id"] for r in df.collect())
+    assert ids(scope_listing(posts, users, "u0", "01")) == [1, 2, 3]
+    assert ids(scope_listing(posts, users, "u2", "02")) == [2]
+    # Same city, exact case: u3's 'x' is another city.
+    assert ids(scope_listing(posts, users, "u1", "03")) == [1, 2]
+    assert ids(scope_listing(posts, users, "c0", "03")) == []
+    assert ids(scope_listing(posts, users, "u9", "99")) == [1, 2, 3]
+    assert ids(scope_listing(posts, users, "u9", "99", strict=True)) == []
+    assert ids(scope_dashboard_own(posts, "u2", "2")) == [2]
+    assert ids(scope_dashboard_own(posts, "u2", "1")) == [1, 2, 3]
+
+
+def test_month_defaults_from_as_of():
+    from campaignlens.functions.columns import month_bounds, month_of
+
+    assert month_of(datetime.date(2026, 1, 5)) == (2026, 1)
+    assert month_of(datetime.date(2026, 1, 5), month=3) == (2026, 3)
+    assert month_bounds(2024, 12) == (datetime.date(2024, 12, 1), datetime.date(2025, 1, 1))
