@@ -316,14 +316,15 @@ def replace_grants(grants: DataFrame, requests: DataFrame) -> Change:
     return Change(kept.unionByName(granted), requests.where(F.lit(False)).select(F.lit(None).cast("bigint").alias("seq")))
 
 
-def monitoring_updates(captures: DataFrame, subs: DataFrame) -> DataFrame:
+def monitoring_updates(captures: DataFrame, subs: DataFrame, reconciled: DataFrame | None = None) -> DataFrame:
     """Measured-post rows built from every successful reconciled capture, one per matching submission.
 
     A submission matches a reconciled link when its trimmed, lower-cased link equals the lower-cased url.
     When links differing only in case were captured separately, the one equal to the trimmed link wins,
-    then the lowest url.
+    then the lowest url. ``reconciled`` may pass records already chosen from ``captures``.
     """
-    good = reconcile_auto(captures).where(F.col("ok")).withColumn("_ukey", F.lower("url"))
+    records = reconciled if reconciled is not None else reconcile_auto(captures)
+    good = records.where(F.col("ok")).withColumn("_ukey", F.lower("url"))
     keyed = subs.select(
         "id", "medsos", "tema", "tgl_input", "user_input", "link", link_key("link").alias("_key"),
         F.trim("link").alias("_trimmed"),
@@ -357,13 +358,15 @@ def build_monitoring(
     captures: DataFrame,
     subs: DataFrame,
     materialize: Callable[[DataFrame], DataFrame] = _as_is,
+    reconciled: DataFrame | None = None,
 ) -> Change:
     """Upserts measured posts by submission id from successful captures; ``saved`` keeps its stored value.
 
     Stored rows without a successful capture stay as they are. The new rows are computed once (and may be
-    persisted by ``materialize``) before they both replace and remove stored rows.
+    persisted by ``materialize``) before they both replace and remove stored rows. ``reconciled`` may pass
+    the records already chosen from ``captures``.
     """
-    updates = materialize(monitoring_updates(captures, subs))
+    updates = materialize(monitoring_updates(captures, subs, reconciled))
     saved = posts.select("id", F.col("saved").alias("_saved"))
     fresh = updates.join(saved, "id", "left").select(
         *[F.col(c) for c in updates.columns[:12]],

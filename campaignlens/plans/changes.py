@@ -94,10 +94,12 @@ def capture_to_monitoring(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     captures = t["fetch_capture"]
     run = new_run_dir(spark, "capture_to_monitoring")
+    # Records are chosen once and persisted; the upsert and the failed captures both read them.
+    reconciled = materializer(spark, run, "reconciled")(reconcile_auto(captures))
     change = changes.build_monitoring(
-        t["monitoring_link"], captures, t["inputan_link"], materializer(spark, run, "updates")
+        t["monitoring_link"], captures, t["inputan_link"], materializer(spark, run, "updates"), reconciled
     )
-    failed = reconcile_auto(captures).where(~F.col("ok")).select("url", "error")
+    failed = reconciled.where(~F.col("ok")).select("url", "error")
     return persist(spark, "capture_to_monitoring", "monitoring_link", change, {"failed_captures": failed}, run=run)
 
 

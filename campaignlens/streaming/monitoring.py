@@ -48,7 +48,10 @@ def stream_capture_to_monitoring(
         latest = spark.read.schema(capture_schema).parquet(version_path(run, "latest", batch_id))
         touched = batch.select(F.lower("url").alias("_k")).distinct()
         relevant = latest.join(touched, F.lower(latest["url"]) == touched["_k"], "left_semi")
-        updates = monitoring_updates(relevant, subs)
+        records = reconcile_auto(relevant)
+        records.write.mode("overwrite").parquet(version_path(run, "reconciled", batch_id))
+        records = spark.read.schema(records.schema).parquet(version_path(run, "reconciled", batch_id))
+        updates = monitoring_updates(relevant, subs, records)
         affected = subs.select("id", link_key("link").alias("_k")).join(touched, "_k", "left_semi").select("id")
         saved = start.select("id", F.col("saved").alias("_saved"))
         fresh = updates.join(saved, "id", "left").withColumn("saved", F.col("_saved")).select(*start.columns)
@@ -57,7 +60,7 @@ def stream_capture_to_monitoring(
         kept.unionByName(reverted).unionByName(fresh).write.mode("overwrite").parquet(
             version_path(run, "monitoring", batch_id)
         )
-        failed = reconcile_auto(relevant).where(~F.col("ok")).select("url", "error")
+        failed = records.where(~F.col("ok")).select("url", "error")
         failed.write.mode("overwrite").parquet(version_path(run, "failed_captures", batch_id))
         mark_version(spark, run, batch_id)
 
