@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes, reports
+from ..operators.ingest import reconcile_auto
 from ..session import new_run_dir
 from ..sources.sinks import read_high_water, write_high_water
 from ..sources.tables import Tables, path_exists, read_path, table_path
@@ -68,24 +69,35 @@ def campaign_refresh(
     t = Tables(spark, location)
     batch, captures, users = t["submission_batch"], t["fetch_capture"], t["app_user"]
 
+    def decided(name: str):
+        # Decisions of a step are written once per attempt; a resumed step rewrites them.
+        def materialize(df: DataFrame) -> DataFrame:
+            df.write.mode("overwrite").parquet(f"{run}/{name}")
+            return spark.read.schema(df.schema).parquet(f"{run}/{name}")
+
+        return materialize
+
     def appended(path: str) -> None:
         subs = t["inputan_link"]
-        change = changes.append_submissions(subs, batch, as_of, read_high_water(spark, table_path(location, "inputan_link"), subs))
+        high = read_high_water(spark, table_path(location, "inputan_link"), subs)
+        change = changes.append_submissions(subs, batch, as_of, high, materialize=decided("decisions_new"))
+        change.rejected.write.mode("overwrite").parquet(f"{run}/rejected_new")
         change.state.write.parquet(path)
         write_high_water(spark, path, change.high_water)
-        change.rejected.write.parquet(f"{run}/rejected_new")
 
     subs1 = _step(spark, f"{run}/inputan_link_appended", "inputan_link", appended)
 
     def edited(path: str) -> None:
-        change = changes.update_submissions(subs1, batch, as_of)
-        change.state.write.parquet(path)
+        change = changes.update_submissions(subs1, batch, as_of, decided("decisions_edits"))
         change.rejected.write.mode("overwrite").parquet(f"{run}/rejected_edits")
+        change.state.write.parquet(path)
 
     subs2 = _step(spark, f"{run}/inputan_link", "inputan_link", edited)
 
     def measured(path: str) -> None:
-        change = changes.build_monitoring(t["monitoring_link"], captures, subs2)
+        reconciled = decided("reconciled")(reconcile_auto(captures))
+        change = changes.build_monitoring(t["monitoring_link"], captures, subs2, decided("updates"), reconciled)
+        reconciled.where(~F.col("ok")).select("url", "error").write.mode("overwrite").parquet(f"{run}/failed_captures")
         change.state.write.parquet(path)
 
     posts = _step(spark, f"{run}/monitoring_link", "monitoring_link", measured)
