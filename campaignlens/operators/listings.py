@@ -343,6 +343,11 @@ def user_profiles(users: DataFrame) -> DataFrame:
     )
 
 
+def list_roles(roles: DataFrame) -> DataFrame:
+    """The role code list: role code and name, as stored."""
+    return roles.select("roleid", "rolename")
+
+
 def newest_first(df: DataFrame) -> DataFrame:
     """A master table with all its columns, highest id first."""
     return df.orderBy(F.col("id").desc())

@@ -156,6 +156,11 @@ def list_activities(spark: SparkSession, location: str) -> DataFrame:
     return listings.newest_first(Tables(spark, location)["kegiatan"])
 
 
+def list_roles(spark: SparkSession, location: str) -> DataFrame:
+    """The roles a user can hold, for role pickers."""
+    return listings.list_roles(Tables(spark, location)["cfg_role"])
+
+
 def resolve_roles(spark: SparkSession, location: str) -> DataFrame:
     """Each user's effective role."""
     t = Tables(spark, location)
