@@ -2,13 +2,18 @@
 
 State is the latest capture per (url, kind) by seq, so a late capture never overwrites a newer one and a
 repeated delivery changes nothing. Each batch recomputes only the links it touched (all case spellings of
-them) and replaces the affected submissions' rows: a successful reconciled capture gives a fresh row, else
-the starting row comes back. The result therefore equals the batch job over the whole capture table.
+them) and writes, per affected submission, one delta row: a fresh row from a successful reconciled capture,
+or the starting row again. The current table is the starting table without the ids that have deltas, plus
+each id's latest delta, so the result equals the batch job over the whole capture table.
+
+A batch writes only what it touched: latest captures go to ``latest/batch=<id>``, partitioned by a hash
+bucket of the lower-cased url, and a batch reads back only the buckets of its own links; monitoring deltas
+go to ``deltas/batch=<id>``. A replayed batch overwrites its own folders and ignores them when reading.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import link_key
@@ -16,18 +21,36 @@ from ..operators.changes import monitoring_updates
 from ..operators.ingest import reconcile_auto
 from ..session import new_run_dir
 from ..sources.schemas import schema_of
-from ..sources.tables import read_table
+from ..sources.tables import path_exists, read_table
 from .common import last_version, mark_version, read_stream, run_available, version_path
 
+BUCKETS = 64
+
+
+def url_bucket(url: str = "url") -> Column:
+    """Hash bucket of a lower-cased url: every case spelling of a link lands in the same bucket."""
+    return F.pmod(F.xxhash64(F.lower(F.col(url))), F.lit(BUCKETS)).cast("int")
+
 
 def latest_captures(rows: DataFrame) -> DataFrame:
     """One row per (url, kind): the capture with the highest seq."""
     return rows.groupBy("url", "kind").agg(F.max_by(F.struct(*rows.columns), "seq").alias("c")).select("c.*")
 
 
-def stream_capture_to_monitoring(
-    spark: SparkSession, location: str, run: str | None = None
-) -> DataFrame:
+def current_monitoring(spark: SparkSession, start: DataFrame, run: str, upto: int | None = None) -> DataFrame:
+    """The starting rows without ids that have deltas, plus each id's latest delta (through batch ``upto``)."""
+    path = f"{run}/deltas"
+    if not path_exists(spark, path):
+        return start
+    deltas = spark.read.parquet(path)
+    if upto is not None:
+        deltas = deltas.where(F.col("batch") <= upto)
+    latest = deltas.groupBy("id").agg(F.max_by(F.struct(*deltas.columns), "batch").alias("d")).select("d.*")
+    kept = start.join(latest.select("id"), "id", "left_anti")
+    return kept.unionByName(latest.where(F.col("_present")).select(*start.columns))
+
+
+def stream_capture_to_monitoring(spark: SparkSession, location: str, run: str | None = None) -> DataFrame:
     """Keeps measured posts current over the capture stream; returns the state after every available row.
 
     Pass the ``run`` folder of an earlier run to resume it: only files that arrived since are processed.
@@ -36,30 +59,40 @@ def stream_capture_to_monitoring(
     subs = read_table(spark, "inputan_link", location)
     start = read_table(spark, "monitoring_link", location)
     capture_schema = schema_of("fetch_capture")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0:
-            prev_latest = spark.read.schema(capture_schema).parquet(version_path(run, "latest", batch_id - 1))
-            prev_posts = spark.read.schema(schema_of("monitoring_link")).parquet(version_path(run, "monitoring", batch_id - 1))
-        else:
-            prev_latest = spark.createDataFrame([], capture_schema)
-            prev_posts = start
-        latest = latest_captures(prev_latest.unionByName(batch.select(*capture_schema.names)))
-        latest.write.mode("overwrite").parquet(version_path(run, "latest", batch_id))
-        latest = spark.read.schema(capture_schema).parquet(version_path(run, "latest", batch_id))
-        touched = batch.select(F.lower("url").alias("_k")).distinct()
-        relevant = latest.join(touched, F.lower(latest["url"]) == touched["_k"], "left_semi")
-        records = reconcile_auto(relevant)
+        rows = batch.select(*capture_schema.names)
+        touched = rows.select(F.lower("url").alias("_k")).distinct()
+        buckets = [r[0] for r in rows.select(url_bucket()).distinct().collect()]
+        earlier = spark.createDataFrame([], capture_schema)
+        if path_exists(spark, f"{run}/latest"):
+            stored = spark.read.parquet(f"{run}/latest")
+            earlier = stored.where((F.col("batch") < batch_id) & F.col("bucket").isin(buckets)).select(
+                *capture_schema.names
+            )
+            earlier = earlier.join(touched, F.lower(earlier["url"]) == touched["_k"], "left_semi")
+        latest = latest_captures(earlier.unionByName(rows))
+        latest.withColumn("bucket", url_bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{run}/latest/batch={batch_id}"
+        )
+        latest = spark.read.parquet(f"{run}/latest/batch={batch_id}").select(*capture_schema.names)
+        records = reconcile_auto(latest)
         records.write.mode("overwrite").parquet(version_path(run, "reconciled", batch_id))
         records = spark.read.schema(records.schema).parquet(version_path(run, "reconciled", batch_id))
-        updates = monitoring_updates(relevant, subs, records)
+        updates = monitoring_updates(latest, subs, records)
         affected = subs.select("id", link_key("link").alias("_k")).join(touched, "_k", "left_semi").select("id")
         saved = start.select("id", F.col("saved").alias("_saved"))
         fresh = updates.join(saved, "id", "left").withColumn("saved", F.col("_saved")).select(*start.columns)
         reverted = start.join(affected, "id", "left_semi").join(fresh.select("id"), "id", "left_anti")
-        kept = prev_posts.join(affected, "id", "left_anti")
-        kept.unionByName(reverted).unionByName(fresh).write.mode("overwrite").parquet(
-            version_path(run, "monitoring", batch_id)
+        # An affected id with neither a fresh nor a starting row is marked absent.
+        gone = affected.join(fresh.select("id"), "id", "left_anti").join(start.select("id"), "id", "left_anti")
+        absent = gone.select("id", *[F.lit(None).cast(start.schema[c].dataType).alias(c) for c in start.columns[1:]])
+        deltas = (
+            fresh.withColumn("_present", F.lit(True))
+            .unionByName(reverted.withColumn("_present", F.lit(True)))
+            .unionByName(absent.withColumn("_present", F.lit(False)))
         )
+        deltas.write.mode("overwrite").parquet(f"{run}/deltas/batch={batch_id}")
         failed = records.where(~F.col("ok")).select("url", "error")
         failed.write.mode("overwrite").parquet(version_path(run, "failed_captures", batch_id))
         mark_version(spark, run, batch_id)
@@ -68,4 +101,4 @@ def stream_capture_to_monitoring(
     last = last_version(spark, run)
     if last is None:
         return start
-    return spark.read.schema(schema_of("monitoring_link")).parquet(version_path(run, "monitoring", last))
+    return current_monitoring(spark, start, run, last)
