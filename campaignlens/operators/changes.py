@@ -104,10 +104,13 @@ def append_submissions(
         .distinct()
         .withColumn("_held", F.lit(True))
     )
-    marked = requests.join(held, "link_key", "left")
-    candidates = marked.where(~F.col("_missing") & F.col("_held").isNull())
-    firsts = candidates.groupBy("link_key").agg(F.min_by(F.col("seq"), F.struct(*order)).alias("seq"))
-    marked = marked.join(firsts.withColumn("_first", F.lit(True)), ["link_key", "seq"], "left")
+    # The first complete request per key; keys a stored row holds reject all their rows anyway, so the
+    # winner needs no stored data and the stored table is read only once.
+    complete = requests.where(~F.col("_missing"))
+    firsts = complete.groupBy("link_key").agg(F.min_by(F.col("seq"), F.struct(*order)).alias("seq"))
+    marked = requests.join(held, "link_key", "left").join(
+        firsts.withColumn("_first", F.lit(True)), ["link_key", "seq"], "left"
+    )
     reason = (
         F.when(F.col("_missing"), F.lit(MISSING_FIELD))
         .when(F.col("_held"), F.lit(DUPLICATE))
