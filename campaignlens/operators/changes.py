@@ -149,23 +149,25 @@ def update_submissions(
     """
     edits = edit_requests(batch).withColumn("link_key", link_key("link"))
     edits = edits.withColumn("_missing", _missing(["medsos", "link", "tema"]))
-    known_ids = subs.select("id").join(edits.select("id").distinct(), "id", "left_semi").withColumn("_known", F.lit(True))
-    marked = edits.join(known_ids, "id", "left")
-    valid = marked.where(~F.col("_missing") & F.col("_known").isNotNull())
-    last = valid.groupBy("id").agg(F.max("seq").alias("seq")).withColumn("_last", F.lit(True))
-    marked = marked.join(last, ["id", "seq"], "left")
-    counted = marked.where(F.col("_last").isNotNull())
-    # Stored holders of each counted key: their number, and whether the edited row itself is one of them.
-    keyed = subs.select("id", link_key("link").alias("link_key")).where(F.col("link_key").isNotNull())
+    complete = edits.where(~F.col("_missing"))
+    # The last complete edit per id needs no stored data: edits of unknown ids are rejected either way.
+    last = complete.groupBy("id").agg(F.max("seq").alias("seq")).withColumn("_last", F.lit(True))
+    # One lookup of the edited ids gives both whether they exist and the link key they hold now.
+    stored = subs.select("id", link_key("link").alias("_own_key"))
+    known = stored.join(edits.select("id").distinct(), "id", "left_semi").withColumn("_known", F.lit(True))
+    # Stored holders of each asked key (keys of last complete edits), counted once.
+    asked = complete.join(last, ["id", "seq"], "left_semi").select("link_key").distinct()
     holders = (
-        keyed.join(counted.select("link_key").distinct(), "link_key", "left_semi")
-        .groupBy("link_key")
+        stored.where(F.col("_own_key").isNotNull())
+        .join(asked, stored["_own_key"] == asked["link_key"], "left_semi")
+        .groupBy(F.col("_own_key").alias("link_key"))
         .agg(F.count(F.lit(1)).alias("_holders"))
     )
-    own = keyed.join(counted.select("id"), "id", "left_semi").select("id", F.col("link_key").alias("_own_key"))
+    marked = edits.join(known, "id", "left").join(last, ["id", "seq"], "left")
+    counted = marked.where(F.col("_last").isNotNull() & F.col("_known").isNotNull())
     # Among counted edits, the lowest seq takes a key; later ones conflict, even if the first conflicts.
     firsts = counted.groupBy("link_key").agg(F.min("seq").alias("seq")).withColumn("_first", F.lit(True))
-    marked = marked.join(holders, "link_key", "left").join(own, "id", "left").join(firsts, ["link_key", "seq"], "left")
+    marked = marked.join(holders, "link_key", "left").join(firsts, ["link_key", "seq"], "left")
     others = F.coalesce(F.col("_holders"), F.lit(0)) - F.when(
         F.col("_own_key") == F.col("link_key"), F.lit(1)
     ).otherwise(F.lit(0))
