@@ -48,18 +48,23 @@ def first_holder_per_key(subs: DataFrame, asked: DataFrame | None = None) -> Dat
     )
 
 
-def second_holder_per_key(subs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Per link key: the stored row with the second-lowest id, if any.
+def two_lowest_holders(subs: DataFrame, asked: DataFrame) -> DataFrame:
+    """Per asked link key: the stored rows with the lowest (``first``) and second-lowest (``second``) id.
 
     The first holder is removed with an anti-join on (key, id), which is unique, so a hot key does not gather
-    in one task.
+    in one task. The stored rows of the asked keys are one subtree used twice, and the per-key firsts one
+    aggregation used twice, so Spark reuses their exchanges instead of reading the table again.
     """
-    keyed = keyed_submissions(subs).join(firsts.select("link_key"), "link_key", "left_semi")
+    keyed = keyed_submissions(subs).join(asked.select("link_key").distinct(), "link_key", "left_semi")
+    holder = F.struct("id", "user_input", "tgl_input")
+    firsts = keyed.groupBy("link_key").agg(F.min_by(holder, "id").alias("first"))
     first_ids = firsts.select("link_key", F.col("first.id").alias("id"))
-    rest = keyed.join(first_ids, ["link_key", "id"], "left_anti")
-    return rest.groupBy("link_key").agg(
-        F.min_by(F.struct("id", "user_input", "tgl_input"), "id").alias("second")
+    seconds = (
+        keyed.join(first_ids, ["link_key", "id"], "left_anti")
+        .groupBy("link_key")
+        .agg(F.min_by(holder, "id").alias("second"))
     )
+    return firsts.join(seconds, "link_key", "left")
 
 
 def _earlier_columns(matched: DataFrame, users: DataFrame) -> DataFrame:
@@ -101,10 +106,7 @@ def find_edit_conflicts(batch: DataFrame, subs: DataFrame, users: DataFrame) ->
     """Edits whose new link another stored submission already holds: the lowest such id and its details."""
     edits = edit_requests(batch).where(nonempty("link").isNotNull())
     edits = edits.select("seq", "id", link_key("link").alias("link_key"))
-    firsts = first_holder_per_key(subs, edits)
-    seconds = second_holder_per_key(subs, firsts)
-    holders = firsts.join(seconds, "link_key", "left")
-    joined = edits.join(holders, "link_key", "inner")
+    joined = edits.join(two_lowest_holders(subs, edits), "link_key", "inner")
     other = F.when(F.col("first.id") != F.col("id"), F.col("first")).otherwise(F.col("second"))
     matched = joined.select("seq", "id", other.alias("m")).where(F.col("m").isNotNull()).select(
         "seq",

@@ -151,11 +151,10 @@ def photo_name_check(team: DataFrame, activities: DataFrame) -> DataFrame:
     members = team.select(
         F.lit("team").alias("table_name"), "id", F.lit("file").alias("column"), F.col("file").alias("file_name")
     )
-    shots = [
-        activities.select(F.lit("kegiatan").alias("table_name"), "id", F.lit(c).alias("column"), F.col(c).alias("file_name"))
-        for c in ("file1", "file2", "file3")
-    ]
-    names = members
-    for s in shots:
-        names = names.unionByName(s)
+    # The three photo columns of an activity are unpivoted in one pass over the table.
+    shots = activities.select(
+        "id",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("file_name")) for c in ("file1", "file2", "file3")])).alias("p"),
+    ).select(F.lit("kegiatan").alias("table_name"), "id", "p.column", "p.file_name")
+    names = members.unionByName(shots)
     return names.where(F.col("file_name").isNotNull() & ~F.col("file_name").rlike(PHOTO_NAME_PATTERN))

@@ -138,3 +138,19 @@ def test_month_defaults_from_as_of():
     assert month_of(datetime.date(2026, 1, 5)) == (2026, 1)
     assert month_of(datetime.date(2026, 1, 5), month=3) == (2026, 3)
     assert month_bounds(2024, 12) == (datetime.date(2024, 12, 1), datetime.date(2025, 1, 1))
+
+
+def test_photo_name_check(spark):
+    from campaignlens.operators.quality import photo_name_check
+
+    good = ["0123456789abcdef0123456789abcdef.png", "12345678-1234-1234-1234-123456789abc_foto saya.JPG"]
+    bad = ["foto.jpg", "0123456789abcdef0123456789abcdef.pdf", "", "../etc/passwd"]
+    team = spark.createDataFrame(
+        [(i, name) for i, name in enumerate(good + bad + [None])], "id bigint, file string"
+    )
+    activities = spark.createDataFrame(
+        [(1, good[0], bad[0], None), (2, None, None, good[1])], "id bigint, file1 string, file2 string, file3 string"
+    )
+    got = sorted((r["table_name"], r["id"], r["column"], r["file_name"]) for r in photo_name_check(team, activities).collect())
+    want = sorted([("team", i + len(good), "file", name) for i, name in enumerate(bad)] + [("kegiatan", 1, "file2", bad[0])])
+    assert got == want
