@@ -1,0 +1 @@
+"""Stored tables: declared schemas, strict readers (Parquet, JDBC) and writers of states and extracts."""
