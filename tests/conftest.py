@@ -62,7 +62,8 @@ def duck_views(location: str) -> duckdb.DuckDBPyConnection:
 
 def normalise(value):
     if isinstance(value, float):
-        return round(value, 6) if math.isfinite(value) else value
+        # Ten significant digits: exact decimal means and double arithmetic agree far beyond that.
+        return float(f"{value:.10g}") if math.isfinite(value) else value
     if isinstance(value, dict):
         return tuple(normalise(v) for v in value.values())
     if isinstance(value, (list, tuple)):

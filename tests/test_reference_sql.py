@@ -22,7 +22,7 @@ def job(name: str):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("tables", ["sf0.1", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_job_matches_reference_sql(spark, name, tables):
     location = os.path.join(data_root(), tables)
