@@ -134,3 +134,63 @@ def test_intake_like_python(spark, stored_links, requests):
     new_rows = change.state.where(F.col("id") > len(stored_links)).collect()
     assert sorted(((r["user_input"], r["medsos"], r["link"]) for r in new_rows), key=str) == want_accepted
     assert len({r["id"] for r in new_rows}) == len(new_rows)
+
+
+EDIT = st.tuples(st.sampled_from([1, 2, 3, 9]), st.sampled_from(["ig", ""]), st.sampled_from(["t", "", None]), LINKS)
+
+
+def python_edits(stored, edits):
+    """Reasons per seq and the final (medsos, tema, link) per id, by the edit rules."""
+    reasons, valid = {}, []
+    for seq, (eid, medsos, tema, link) in edits:
+        if not medsos or not link or not tema:
+            reasons[seq] = "missing_field"
+        elif eid not in stored:
+            reasons[seq] = "unknown_id"
+        else:
+            valid.append((seq, eid, medsos, tema, link))
+    last = {}
+    for row in valid:
+        if row[1] not in last or row[0] > last[row[1]][0]:
+            last[row[1]] = row
+    counted = sorted(last.values())
+    for row in valid:
+        if last[row[1]] is not row:
+            reasons[row[0]] = "superseded"
+    result = {i: v for i, v in stored.items()}
+    first_by_key = {}
+    for seq, eid, medsos, tema, link in counted:
+        key = link.strip(" ").lower()
+        first_by_key.setdefault(key, seq)
+    for seq, eid, medsos, tema, link in counted:
+        key = link.strip(" ").lower()
+        held = any(i != eid and v[2] is not None and v[2].strip(" ").lower() == key for i, v in stored.items())
+        if held or first_by_key[key] != seq:
+            reasons[seq] = "conflict"
+        else:
+            result[eid] = (medsos, tema, link)
+    return reasons, result
+
+
+@SETTINGS
+@given(st.lists(EDIT, min_size=1, max_size=10))
+def test_edits_like_python(spark, edits):
+    import datetime
+
+    from campaignlens.operators import changes
+
+    day = datetime.date(2026, 1, 5)
+    stored = {1: ("TikTok", "a", "https://v.example/a"), 2: ("TikTok", "a", "https://v.example/b"), 3: ("TikTok", "a", None)}
+    subs = spark.createDataFrame(
+        [(i, m, t, link, "u9", day, None, None) for i, (m, t, link) in stored.items()],
+        "id bigint, medsos string, tema string, link string, user_input string, tgl_input date, user_update string, tgl_update date",
+    )
+    numbered = list(enumerate(edits, start=1))
+    batch = spark.createDataFrame(
+        [(seq, "ed", eid, medsos, tema, link, datetime.datetime(2026, 1, 1)) for seq, (eid, medsos, tema, link) in numbered],
+        "seq bigint, actor string, id bigint, medsos string, tema string, link string, received_at timestamp_ntz",
+    )
+    change = changes.update_submissions(subs, batch, day)
+    want_reasons, want_state = python_edits(stored, numbered)
+    assert {r["seq"]: r["reason"] for r in change.rejected.collect()} == want_reasons
+    assert {r["id"]: (r["medsos"], r["tema"], r["link"]) for r in change.state.collect()} == want_state
