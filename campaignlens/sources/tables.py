@@ -23,7 +23,9 @@ def table_path(location: str, name: str) -> str:
 def read_path(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Reads the table ``name`` stored at ``path`` with its declared schema."""
     declared = schema_of(name)
-    found = spark.read.parquet(path).schema
+    # One listing of the files: the frame read for the check is the frame returned once it passes.
+    df = spark.read.parquet(path)
+    found = df.schema
     want = [(f.name, f.dataType) for f in declared.fields]
     got = [(f.name, f.dataType) for f in found.fields]
     if want != got:
@@ -38,7 +40,7 @@ def read_path(spark: SparkSession, name: str, path: str) -> DataFrame:
             f"{name} at {path}: missing {missing}, unexpected {extra}, retyped {retyped}, "
             f"order {[n for n, _ in got]}"
         )
-    return spark.read.schema(declared).parquet(path)
+    return df
 
 
 def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:

@@ -100,3 +100,19 @@ def test_check_keys_guards_inserts_and_updates(spark):
     assert [r["seq"] for r in ok.collect()] == [1] and [r["seq"] for r in bad.collect()] == [2]
     ok, bad = changes.check_keys(batch, target, ["menu_id", "sub_menu_id"], must_exist=False)
     assert [r["seq"] for r in ok.collect()] == [2]
+
+
+def test_reading_a_table_with_another_schema_fails(spark):
+    import tempfile
+
+    import pytest
+
+    from campaignlens.sources.tables import SchemaMismatch, read_table
+
+    folder = tempfile.mkdtemp(prefix="campaignlens-schema-")
+    # A made-up cfg_role table whose roleid is a number instead of text.
+    spark.createDataFrame([(1, "Admin")], "roleid int, rolename string").write.parquet(f"{folder}/cfg_role.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, "cfg_role", folder)
+    spark.createDataFrame([("01", "Admin")], "roleid string, rolename string").write.parquet(f"{folder}/ok/cfg_role.parquet")
+    assert read_table(spark, "cfg_role", f"{folder}/ok").collect() == [("01", "Admin")]
