@@ -33,3 +33,13 @@ def test_refresh_resumes_finished_steps(spark, sf001):
     first = refresh.campaign_refresh(spark, sf001, run=run).collect()
     again = refresh.campaign_refresh(spark, sf001, run=run).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+
+
+MONTHLY = ("theme_engagement", "creator_theme_engagement", "task_progress", "user_content_stats", "campaign_overview",
+           "coordinator_overview", "region_content_stats", "top_accounts", "top_accounts_per_city")
+
+
+@pytest.mark.parametrize("name", MONTHLY)
+def test_month_range_reaches_the_scan(spark, sf001, name):
+    plan = getattr(dashboards, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(tgl_input,2024-03-01)" in plan and "LessThan(tgl_input,2024-04-01)" in plan, name
