@@ -43,3 +43,10 @@ MONTHLY = ("theme_engagement", "creator_theme_engagement", "task_progress", "use
 def test_month_range_reaches_the_scan(spark, sf001, name):
     plan = getattr(dashboards, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(tgl_input,2024-03-01)" in plan and "LessThan(tgl_input,2024-04-01)" in plan, name
+
+
+@pytest.mark.parametrize("job", [listings.list_submissions, listings.list_monitored, dashboards.top_accounts], ids=lambda f: f.__name__)
+def test_pages_are_top_k_without_a_full_sort(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    assert "rangepartitioning" not in plan.lower()
