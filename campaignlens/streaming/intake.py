@@ -15,20 +15,60 @@ from pyspark.sql import functions as F
 from ..operators import changes
 from ..session import new_run_dir
 from ..sources.schemas import schema_of
-from ..sources.tables import path_exists, read_table
+from ..sources.sinks import read_high_water
+from ..sources.tables import path_exists, read_table, table_path
 from .common import read_stream, run_available
 
 AS_OF = datetime.date(2026, 1, 5)
 ARRIVAL_ORDER = ("received_at", "seq")
 
 
-def stored_submissions(spark: SparkSession, base: DataFrame, run: str) -> DataFrame:
-    """The starting submissions plus every batch accepted so far in this run."""
-    accepted = f"{run}/accepted"
-    if path_exists(spark, accepted):
-        schema = schema_of("inputan_link")
-        return base.unionByName(spark.read.schema(schema).parquet(accepted).select(*schema.names))
-    return base
+def accepted_rows(spark: SparkSession, run: str, before: int | None = None) -> DataFrame | None:
+    """Rows accepted in this run, from batches before ``before`` (all batches when None)."""
+    path = f"{run}/accepted"
+    if not path_exists(spark, path):
+        return None
+    rows = spark.read.parquet(path)
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    return rows.select(*schema_of("inputan_link").names)
+
+
+def stored_submissions(spark: SparkSession, base: DataFrame, run: str, before: int | None = None) -> DataFrame:
+    """The starting submissions plus the rows accepted so far in this run.
+
+    A batch sees only earlier batches, so a replayed batch does not find its own first attempt.
+    """
+    accepted = accepted_rows(spark, run, before)
+    return base if accepted is None else base.unionByName(accepted)
+
+
+def intake_batch(
+    spark: SparkSession,
+    base: DataFrame,
+    base_high: int,
+    run: str,
+    batch: DataFrame,
+    batch_id: int,
+    as_of: datetime.date = AS_OF,
+) -> None:
+    """Decides one batch of requests against the stored and earlier accepted rows and writes its outcome.
+
+    Every output goes to folders named by ``batch_id`` and is overwritten on a replay, so a batch that runs
+    again after a failure writes the same rows once.
+    """
+    stored = stored_submissions(spark, base, run, before=batch_id)
+    earlier = accepted_rows(spark, run, before=batch_id)
+    high = base_high if earlier is None else max(base_high, earlier.agg(F.max("id")).first()[0] or 0)
+    decisions = f"{run}/decisions/batch={batch_id}"
+
+    def materialize(df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(decisions)
+        return spark.read.schema(df.schema).parquet(decisions)
+
+    change = changes.append_submissions(stored, batch, as_of, high, order=ARRIVAL_ORDER, materialize=materialize)
+    change.extra["accepted"].write.mode("overwrite").parquet(f"{run}/accepted/batch={batch_id}")
+    change.rejected.write.mode("overwrite").parquet(f"{run}/rejected/batch={batch_id}")
 
 
 def stream_append_submissions(
@@ -40,20 +80,11 @@ def stream_append_submissions(
     """
     run = run or new_run_dir(spark, "stream_append_submissions")
     base = read_table(spark, "inputan_link", location)
+    # The starting table's mark is read once; later batches add only the ids accepted in this run.
+    base_high = read_high_water(spark, table_path(location, "inputan_link"), base)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = stored_submissions(spark, base, run)
-        high = stored.agg(F.max("id")).first()[0] or 0
-        decisions = f"{run}/decisions/batch={batch_id}"
-
-        def materialize(df: DataFrame) -> DataFrame:
-            # A replayed batch overwrites its own decisions, so nothing is decided twice.
-            df.write.mode("overwrite").parquet(decisions)
-            return spark.read.schema(df.schema).parquet(decisions)
-
-        change = changes.append_submissions(stored, batch, as_of, high, order=ARRIVAL_ORDER, materialize=materialize)
-        change.extra["accepted"].write.mode("overwrite").parquet(f"{run}/accepted/batch={batch_id}")
-        change.rejected.write.mode("overwrite").parquet(f"{run}/rejected/batch={batch_id}")
+        intake_batch(spark, base, base_high, run, batch, batch_id, as_of)
 
     run_available(read_stream(spark, location, "submission_batch"), run, handle)
     return stored_submissions(spark, base, run)

@@ -84,3 +84,15 @@ def test_streams_resume_and_equal_batch(spark, sf01, deliveries):
     assert as_bag(got_intake.drop("id").collect()) == as_bag(want_intake.drop("id").collect())
     ids = [r["id"] for r in got_intake.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_replayed_intake_batch_writes_its_rows_once(spark, sf01):
+    subs = read_table(spark, "inputan_link", sf01)
+    batch = read_table(spark, "submission_batch", sf01)
+    run = new_run_dir(spark, "intake_replay")
+    intake.intake_batch(spark, subs, 10**9, run, batch, 0)
+    first = intake.stored_submissions(spark, subs, run).collect()
+    intake.intake_batch(spark, subs, 10**9, run, batch, 0)
+    again = intake.stored_submissions(spark, subs, run).collect()
+    assert as_bag(first) == as_bag(again)
+    assert len(first) > subs.count()
