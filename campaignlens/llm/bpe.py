@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 #: The pattern that splits a text into pieces for the public rank files; merges never cross a piece.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text whose distinct pieces are merged together; bounds a task's memory.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 6_000_000
 NO_PAIR = np.int32(2**31 - 1)
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, simhash
+from ..session import new_run_dir
+from . import bpe, mixing, quality_model, quality_rules, shards, simhash, top_k, toxicity, url_filter, warc
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -16,19 +17,106 @@ def table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """Documents whose labels no model sees, so that its scores on them can be checked: one in five."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_rows(spark: SparkSession, location: str, docs: DataFrame, label: str) -> DataFrame:
+    """(text, label) of the labelled documents that models may learn from."""
+    labels = table(spark, location, "labels").where(~held_out()).select("doc_id", label)
+    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", label)
+
+
+def archived_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Write every page into web archives, read the archives back and list their records."""
+    path = new_run_dir(spark, "llm-archives")
+    warc.write_warc(table(spark, location, "pages"), path)
+    records = warc.read_warc(spark, path)
+    return records.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "problem"
+    )
+
+
+#: What is known about sites: (verdict, host with its subdomains, start of the path).
+SITE_RULES = (
+    url_filter.SiteRule("allow", "org", "/"),
+    url_filter.SiteRule("block", "example.org", "/es/"),
+    url_filter.SiteRule("block", "example.org", "/en/1"),
+    url_filter.SiteRule("allow", "com", "/fr/"),
+    url_filter.SiteRule("block", "com", "/de/"),
+)
+
+
+def judged_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Allow or block every page by its url: by site rules first, else by rules mined from the urls they decide."""
+    return url_filter.judge_urls(table(spark, location, "pages"), SITE_RULES)
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels that are not held out."""
+    docs = table(spark, location, "documents")
+    model = toxicity.fit(training_rows(spark, location, docs, "toxic"))
+    return predictions(docs, model.score(F.col("text")), 0.5)
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Quality of every document, learned from the labels that are not held out."""
+    docs = table(spark, location, "documents")
+    model = quality_model.fit(training_rows(spark, location, docs, "quality"))
+    return predictions(docs, model.score(F.col("text")), 0.3)
+
+
+def predictions(docs: DataFrame, score: Column, least: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))
+
+
+def sharded_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's place in 40 shards of near equal bytes that keep equal texts together."""
+    assigned = shards.assign_shards(table(spark, location, "documents"), 40)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The 5 highest inner products of every fiftieth vector with all others, on components in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    usable = top_k.usable(F.col("embedding"))
+    vectors = table(spark, location, "embeddings").where(usable).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    return top_k.top_k(vectors, vectors.where("id % 50 = 0"), 5)
+
+
+def mixed_documents(spark: SparkSession, location: str) -> DataFrame:
+    """How many words a mix of the sources by weight takes from every document."""
+    mixed = mixing.copies(table(spark, location, "documents"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "copies", "rate")
+
+
+def rule_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Which documents the text statistics keep: by fixed limits, then by rules learned from the labels."""
+    labels = table(spark, location, "labels").select("doc_id", "quality")
+    return quality_rules.judge(table(spark, location, "documents"), labels)
+
+
 def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
     """Every document with its fingerprint and the smallest doc_id of its group of near-duplicates."""
     return simhash.near_duplicates(table(spark, location, "documents"), shingle_words=3, max_bits=2)
 
 
-def tokenized_documents(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
+def rank_file(spark: SparkSession, tokenizers: str | None = None) -> bytes:
+    """The multilingual rank file of a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
+    return bpe.read_rank_file(spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
+def tokenized_documents(spark: SparkSession, location: str) -> DataFrame:
     """Every document's token count, with digests of its token ids and of the text decoded from them."""
-    rank_file = bpe.read_rank_file(spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return token_digests(table(spark, location, "documents"), rank_file)
+    return token_digests(table(spark, location, "documents"), rank_file(spark))
 
 
-def token_digests(docs: DataFrame, rank_file: bytes) -> DataFrame:
-    decoded = bpe.decode(bpe.encode(docs, rank_file), rank_file)
+def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
+    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
