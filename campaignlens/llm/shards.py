@@ -48,8 +48,8 @@ def text_size(text: Column) -> Column:
 def assign_shards(docs: DataFrame, shards: int = 40, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, size, text_crc32, shard, slot) for every row: shards of near equal bytes, slots gapless from 0.
 
-    A null text counts as an empty one, of size 16. Repeated rows each get a slot of their own in one shard. With few distinct texts some shards stay empty. Other columns are ignored. An empty table
-    gives an empty result.
+    A null text counts as an empty one, of size 16. Repeated rows each get a slot of their own in one shard. With few
+    distinct texts some shards stay empty. Other columns are ignored. An empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = settle(

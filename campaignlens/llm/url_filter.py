@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 ALLOW, BLOCK = "allow", "block"
 #: Labelled urls that rules are mined from at most (about).
 TRAINING_URLS = 200_000
-LEAST_SUPPORT, LEAST_CONFIDENCE = 0.002, 0.8
+#: A rule holds for at least this share of the labelled urls, and for at least so many of them.
+LEAST_SUPPORT, LEAST_URLS = 0.002, 10
+LEAST_CONFIDENCE = 0.8
 
 
 @dataclass(frozen=True)
@@ -95,6 +97,7 @@ def mine_rules(
     if len(shares) < 2:
         return []
     part = min(1.0, most_urls / sum(shares.values()))
+    support = min(1.0, max(support, LEAST_URLS / (part * sum(shares.values()))))
     sample = labelled.where(F.pmod(F.xxhash64("tokens"), F.lit(1_000_000)) < int(part * 1_000_000))
     items = sample.select(F.array_append("tokens", F.concat(F.lit("verdict="), "verdict")).alias("items"))
     found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)

@@ -2,8 +2,8 @@
 
 Writing: every record is a gzip member of its own. Of the pages with one payload, the one with the largest id is a
 response and the others are revisits that name it. Spark's text writer puts the members into the archive files, so an
-archive lies wherever Spark can write and a failed task leaves no part of one. Members are followed by a zero byte, the
-padding that gzip allows.
+archive lies wherever Spark can write and a failed task leaves no part of one. That writer ends every value with a fixed
+byte: the zero that a gzip member ends with anyway, since its last byte counts the 16-megabyte steps of its size.
 
 Reading: each archive is read in sequence. The reader inflates a member bit by bit, takes the block by its Content-Length
 and checks the payload against its digest. Whatever is wrong with a record stands in its ``problem``.
@@ -28,6 +28,7 @@ ARCHIVE_BYTES = 64_000_000
 CHUNK = 65_536
 RECORD_ID = "<urn:page:{}>"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Pages come without the time at which they were fetched.
 DATE = "1970-01-01T00:00:00Z"
 FIELDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
 
@@ -50,18 +51,24 @@ def record(page_id: int, url: str | None, payload: bytes, size: int, digest: str
     }
     if url:
         # A line end within a url would start another header.
-        fields["WARC-Target-URI"] = url.replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A")
+        fields["WARC-Target-URI"] = url.replace("\r", "%0D").replace("\n", "%0A")
     if refers_to is not None:
         fields |= {"WARC-Refers-To": RECORD_ID.format(refers_to), "WARC-Profile": PROFILE}
     header = "WARC/1.1\r\n" + "".join(f"{name}: {value}\r\n" for name, value in fields.items())
     return header.encode() + b"\r\n" + kept + b"\r\n\r\n"
 
 
+def member(text: bytes) -> bytes:
+    """A gzip member that ends with a zero byte. A larger one is followed by an empty member, which readers pass over."""
+    packed = gzip.compress(text, compresslevel=6, mtime=0)
+    return packed if packed.endswith(b"\0") else packed + gzip.compress(b"", mtime=0)
+
+
 def write_warc(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Archive ``pages`` (page_id, url, html) in the new folder ``path``.
 
-    A null html is an empty payload, and empty payloads count as equal. A null url leaves its header out. Ids must be
-    unique and not null. Other columns are ignored. An empty table gives a folder without records.
+    A null html is an empty payload, and empty payloads count as equal. A null url leaves its header out, and a line end
+    within one is percent-encoded. Ids must be unique and not null. Other columns are ignored. An empty table gives a folder without records.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     keys = settle(
@@ -79,7 +86,7 @@ def write_warc(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES)
             for page_id, url, payload, refers_to in batch.itertuples(index=False):
                 known = None if pd.isna(refers_to) else int(refers_to)
                 text = record(int(page_id), url, payload, len(payload), digest_of(payload), known)
-                members.append(gzip.compress(text, compresslevel=6, mtime=0))
+                members.append(member(text).removesuffix(b"\0"))
             yield pd.DataFrame({"member": members})
 
     archives = max(1, -(-total // archive_bytes))
@@ -94,24 +101,23 @@ class Inflater:
         self.archive, self.at = memoryview(archive), 0
 
     def next_member(self) -> bool:
-        while self.at < len(self.archive) and self.archive[self.at] == 0:
-            self.at += 1
         self.inflate, self.held = zlib.decompressobj(wbits=31), b""
         return self.at < len(self.archive)
 
     def more(self) -> bool:
         """Inflate the next chunk; False at the end of the member or of a broken archive."""
-        while not self.inflate.eof and self.at < len(self.archive):
-            chunk = self.inflate.unconsumed_tail or self.archive[self.at : self.at + CHUNK]
-            fresh = not self.inflate.unconsumed_tail
-            out = self.inflate.decompress(chunk, CHUNK)
-            if fresh:
+        while not self.inflate.eof:
+            if not (chunk := self.inflate.unconsumed_tail):
+                chunk = self.archive[self.at : self.at + CHUNK]
                 self.at += len(chunk)
+            out = self.inflate.decompress(chunk, CHUNK)
             if self.inflate.eof:
                 self.at -= len(self.inflate.unused_data)
             if out:
                 self.held += out
                 return True
+            if not chunk:
+                break
         return False
 
     def until(self, mark: bytes) -> bytes:
@@ -147,6 +153,8 @@ def read_records(archive: bytes, with_payload: bool) -> Iterator[tuple]:
     while source.next_member():
         fields: dict[str, str] = {}
         try:
+            if not source.more() and source.inflate.eof:
+                continue
             fields = headers(source.until(b"\r\n\r\n"))
             http = source.until(b"\r\n\r\n")
             size, hashed, kept = int(fields["content-length"]) - len(http), hashlib.sha1(), []
@@ -162,9 +170,7 @@ def read_records(archive: bytes, with_payload: bool) -> Iterator[tuple]:
             problem = None
             if fields["warc-type"] == "response" and base64.b32encode(hashed.digest()).decode() != digest:
                 problem = "payload differs from its digest"
-            url = fields.get("warc-target-uri")
-            url = url and url.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%")
-            number = number_in(fields["warc-record-id"])
+            number, url = number_in(fields["warc-record-id"]), fields.get("warc-target-uri")
             yield number, url, fields["warc-type"], refers_to, full_size, digest, problem, b"".join(kept)
             while source.more():
                 source.held = b""

@@ -27,9 +27,17 @@ def drop_poor(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest id. Rows without an id stay."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-duplicates, that with the smallest id; of its repeated rows one stays.
+
+    Rows without an id stay.
+    """
+    groups = settle(simhash.near_duplicates(docs, shingle_words=3, max_bits=2), "near-duplicates")
+    kept = docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    single, several = kept.join(repeated, "doc_id", "left_anti"), kept.join(repeated, "doc_id", "left_semi")
+    return single.unionByName(several.dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
