@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from . import bpe, mixing, quality_model, quality_rules, shards, simhash, top_k, toxicity, url_filter, warc
+from .scratch import settle
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -22,10 +23,19 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+#: Labels that one model learns from at most (about).
+TRAINING_LABELS = 20_000
+
+
 def training_rows(spark: SparkSession, location: str, docs: DataFrame, label: str) -> DataFrame:
-    """(text, label) of the labelled documents that models may learn from."""
-    labels = table(spark, location, "labels").where(~held_out()).select("doc_id", label)
-    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", label)
+    """(text, label) of at most about ``TRAINING_LABELS`` documents that models may learn from, the same on every run.
+
+    The labels are chosen before any text is read, so few enough are left to be sent to the documents.
+    """
+    labels = table(spark, location, "labels").where(~held_out()).where(F.col(label).isin(0, 1)).select("doc_id", label)
+    share = min(1.0, TRAINING_LABELS / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return settle(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", label), "training")
 
 
 def archived_pages(spark: SparkSession, location: str) -> DataFrame:
