@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from .scratch import settle
 
-#: Payload bytes that go into one archive, about.
-ARCHIVE_BYTES = 64_000_000
 CHUNK = 65_536
 RECORD_ID = "<urn:page:{}>"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -64,19 +62,20 @@ def member(text: bytes) -> bytes:
     return packed if packed.endswith(b"\0") else packed + gzip.compress(b"", mtime=0)
 
 
-def write_warc(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
-    """Archive ``pages`` (page_id, url, html) in the new folder ``path``.
+def write_warc(pages: DataFrame, path: str) -> None:
+    """Archive ``pages`` (page_id, url, html) in the new folder ``path``, one archive a task.
+
+    Spark's partition sizes bound the archives: spark.sql.adaptive.advisoryPartitionSizeInBytes, or for few revisits
+    spark.sql.files.maxPartitionBytes. Payloads are shuffled once at most.
 
     A null html is an empty payload, and empty payloads count as equal. A null url leaves its header out, and a line end
-    within one is percent-encoded. Ids must be unique and not null. Other columns are ignored. An empty table gives a folder without records.
+    within one is percent-encoded. Ids must be unique and not null. Other columns are ignored. An empty table gives a folder
+    without records.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    keys = settle(
-        pages.select("page_id", F.sha1(payload).alias("key"), F.octet_length(payload).cast("long").alias("size")), "payloads"
-    )
+    keys = settle(pages.select("page_id", F.sha1(payload).alias("key")), "payloads")
     shared = keys.groupBy("key").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
     revisits = keys.join(shared, "key").where("page_id < refers_to").select(F.col("page_id").alias("of"), "refers_to")
-    total = keys.agg(F.sum("size")).first()[0] or 0
     rows = pages.select("page_id", "url", payload.alias("payload"))
     rows = rows.join(revisits, rows["page_id"] == revisits["of"], "left").drop("of")
 
@@ -89,8 +88,7 @@ def write_warc(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES)
                 members.append(member(text).removesuffix(b"\0"))
             yield pd.DataFrame({"member": members})
 
-    archives = max(1, -(-total // archive_bytes))
-    members = rows.repartition(int(archives), "page_id").mapInPandas(to_members, "member binary")
+    members = rows.mapInPandas(to_members, "member binary")
     members.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
 
 

@@ -19,7 +19,7 @@ PAGES = [
 
 def test_round_trip(spark, tmp_path):
     path = str(tmp_path / "archives")
-    warc.write_warc(spark.createDataFrame(PAGES, "page_id long, url string, html string"), path, archive_bytes=1_000)
+    warc.write_warc(spark.createDataFrame(PAGES, "page_id long, url string, html string").repartition(3), path)
     found = {row["page_id"]: row for row in warc.read_warc(spark, path, with_payload=True).collect()}
     assert sorted(found) == [1, 2, 3, 4, 5, 6]
     largest = {html or "": page_id for page_id, _, html in PAGES}
