@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Scale and precision used to read engagement text as an exact decimal.
-ENGAGEMENT_TYPE = "decimal(28,10)"
+ENGAGEMENT_TYPE = "decimal(38,18)"
+# Text that this type would round: more decimals than it holds, or a negative exponent.
+TOO_FINE = r"\.[0-9]{18}[0-9]*[1-9]|[eE]-"
 # Type of the count a decimal sum is divided by: its precision keeps 20 places in the quotient.
 COUNT_DECIMAL = "decimal(12,0)"
 
@@ -75,13 +77,13 @@ def strict_long(c: str | Column, name: str | None = None) -> Column:
 
 
 def strict_decimal(c: str | Column, name: str = "engagement") -> Column:
-    """Reads decimal text exactly; null stays null and any other non-numeric text fails the job."""
+    """Reads decimal text exactly; null stays null. Text that is no number, or too fine to be kept exactly, fails the job."""
     c = col(c)
-    parsed = c.try_cast(ENGAGEMENT_TYPE)
+    parsed = F.when(~c.rlike(TOO_FINE), c.try_cast(ENGAGEMENT_TYPE))
     return F.when(c.isNull(), F.lit(None).cast(ENGAGEMENT_TYPE)).otherwise(
         F.coalesce(
             parsed,
-            F.raise_error(F.concat(F.lit(f"{name} is not a decimal: "), c)).cast(ENGAGEMENT_TYPE),
+            F.raise_error(F.concat(F.lit(f"{name} is not an exact decimal: "), c)).cast(ENGAGEMENT_TYPE),
         )
     )
 
@@ -121,7 +123,7 @@ def valid_integer_text(c: Column) -> Column:
     """Optional surrounding spaces, optional sign, ASCII digits, inside the signed 64-bit range."""
     return F.when(
         c.rlike(r"^\s*[+-]?[0-9]+\s*$"),
-        c.try_cast("decimal(38,0)").between(-(2**63), 2**63 - 1),
+        F.coalesce(c.try_cast("decimal(38,0)").between(-(2**63), 2**63 - 1), F.lit(False)),
     ).otherwise(F.lit(False))
 
 
@@ -130,6 +132,14 @@ def valid_decimal_text(c: Column) -> Column:
     return c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$")
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A 256-bit digest of a whole row: different rows differ in it, by a microsecond or by a null too."""
+    # JSON keeps milliseconds only, so times go in as text. Null fields are left out, which no value can imitate.
+    timed = [f.name for f in df.schema.fields if f.dataType.typeName().startswith("timestamp")]
+    values = [F.col(c).cast("string").alias(c) if c in timed else F.col(c) for c in df.columns]
+    return F.sha2(F.to_json(F.struct(*values)), 256)
+
+
 def month_start(c: str | Column) -> Column:
     """First day of the date's calendar month; null stays null."""
     return F.trunc(col(c), "month").cast("date")

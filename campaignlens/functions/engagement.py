@@ -26,6 +26,18 @@ def raw_rate(views: Column, likes: Column, comments: Column) -> Column:
     return F.when(scored, ratio * F.lit(100.0))
 
 
+def stored_raw_rate(view: str, liked: str, comment: str) -> Column:
+    """The unrounded rate from counters stored as text. Any counter that is no integer fails the job, used or not."""
+    texts = [F.col(c) for c in (view, liked, comment)]
+    numbers = [c.try_cast("bigint") for c in texts]
+    bad = F.lit(False)
+    for text, number in zip(texts, numbers):
+        bad = bad | (text.isNotNull() & number.isNull())
+    shown = F.concat_ws(", ", *(F.coalesce(c, F.lit("null")) for c in texts))
+    fail = F.raise_error(F.concat(F.lit("counters are not all integers: "), shown)).cast("double")
+    return F.when(bad, fail).otherwise(raw_rate(*numbers))
+
+
 def rate(views: Column, likes: Column, comments: Column) -> Column:
     """Engagement rate correctly rounded to two places."""
     return round_2(raw_rate(views, likes, comments))

@@ -202,6 +202,18 @@ def update_submissions(
     return Change(state, rejected)
 
 
+def check_keys(batch: DataFrame, target: DataFrame, on: Sequence[str], must_exist: bool) -> tuple[DataFrame, DataFrame]:
+    """Existence guard on a simple or composite key: (requests that pass, requests that fail).
+
+    With ``must_exist`` a request passes when a stored row has its key (updates, deletes); otherwise when
+    none has (inserts).
+    """
+    keys = target.select(*on).distinct()
+    present = batch.join(keys, list(on), "left_semi")
+    absent = batch.join(keys, list(on), "left_anti")
+    return (present, absent) if must_exist else (absent, present)
+
+
 def append_records(
     target: DataFrame,
     requests: DataFrame,
@@ -223,9 +235,7 @@ def append_records(
     valid = requests.where(~_missing(required)) if required else requests
     rejected = missing.select("seq", F.lit(MISSING_FIELD).alias("reason"))
     if key:
-        stored = target.select(*key).distinct()
-        exists = valid.join(stored, list(key), "left_semi")
-        valid = valid.join(stored, list(key), "left_anti")
+        valid, exists = check_keys(valid, target, key, must_exist=False)
         rejected = rejected.unionByName(exists.select("seq", F.lit(KEY_EXISTS).alias("reason")))
         keyed = valid.withColumn("_key", F.to_json(F.struct(*key)))
         winners = first_per_key(keyed, "_key", order).drop("_key")
@@ -251,19 +261,18 @@ def update_records(
     key: Sequence[str],
     overwrite: Sequence[str],
     keep_if_null: Sequence[str] = (),
-    stamps: dict[str, Column] | None = None,
 ) -> Change:
     """Keyed update: overwritten columns take the edit's value (null included), keep-if-null columns keep the
-    stored value when the edit's is null, stamp columns get a fixed value. An edit whose key names no stored
-    row is rejected as ``not_found``; the last edit (highest ``seq``) per key counts.
+    stored value when the edit's is null. An edit whose key names no stored row is rejected as ``not_found``;
+    the last edit (highest ``seq``) per key counts. Edits equal in ``seq`` are copies of one.
     """
-    stamps = stamps or {}
     key = list(key)
+    edits = edits.dropDuplicates(["seq"])
     last = edits.groupBy(*key).agg(F.max("seq").alias("seq"))
     counted = edits.join(last, [*key, "seq"], "left_semi")
-    stored_keys = target.select(*key).distinct()
-    not_found = edits.join(stored_keys, key, "left_anti").select("seq", F.lit(NOT_FOUND).alias("reason"))
-    superseded = edits.join(stored_keys, key, "left_semi").join(last, [*key, "seq"], "left_anti")
+    found, unknown = check_keys(edits, target, key, must_exist=True)
+    not_found = unknown.select("seq", F.lit(NOT_FOUND).alias("reason"))
+    superseded = found.join(last, [*key, "seq"], "left_anti")
     changed = list(overwrite) + list(keep_if_null)
     new = counted.select(*key, *[F.col(c).alias(f"_new_{c}") for c in changed], F.lit(True).alias("_hit"))
     joined = target.join(new, key, "left")
@@ -274,35 +283,30 @@ def update_records(
             out.append(F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
         elif c in keep_if_null:
             out.append(F.when(hit, F.coalesce(F.col(f"_new_{c}"), F.col(c))).otherwise(F.col(c)).alias(c))
-        elif c in stamps:
-            out.append(F.when(hit, stamps[c]).otherwise(F.col(c)).cast(target.schema[c].dataType).alias(c))
         else:
             out.append(F.col(c))
     rejected = not_found.unionByName(superseded.select("seq", F.lit(SUPERSEDED).alias("reason")))
     return Change(joined.select(*out), rejected)
 
 
-def check_keys(batch: DataFrame, target: DataFrame, on: Sequence[str], must_exist: bool) -> tuple[DataFrame, DataFrame]:
-    """Existence guard on a simple or composite key: (requests that pass, requests that fail).
-
-    With ``must_exist`` a request passes when a stored row has its key (updates, deletes); otherwise when
-    none has (inserts).
-    """
-    keys = target.select(*on).distinct()
-    present = batch.join(keys, list(on), "left_semi")
-    absent = batch.join(keys, list(on), "left_anti")
-    return (present, absent) if must_exist else (absent, present)
-
-
 def delete_records(target: DataFrame, keys: DataFrame, on: Sequence[str]) -> Change:
     """Hard delete by key, with no cascade; ``rejected`` lists the keys that named no stored row."""
     on = list(on)
     wanted = keys.select(*on).distinct()
     state = target.join(wanted, on, "left_anti").select(*target.columns)
-    missing = wanted.join(target.select(*on).distinct(), on, "left_anti")
+    _, missing = check_keys(wanted, target, on, must_exist=True)
     return Change(state, missing.withColumn("reason", F.lit(NOT_FOUND)))
 
 
+def keep_records(target: DataFrame, known: DataFrame, column: str, known_column: str) -> Change:
+    """Hard delete of every row whose ``column`` equals no ``known_column``, in one pass over the table.
+
+    Repeated values in ``known`` repeat no rows. A null equals nothing, so its row goes.
+    """
+    state = target.join(known.select(F.col(known_column).alias("_known")), F.col(column) == F.col("_known"), "left_semi")
+    return Change(state, target.where(F.lit(False)).select("id", F.lit(NOT_FOUND).alias("reason")))
+
+
 def replace_grants(grants: DataFrame, requests: DataFrame) -> Change:
     """Per requesting role, drops every stored grant and stores its distinct checked entries.
 
@@ -372,13 +376,71 @@ def build_monitoring(
     the records already chosen from ``captures``.
     """
     updates = materialize(monitoring_updates(captures, subs, reconciled))
-    saved = posts.select("id", F.col("saved").alias("_saved"))
-    fresh = updates.join(saved, "id", "left").select(
-        *[F.col(c) for c in updates.columns[:12]],
-        F.col("_saved").alias("saved"),
-        "engagement",
-        "video_id",
+    new = updates.select(*(F.col(c).alias(f"new_{c}") for c in updates.columns))
+    joined = posts.join(new, posts["id"] == new["new_id"], "full")
+    is_new = F.col("new_id").isNotNull()
+    state = joined.select(
+        *(F.when(is_new, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) if c != "saved" else F.col(c) for c in posts.columns)
     )
-    kept = posts.join(updates.select("id"), "id", "left_anti")
-    state = kept.unionByName(fresh.select(*posts.columns))
     return Change(state, updates.where(F.lit(False)).select(F.lit(None).cast("bigint").alias("seq")))
+
+
+#: Address columns that have a code list of the same name.
+REGION_COLUMNS = ("kota", "provinsi", "kecamatan", "desa")
+
+
+def standardize_regions(users: DataFrame, code_names: DataFrame) -> DataFrame:
+    """Users with addresses in the spelling of the code lists, and ``unmatched``: the columns whose value none has.
+
+    Names are compared without case and outer spaces; a value that no list has stays as stored.
+    """
+    columns = users.columns
+    for column in REGION_COLUMNS:
+        names = code_names.where(F.col("list_name") == column).select(F.upper(F.trim("nama_value")).alias(f"_{column}"))
+        users = users.join(names.distinct(), F.upper(F.trim(column)) == F.col(f"_{column}"), "left")
+    unknown = (F.when(F.col(c).isNotNull() & F.col(f"_{c}").isNull(), F.lit(c)) for c in REGION_COLUMNS)
+    marked = users.withColumn("unmatched", F.array_compact(F.array(*unknown)))
+    return marked.select(
+        *(F.coalesce(f"_{c}", c).alias(c) if c in REGION_COLUMNS else F.col(c) for c in columns), "unmatched"
+    )
+
+
+def unmatched_values(marked: DataFrame) -> DataFrame:
+    """How many users hold each address value that no code list has."""
+    value = F.map_from_arrays(F.array(*map(F.lit, REGION_COLUMNS)), F.array(*REGION_COLUMNS))
+    each = marked.select(value.alias("value"), F.explode("unmatched").alias("list_name"))
+    return each.groupBy("list_name", F.col("value")[F.col("list_name")].alias("value")).agg(F.count(F.lit(1)).alias("users"))
+
+
+def duplicate_groups(subs: DataFrame) -> DataFrame:
+    """(id, survivor) for all submissions whose link another one has too; the lowest id survives. Blank links are no links."""
+    keyed = subs.select("id", link_key("link").alias("key")).where("key <> ''")
+    groups = keyed.groupBy("key").agg(F.min("id").alias("survivor"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return keyed.join(groups, "key").select("id", "survivor")
+
+
+def merged_submissions(subs: DataFrame, posts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The surviving submissions, with the number of rows ``merged`` into each and the stored id of its measured post.
+
+    That is the post of the lowest id of the group that has one, so a survivor's own post comes first.
+    """
+    measured = posts.select(F.col("id").alias("post"))
+    of_groups = groups.join(measured, groups["id"] == measured["post"], "left").groupBy(F.col("survivor").alias("_id")).agg(
+        (F.count(F.lit(1)) - 1).alias("_merged"), F.min("post").alias("_post")
+    )
+    kept = subs.join(groups.where("id <> survivor").select("id"), "id", "left_anti")
+    known = kept.join(of_groups, kept["id"] == of_groups["_id"], "left").join(measured, kept["id"] == measured["post"], "left")
+    return known.select(
+        *(kept[c] for c in subs.columns), F.coalesce("_merged", F.lit(0)).alias("merged"), F.coalesce("post", "_post").alias("post_id")
+    )
+
+
+def merged_posts(posts: DataFrame, groups: DataFrame, merged: DataFrame) -> DataFrame:
+    """Measured posts after a merge: those of removed ids go, but for one that a survivor without a post takes over."""
+    taken = ("medsos", "tema", "tgl_input", "user_input", "link")
+    heirs = merged.where("post_id <> id").select("post_id", F.col("id").alias("new_id"), *(F.col(c).alias(f"new_{c}") for c in taken))
+    kept = posts.join(groups.where("id <> survivor").select("id"), "id", "left_anti")
+    inherited = posts.join(heirs, posts["id"] == heirs["post_id"]).select(
+        *(F.col(f"new_{c}").alias(c) if c in ("id", *taken) else F.col(c) for c in posts.columns)
+    )
+    return kept.select(*posts.columns).unionByName(inherited)

@@ -18,25 +18,23 @@ from ..functions.columns import link_key, video_id
 from ..session import ensure_checkpoint_dir
 
 
-class NoConvergence(RuntimeError):
-    """Label propagation did not settle within the allowed number of rounds."""
-
-
 def submission_keys(subs: DataFrame) -> DataFrame:
-    """Edges (id, key) for the non-null link key and video id of each submission."""
+    """Edges (id, key) for each submission's link key and video id, where another submission has the same key."""
     by_link = subs.select("id", F.concat(F.lit("L:"), link_key("link")).alias("key"))
     by_video = subs.select("id", F.concat(F.lit("V:"), video_id("link")).alias("key"))
-    return by_link.unionByName(by_video).where(F.col("key").isNotNull()).distinct()
+    edges = by_link.unionByName(by_video).where(F.col("key").isNotNull()).distinct()
+    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    return edges.join(shared, "key", "left_semi").select("id", "key")
 
 
-def components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """(id, label) where label is the lowest id of the id's connected component over shared keys."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
     labels = edges.groupBy("id").agg(F.min("id").alias("label"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
         proposed = edges.join(key_label, "key").groupBy("id").agg(F.min("key_label").alias("proposed"))
         stepped = labels.join(proposed, "id", "left").select(
@@ -57,7 +55,6 @@ def components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = nxt.select("id", F.col("new_label").alias("label"))
         if settled:
             return labels
-    raise NoConvergence(f"components did not settle in {max_rounds} rounds")
 
 
 def duplicate_video_clusters(subs: DataFrame) -> DataFrame:

@@ -186,36 +186,11 @@ def level1_choices(level1: DataFrame) -> DataFrame:
     return level1.select("menu_id", "menu_name").orderBy("menu_id")
 
 
-# The six code lists: name, the column holding the value, the column naming its parent value.
-CODE_LISTS = (
-    ("kecamatan", "kecamatan", "kota"),
-    ("desa", "desa", "kecamatan"),
-    ("provinsi", "provinsi", None),
-    ("kota", "kota", "provinsi"),
-    ("tema", "tema", None),
-    ("sosmed", "medsos", None),
-)
-
-
-def code_lists(users: DataFrame, subs: DataFrame) -> DataFrame:
-    """The six code lists derived from the stored values, with upper-cased display names, as one result.
-
-    Districts, villages, provinces and cities come from user addresses, themes and platforms from
-    submissions; ``join_value`` names the parent value (village to district, district to city, city to
-    province).
+def code_lists(entries: DataFrame) -> DataFrame:
+    """The entries of the six code lists, with names as the pickers show them: upper-cased, without outer spaces.
+
+    ``join_value`` is the code of the parent entry (village to district, district to city, city to province).
     """
-    parts = []
-    for list_name, column, parent in CODE_LISTS:
-        source = subs if column in ("tema", "medsos") else users
-        parent_col = F.col(parent) if parent else F.lit(None).cast("string")
-        parts.append(
-            source.where(F.col(column).isNotNull() & (F.trim(column) != ""))
-            .select(
-                F.lit(list_name).alias("list_name"),
-                F.col(column).alias("param_value"),
-                F.upper(F.col(column)).alias("nama_value"),
-                parent_col.alias("join_value"),
-            )
-            .distinct()
-        )
-    return reduce(DataFrame.unionByName, parts)
+    return entries.select("list_name", "param_value", F.upper(F.trim("nama_value")).alias("nama_value"), "join_value").orderBy(
+        "list_name", "nama_value", "param_value"
+    )

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.columns import (
     ENGAGEMENT_TYPE,
     link_key,
     month_start,
     nonempty,
+    round_2,
+    row_digest,
     strict_decimal,
-    strict_long,
     valid_decimal_text,
     valid_integer_text,
     video_id,
 )
-from ..functions.engagement import level_of, rate, raw_rate
+from ..functions.engagement import level_of, stored_raw_rate
 from .ingest import reconcile_auto
 from .reports import COUNTERS
 
@@ -34,16 +36,14 @@ def identify_videos(subs: DataFrame) -> DataFrame:
 
 def score_engagement(posts: DataFrame) -> DataFrame:
     """Engagement rate (two places) and level of every measured post from its stored counters."""
-    views, likes, comments = (strict_long(c, c) for c in ("view", "liked", "comment"))
-    raw = raw_rate(views, likes, comments)
-    return posts.select("id", rate(views, likes, comments).alias("rate"), level_of(raw).alias("level"))
+    raw = stored_raw_rate("view", "liked", "comment")
+    return posts.select("id", round_2(raw).alias("rate"), level_of(raw).alias("level"))
 
 
 def engagement_drift(posts: DataFrame) -> DataFrame:
     """Posts whose stored engagement differs from the recomputed rate by more than 0.01 (exactly)."""
-    views, likes, comments = (strict_long(c, c) for c in ("view", "liked", "comment"))
     stored = strict_decimal("engagement")
-    recomputed = rate(views, likes, comments)
+    recomputed = round_2(stored_raw_rate("view", "liked", "comment"))
     scored = posts.select("id", stored.alias("s"), recomputed.alias("r")).where(
         F.col("s").isNotNull() & F.col("r").isNotNull()
     )
@@ -130,10 +130,8 @@ def table_health(name: str, df: DataFrame) -> DataFrame:
     on the first column, then summed, so no intermediate result is joined back.
     """
     first = df.columns[0]
-    # Whole rows are compared through a 256-bit digest of their JSON form (nulls kept as absent fields, so
-    # distinct rows give distinct text), so wide text columns such as captured bodies are never shuffled.
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
-    distinct_rows = df.groupBy(F.col(first), digest.alias("_row")).agg(F.count(F.lit(1)).alias("_m"))
+    # Whole rows are compared through a digest, so wide text columns such as captured bodies are never shuffled.
+    distinct_rows = df.groupBy(F.col(first), row_digest(df).alias("_row")).agg(F.count(F.lit(1)).alias("_m"))
     per_first = distinct_rows.groupBy(first).agg(F.sum("_m").alias("_k"), F.count(F.lit(1)).alias("_d"))
     return per_first.agg(
         F.lit(name).alias("table_name"),
@@ -158,3 +156,46 @@ def photo_name_check(team: DataFrame, activities: DataFrame) -> DataFrame:
     ).select(F.lit("kegiatan").alias("table_name"), "id", "p.column", "p.file_name")
     names = members.unionByName(shots)
     return names.where(F.col("file_name").isNotNull() & ~F.col("file_name").rlike(PHOTO_NAME_PATTERN))
+
+
+def capture_latency(captures: DataFrame, subs: DataFrame, late_after: int = 7) -> DataFrame:
+    """Per month and fetch kind: how many days after the submission usable captures arrive, and how many arrive late.
+
+    A capture belongs to the latest submission of its link that is not after it.
+    """
+    # A link has at most one date a day, however many submissions share it.
+    dates = subs.groupBy(link_key("link").alias("key")).agg(F.collect_set("tgl_input").alias("dates")).where("key IS NOT NULL")
+    usable = captures.where(F.col("error").isNull()).select("seq", "url", "kind", "fetched_at").dropDuplicates(["seq"])
+    fetched = F.col("fetched_at").cast("date")
+    submitted = F.array_max(F.filter("dates", lambda d: d <= fetched)).alias("submitted")
+    timed = usable.join(dates, F.lower("url") == F.col("key")).select("kind", fetched.alias("fetched"), submitted)
+    days = F.datediff("fetched", "submitted").alias("days")
+    counts = timed.where("submitted IS NOT NULL").groupBy(month_start("submitted").alias("month"), "kind", days).count()
+    # Ranks from the counts of each number of days, so no group's captures are sorted.
+    group = Window.partitionBy("month", "kind")
+    upto = F.sum("count").over(group.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.withColumns({"upto": upto, "n": F.sum("count").over(group)})
+    return ranked.groupBy("month", "kind").agg(
+        F.sum("count").alias("captures"),
+        F.min(F.when(F.col("upto") * 10 >= F.col("n") * 5, F.col("days"))).alias("median_days"),
+        F.min(F.when(F.col("upto") * 10 >= F.col("n") * 9, F.col("days"))).alias("p90_days"),
+        F.coalesce(F.sum(F.when(F.col("days") > late_after, F.col("count"))), F.lit(0)).alias("late"),
+    )
+
+
+def capture_worklist(subs: DataFrame, captures: DataFrame) -> DataFrame:
+    """Submitted video links whose views were never captured, with what was tried so far."""
+    asked = subs.where((F.lower(F.trim("medsos")) == "tiktok") & (link_key("link") != ""))
+    links = asked.groupBy(link_key("link").alias("key")).agg(
+        F.min_by(F.trim("link"), "id").alias("url"),
+        F.count(F.lit(1)).alias("submissions"),
+        F.min("tgl_input").alias("first_submitted"),
+    )
+    counted = reconcile_auto(captures).where("ok AND views IS NOT NULL").select(F.lower("url").alias("key"))
+    tries = captures.select(F.lower("url").alias("key"), "seq", "error").dropDuplicates(["seq"]).groupBy("key").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max_by("error", F.when(F.col("error").isNotNull(), F.col("seq"))).alias("last_error"),
+    )
+    return links.join(counted, "key", "left_anti").join(tries, "key", "left").select(
+        "url", "submissions", "first_submitted", F.coalesce("attempts", F.lit(0)).alias("attempts"), "last_error"
+    )

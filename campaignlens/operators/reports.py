@@ -3,9 +3,10 @@
 Reports that attach the submitter's city count a post once per matching user row (a submitter with two user
 rows counts twice; a post without one counts once with a null city). Joining every post to the users would
 shuffle the largest table on a skewed key (one busy creator submits a tenth of everything), so each report
-first aggregates posts per submitter and grouping key, joins those partial sums to the user rows, and
-weights them by the number of user rows per city. Measures are exact: counters are integer sums and
-engagement an exact decimal sum with its count.
+first aggregates posts per submitter and grouping key and joins those partial sums to the user rows.
+Measures are exact: counters are integer sums and engagement an exact decimal sum with its count.
+
+A null theme is a group of its own. It is labelled after grouping, so a stored theme ``0`` stays apart from it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.columns import (
-    ENGAGEMENT_TYPE,
     in_month,
     mean_as_double,
     mean_half_up_2,
@@ -26,17 +26,16 @@ from ..functions.columns import (
     strict_decimal,
     strict_long,
 )
-from ..functions.engagement import level_of, raw_rate
+from ..functions.engagement import level_of, stored_raw_rate
 from .access import COORDINATOR_ROLE, scope_dashboard_own, viewer_city
 
 COUNTERS = ("view", "liked", "comment", "share", "saved")
 TOTALS = tuple(f"total_{c}" for c in COUNTERS)
 UNLABELLED_THEME = "0"
-WEIGHT_TYPE = "decimal(9,0)"
 
 
 def theme_label(c: str = "tema") -> Column:
-    """A null theme is its own group, labelled ``'0'``."""
+    """The theme as shown: ``'0'`` for null. Group by the stored theme first."""
     return F.coalesce(F.col(c), F.lit(UNLABELLED_THEME))
 
 
@@ -60,23 +59,21 @@ def user_cities(users: DataFrame) -> DataFrame:
 
 
 def with_cities(partials: DataFrame, users: DataFrame) -> DataFrame:
-    """Attaches each submitter's cities; ``w`` is the row weight (1 for a submitter without a user row)."""
-    cities = user_cities(users)
-    joined = partials.join(cities, partials["user_input"] == cities["userid"], "left")
-    return joined.withColumn("w", F.coalesce(F.col("n_users"), F.lit(1))).drop("userid", "n_users")
+    """The partial sums once for every user row of their submitter, with its city; once without a city if there is none."""
+    cities = users.select("userid", "kota")
+    return partials.join(cities, partials["user_input"] == cities["userid"], "left").drop("userid")
 
 
-def weighted_measures(counters: bool) -> list[Column]:
-    """Final sums of the weighted partials."""
-    w = F.col("w")
+def summed_measures(counters: bool) -> list[Column]:
+    """Final sums of the partial sums."""
     out = [
-        F.sum(F.col("p_rows") * w).alias("rows"),
-        F.sum(F.col("p_links") * w).alias("links"),
-        F.sum(F.col("p_eng").cast(ENGAGEMENT_TYPE) * w.cast(WEIGHT_TYPE)).alias("eng_sum"),
-        F.sum(F.col("p_eng_n") * w).alias("eng_n"),
+        F.sum("p_rows").alias("rows"),
+        F.sum("p_links").alias("links"),
+        F.sum("p_eng").alias("eng_sum"),
+        F.sum("p_eng_n").alias("eng_n"),
     ]
     if counters:
-        out += [F.sum(F.col(f"p_{c}") * w).alias(f"s_{c}") for c in COUNTERS]
+        out += [F.sum(f"p_{c}").alias(f"s_{c}") for c in COUNTERS]
     return out
 
 
@@ -114,13 +111,13 @@ def theme_engagement(
     first.
     """
     rows = scope_dashboard_own(posts.where(in_month("tgl_input", year, month)), viewer, role)
-    parts = with_cities(post_partials(rows, [theme_label().alias("tema")], counters=False), users)
+    parts = with_cities(post_partials(rows, ["tema"], counters=False), users)
     parts = _filtered(parts, region_filter(region, all_ignores_case=False, empty_is_all=True))
     return (
         parts.groupBy("tema")
-        .agg(*weighted_measures(counters=False))
+        .agg(*summed_measures(counters=False))
         .select(
-            "tema",
+            theme_label().alias("tema"),
             mean_half_up_2(F.col("eng_sum"), F.col("eng_n")).alias("engagement"),
             F.col("rows").cast("bigint").alias("total_content"),
         )
@@ -131,10 +128,10 @@ def theme_engagement(
 def creator_theme_engagement(posts: DataFrame, users: DataFrame, year: int, month: int) -> DataFrame:
     """The theme dashboard of every submitter at once, each over their own posts of the month."""
     rows = posts.where(in_month("tgl_input", year, month))
-    parts = with_cities(post_partials(rows, [theme_label().alias("tema")], counters=False), users)
-    return parts.groupBy("user_input", "tema").agg(*weighted_measures(counters=False)).select(
+    parts = with_cities(post_partials(rows, ["tema"], counters=False), users)
+    return parts.groupBy("user_input", "tema").agg(*summed_measures(counters=False)).select(
         "user_input",
-        "tema",
+        theme_label().alias("tema"),
         mean_half_up_2(F.col("eng_sum"), F.col("eng_n")).alias("engagement"),
         F.col("rows").cast("bigint").alias("total_content"),
     )
@@ -142,12 +139,21 @@ def creator_theme_engagement(posts: DataFrame, users: DataFrame, year: int, mont
 
 def monthly_theme_trend(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Theme engagement of every calendar month at once, as an admin sees it."""
+    return theme_trend_of(monthly_theme_partials(posts), users)
+
+
+def monthly_theme_partials(posts: DataFrame) -> DataFrame:
+    """Exact sums per submitter, month and theme. Those of several sets of posts can simply be put together."""
     rows = posts.where(F.col("tgl_input").isNotNull())
-    keys = [month_start("tgl_input").alias("month"), theme_label().alias("tema")]
-    parts = with_cities(post_partials(rows, keys, counters=False), users)
-    return parts.groupBy("month", "tema").agg(*weighted_measures(counters=False)).select(
+    return post_partials(rows, [month_start("tgl_input").alias("month"), "tema"], counters=False)
+
+
+def theme_trend_of(partials: DataFrame, users: DataFrame) -> DataFrame:
+    """The monthly theme trend from the sums of ``monthly_theme_partials``."""
+    parts = with_cities(partials, users)
+    return parts.groupBy("month", "tema").agg(*summed_measures(counters=False)).select(
         "month",
-        "tema",
+        theme_label().alias("tema"),
         mean_half_up_2(F.col("eng_sum"), F.col("eng_n")).alias("engagement"),
         F.col("rows").cast("bigint").alias("total_content"),
     )
@@ -181,7 +187,7 @@ def campaign_overview(
     rows = posts.where(in_month("tgl_input", year, month))
     parts = with_cities(post_partials(rows, [], counters=True), users)
     parts = _filtered(parts, region_filter(region, all_ignores_case=False, empty_is_all=False))
-    return parts.agg(*weighted_measures(counters=True)).select(*_overview_columns())
+    return parts.agg(*summed_measures(counters=True)).select(*_overview_columns())
 
 
 def city_monthly_overview(posts: DataFrame, users: DataFrame) -> DataFrame:
@@ -191,7 +197,7 @@ def city_monthly_overview(posts: DataFrame, users: DataFrame) -> DataFrame:
     return (
         parts.withColumn("city", F.upper("kota"))
         .groupBy("month", "city")
-        .agg(*weighted_measures(counters=True))
+        .agg(*summed_measures(counters=True))
         .select("month", "city", *_overview_columns())
     )
 
@@ -209,7 +215,7 @@ def coordinator_overview(posts: DataFrame, users: DataFrame, year: int, month: i
         parts.where(F.col("kota").isNotNull())
         .withColumn("city_key", F.upper("kota"))
         .groupBy("city_key")
-        .agg(*weighted_measures(counters=True))
+        .agg(*summed_measures(counters=True))
     )
     joined = coordinators.join(by_city, F.upper(coordinators["kota"]) == by_city["city_key"], "left")
     return joined.select("userid", "kota", *_overview_columns())
@@ -224,28 +230,57 @@ def region_content_stats(
     month: int,
     region: str = "ALL",
 ) -> DataFrame:
-    """Per (city as stored, account): linked posts, counter totals and unrounded average engagement."""
+    """Per (city as stored, account): linked posts, counter totals and unrounded average engagement.
+
+    A coordinator gets their own city's report, whatever region is asked for, and without a city none at all.
+    """
     if role is not None and role.zfill(2) == COORDINATOR_ROLE:
-        own = viewer_city(users, viewer)
-        if own is not None:
-            region = own
-    rows = posts.where(in_month("tgl_input", year, month))
-    parts = with_cities(post_partials(rows, ["username"], counters=True), users)
-    parts = _filtered(parts, region_filter(region, all_ignores_case=True, empty_is_all=False))
-    return (
-        parts.groupBy(F.col("kota").alias("wilayah"), "username")
-        .agg(*weighted_measures(counters=True))
-        .select(
-            "wilayah",
-            "username",
-            F.coalesce(F.col("links"), F.lit(0)).cast("bigint").alias("total_konten"),
-            *counter_totals(),
-            mean_as_double(F.col("eng_sum"), F.col("eng_n")).alias("engagement"),
-        )
-        .orderBy(F.col("engagement").desc(), F.col("wilayah").asc_nulls_last(), F.col("username").asc_nulls_last())
+        region = viewer_city(users, viewer)
+        if not region:
+            raise NoRegion(f"coordinator {viewer} has no city, so there is no region report for them")
+    stats = city_account_stats(
+        _filtered(_account_stats(posts, users, year, month), region_filter(region, all_ignores_case=True, empty_is_all=False))
+    )
+    return stats.orderBy(F.col("engagement").desc(), F.col("wilayah").asc_nulls_last(), F.col("username").asc_nulls_last())
+
+
+class NoRegion(ValueError):
+    """A region report was asked for by a coordinator without a city."""
+
+
+def city_account_stats(parts: DataFrame) -> DataFrame:
+    """The region report's rows from sums that have their cities."""
+    return parts.groupBy(F.col("kota").alias("wilayah"), "username").agg(*summed_measures(counters=True)).select(
+        "wilayah",
+        "username",
+        F.coalesce(F.col("links"), F.lit(0)).cast("bigint").alias("total_konten"),
+        *counter_totals(),
+        mean_as_double(F.col("eng_sum"), F.col("eng_n")).alias("engagement"),
     )
 
 
+def coordinator_cities(users: DataFrame) -> DataFrame:
+    """Each coordinator's user id with their lowest city, null if they have none."""
+    city = F.min(F.when(F.col("kota") != "", F.col("kota"))).alias("kota")
+    return users.where(F.col("roleid") == F.lit(COORDINATOR_ROLE)).groupBy("userid").agg(city)
+
+
+def coordinator_region_reports(posts: DataFrame, users: DataFrame, year: int, month: int) -> DataFrame:
+    """The region reports of all cities that have a coordinator, told apart by ``region``, the upper-cased city."""
+    cities = coordinator_cities(users).select(F.upper("kota").alias("region")).where("region IS NOT NULL").distinct()
+    stats = city_account_stats(_account_stats(posts, users, year, month)).withColumn("region", F.upper("wilayah"))
+    return stats.join(cities, "region", "left_semi").select(*stats.columns)
+
+
+def region_report_sizes(users: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per coordinator: their city, whether they are refused for lack of one, and the size of their report."""
+    sizes = reports.groupBy("region").agg(F.count(F.lit(1)).alias("accounts"), F.sum("total_konten").alias("total_konten"))
+    refused = F.col("kota").isNull()
+    joined = coordinator_cities(users).join(sizes, F.upper("kota") == F.col("region"), "left")
+    of_city = (F.when(~refused, F.coalesce(c, F.lit(0))).alias(c) for c in ("accounts", "total_konten"))
+    return joined.select("userid", "kota", refused.alias("refused"), *of_city)
+
+
 def user_content_stats(posts: DataFrame, year: int, month: int) -> DataFrame:
     """Per (submitter, account): counter totals and unrounded average engagement; no user join."""
     rows = posts.where(in_month("tgl_input", year, month))
@@ -282,7 +317,7 @@ def top_accounts(
     )
     groups = (
         parts.groupBy("username", F.col("kota").alias("wilayah"))
-        .agg(*weighted_measures(counters=True))
+        .agg(*summed_measures(counters=True))
         .select(
             "username",
             "wilayah",
@@ -307,7 +342,7 @@ def top_accounts_per_city(posts: DataFrame, users: DataFrame, year: int, month:
     """The k-account leaderboard of every city (as stored) separately; posts without a city are left out."""
     parts = _account_stats(posts, users, year, month).where(F.col("kota").isNotNull())
     groups = parts.groupBy(F.col("kota").alias("wilayah"), "username").agg(
-        *weighted_measures(counters=True)
+        *summed_measures(counters=True)
     ).select(
         "wilayah",
         "username",
@@ -375,7 +410,7 @@ def monthly_task_progress(subs: DataFrame, users: DataFrame, quota: int = 7) ->
 
 def engagement_level_mix(posts: DataFrame) -> DataFrame:
     """Posts per month and engagement level recomputed from the stored counters."""
-    raw = raw_rate(strict_long("view", "view"), strict_long("liked", "liked"), strict_long("comment", "comment"))
+    raw = stored_raw_rate("view", "liked", "comment")
     return posts.groupBy(
         month_start("tgl_input").alias("month"),
         F.coalesce(level_of(raw), F.lit("unscored")).alias("level"),
@@ -388,13 +423,16 @@ def approx_distinct_accounts(posts: DataFrame, lg_config_k: int = 14) -> DataFra
     A sketch keeps exact hash coupons until it holds a few thousand of them, so small groups are counted
     exactly; beyond that 2^14 buckets give about 0.8% relative error. Sketches can also be stored and merged.
     """
+    # A sketch leaves out the empty text, which is a name like any other here.
+    name = F.concat(F.lit("@"), F.col("username"))
     return (
         posts.where(F.col("tgl_input").isNotNull())
-        .groupBy(month_start("tgl_input").alias("month"), theme_label().alias("tema"))
+        .groupBy(month_start("tgl_input").alias("month"), "tema")
         .agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("username", lg_config_k)).alias("accounts"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(name, F.lit(lg_config_k))).alias("accounts"),
             F.count(F.lit(1)).alias("posts"),
         )
+        .withColumn("tema", theme_label())
     )
 
 
@@ -402,7 +440,7 @@ def approx_engagement_quantiles(posts: DataFrame, accuracy: int = 10000) -> Data
     """Approximate median and 90th percentile of stored engagement per theme (actual stored values)."""
     eng = strict_decimal("engagement")
     return (
-        posts.select(theme_label().alias("tema"), eng.alias("eng"))
+        posts.select("tema", eng.alias("eng"))
         .where(F.col("eng").isNotNull())
         .groupBy("tema")
         .agg(
@@ -410,7 +448,7 @@ def approx_engagement_quantiles(posts: DataFrame, accuracy: int = 10000) -> Data
             F.percentile_approx("eng", [0.5, 0.9], accuracy).alias("q"),
         )
         .select(
-            "tema",
+            theme_label().alias("tema"),
             "n",
             F.col("q")[0].cast("double").alias("p50"),
             F.col("q")[1].cast("double").alias("p90"),
@@ -439,3 +477,64 @@ def platform_engagement(posts: DataFrame) -> DataFrame:
             mean_as_double(F.col("eng_sum"), F.col("eng_n")).alias("engagement"),
         )
     )
+
+
+def engagement_by_submitter_city(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """Monthly engagement per theme and submitter's city, all texts as stored and nulls as groups of their own."""
+    parts = with_cities(monthly_theme_partials(posts), users)
+    return parts.groupBy("month", "tema", "kota").agg(*summed_measures(counters=False)).select(
+        "month",
+        "tema",
+        "kota",
+        mean_half_up_2(F.col("eng_sum"), F.col("eng_n")).alias("engagement"),
+        F.col("rows").cast("bigint").alias("total_content"),
+    )
+
+
+def months_between(later: Column, earlier: Column) -> Column:
+    """Whole calendar months from one month to another."""
+    return ((F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)).cast("int")
+
+
+def creator_retention(subs: DataFrame) -> DataFrame:
+    """How many creators of each starting month submit again in each month after it, up to the latest month of all."""
+    rows = subs.where(F.col("user_input").isNotNull() & F.col("tgl_input").isNotNull())
+    months = rows.select("user_input", month_start("tgl_input").alias("month")).distinct()
+    # A creator's months are few, whatever the number of their submissions.
+    creators = months.groupBy("user_input").agg(F.min("month").alias("cohort"), F.collect_set("month").alias("months"))
+    active = (
+        creators.select("cohort", F.explode("months").alias("month"))
+        .groupBy("cohort", months_between(F.col("month"), F.col("cohort")).alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    latest = F.lit(months.agg(F.max("month")).first()[0]).cast("date")
+    sizes = active.where("months_since = 0").select("cohort", F.col("active").alias("cohort_size"))
+    every = F.explode(F.sequence(F.lit(0), months_between(latest, F.col("cohort")))).alias("months_since")
+    grid = sizes.select("cohort", "cohort_size", every)
+    return grid.join(active, ["cohort", "months_since"], "left").select(
+        "cohort", "months_since", "cohort_size", F.coalesce("active", F.lit(0)).alias("active")
+    )
+
+
+def post_mart(subs: DataFrame, valid_posts: DataFrame, users: DataFrame) -> DataFrame:
+    """One clean, typed row per submission, with the counters of its measured post where that is valid."""
+    cities = users.groupBy(F.col("userid").alias("_user")).agg(F.min(F.upper(F.trim("kota"))).alias("city"))
+    counters = zip(("views", "likes", "comments", "shares", "saves"), COUNTERS)
+    posts = valid_posts.select(
+        F.col("id").alias("_post"),
+        "username",
+        *(F.trim(stored).cast("bigint").alias(name) for name, stored in counters),
+        F.trim("engagement").cast("double").alias("engagement"),
+    )
+    rows = subs.join(cities, subs["user_input"] == cities["_user"], "left").join(posts, subs["id"] == posts["_post"], "left")
+    return rows.select(
+        "id",
+        month_start("tgl_input").alias("month"),
+        "tgl_input",
+        F.lower(F.trim("medsos")).alias("platform"),
+        F.upper(F.trim("tema")).alias("theme"),
+        "city",
+        "user_input",
+        F.col("_post").isNotNull().alias("measured"),
+        "username", "views", "likes", "comments", "shares", "saves", "engagement",
+    )

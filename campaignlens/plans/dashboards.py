@@ -6,14 +6,20 @@ month, region) is a keyword argument; the defaults are the standard admin view o
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import reports
+from ..functions.columns import month_of
+from ..operators import quality, reports
+from ..session import new_run_dir
+from ..sources.sinks import write_table
 from ..sources.tables import Tables
 
 ADMIN_VIEWER = "u00000001"
 ADMIN_ROLE = "01"
 YEAR, MONTH = 2024, 3
+TODAY = datetime.date(2025, 12, 20)
 
 
 def theme_engagement(
@@ -136,3 +142,48 @@ def approx_engagement_quantiles(spark: SparkSession, location: str) -> DataFrame
 def platform_engagement(spark: SparkSession, location: str) -> DataFrame:
     """Monthly posts, counter totals and average engagement per platform, to compare platforms."""
     return reports.platform_engagement(Tables(spark, location)["monitoring_link"])
+
+
+def engagement_by_submitter_city(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly engagement per theme and submitter's city, to compare regions within a campaign."""
+    t = Tables(spark, location)
+    return reports.engagement_by_submitter_city(t["monitoring_link"], t["app_user"])
+
+
+def creator_retention(spark: SparkSession, location: str) -> DataFrame:
+    """How many creators keep submitting in the months after their first submission."""
+    return reports.creator_retention(Tables(spark, location)["inputan_link"])
+
+
+def deliver_region_reports(
+    spark: SparkSession, location: str, today: datetime.date = TODAY, year: int | None = None, month: int | None = None
+) -> DataFrame:
+    """Writes the region report of every city with a coordinator, by default for the month of ``today``.
+
+    Coordinators without a city get none; they are listed in ``refused``.
+    """
+    t = Tables(spark, location)
+    run = new_run_dir(spark, "deliver_region_reports")
+    found = reports.coordinator_region_reports(t["monitoring_link"], t["app_user"], *month_of(today, year, month))
+    found.write.partitionBy("region").parquet(f"{run}/reports")
+    written = spark.read.schema(found.schema).parquet(f"{run}/reports")
+    sizes = reports.region_report_sizes(t["app_user"], written)
+    write_table(sizes.where("refused").select("userid"), f"{run}/refused")
+    return sizes
+
+
+def post_mart(spark: SparkSession, location: str) -> DataFrame:
+    """Writes the table of submissions and their measured counters that reports and analysts read, a folder a month.
+
+    Measured posts with invalid values, and those without a submission, are set apart beside it.
+    """
+    t = Tables(spark, location)
+    subs, posts = t["inputan_link"], t["monitoring_link"]
+    run = new_run_dir(spark, "post_mart")
+    bad, good = quality.split_monitoring_values(posts)
+    write_table(bad, f"{run}/invalid_posts")
+    write_table(posts.join(subs.select("id"), "id", "left_anti"), f"{run}/posts_without_submission")
+    mart = reports.post_mart(subs, good, t["app_user"])
+    # Rebalancing splits a busy month over several files.
+    mart.hint("rebalance", "month").write.partitionBy("month").parquet(f"{run}/post_mart")
+    return spark.read.schema(mart.schema).parquet(f"{run}/post_mart").select(*mart.columns)

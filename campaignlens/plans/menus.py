@@ -29,7 +29,7 @@ def replace_grants(spark: SparkSession, location: str, requests: DataFrame) -> D
     """Replaces each requesting role's grants with the checked entries of its flat list; writes one new state."""
     grants = Tables(spark, location)["user_role_menu"]
     change = changes.replace_grants(grants, requests)
-    return persist(spark, "replace_grants", "user_role_menu", change)
+    return persist(spark, location, "replace_grants", "user_role_menu", change)
 
 
 def nodes_with_children(spark: SparkSession, location: str) -> DataFrame:
@@ -50,5 +50,4 @@ def level1_choices(spark: SparkSession, location: str) -> DataFrame:
 
 def code_lists(spark: SparkSession, location: str) -> DataFrame:
     """The six code lists with upper-cased display names, as one result."""
-    t = Tables(spark, location)
-    return hierarchy.code_lists(t["app_user"], t["inputan_link"])
+    return hierarchy.code_lists(Tables(spark, location)["parameter"])

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import graph, joins, quality
 from ..session import new_run_dir
-from ..sources.schemas import TABLES
+from ..sources.schemas import CHECKED_TABLES
 from ..sources.sinks import write_table
-from ..sources.tables import Tables, read_table
+from ..sources.tables import Tables, check_parts, read_table
 
 
 def find_duplicate_links(spark: SparkSession, location: str) -> DataFrame:
@@ -88,7 +88,9 @@ def capture_coverage(spark: SparkSession, location: str) -> DataFrame:
 
 def load_and_check_tables(spark: SparkSession, location: str) -> DataFrame:
     """Reads every table with its declared schema (failing on a mismatch) and reports its key health."""
-    checks = [quality.table_health(name, read_table(spark, name, location)) for name in TABLES]
+    for name in CHECKED_TABLES:
+        check_parts(spark, name, location)
+    checks = [quality.table_health(name, read_table(spark, name, location)) for name in CHECKED_TABLES]
     return reduce(DataFrame.unionByName, checks)
 
 
@@ -96,3 +98,15 @@ def team_photo_check(spark: SparkSession, location: str) -> DataFrame:
     """Team members and activities whose photo names do not look like stored photo files."""
     t = Tables(spark, location)
     return quality.photo_name_check(t["team"], t["kegiatan"])
+
+
+def capture_latency(spark: SparkSession, location: str) -> DataFrame:
+    """Per month and fetch kind, how long after a submission usable captures arrive."""
+    t = Tables(spark, location)
+    return quality.capture_latency(t["fetch_capture"], t["inputan_link"])
+
+
+def capture_worklist(spark: SparkSession, location: str) -> DataFrame:
+    """The video links that the next fetch run has to fetch."""
+    t = Tables(spark, location)
+    return quality.capture_worklist(t["inputan_link"], t["fetch_capture"])

@@ -2,12 +2,14 @@
 
 ``campaign_refresh`` runs intake, edits, capture upsert and report rebuild as steps that each write to their
 own folder of one run. Run it again with the same ``run`` folder after a stop and finished steps are read
-back instead of recomputed; a step folder only becomes readable once Spark has committed it.
+back instead of recomputed, while a step that was stopped halfway starts anew.
 """
 
 from __future__ import annotations
 
 import datetime
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from pyspark.sql import functions as F
 from ..operators import changes, reports
 from ..operators.ingest import reconcile_auto
 from ..session import new_run_dir
-from ..sources.sinks import read_high_water, write_high_water
-from ..sources.tables import Tables, path_exists, read_path, table_path
+from ..sources.sinks import read_high_water, write_table
+from ..sources.tables import Tables, path_exists, read_table, table_path
+from .changes import materializer, persist
 from .dashboards import ADMIN_ROLE, ADMIN_VIEWER, MONTH, YEAR
 
 AS_OF = datetime.date(2026, 1, 5)
@@ -51,11 +54,19 @@ def monthly_dashboard(
     return spark.createDataFrame(counts, "widget string, path string, rows bigint")
 
 
-def _step(spark: SparkSession, path: str, table: str | None, build) -> DataFrame:
-    """Reads a finished step back, or builds and writes it first."""
-    if not path_exists(spark, path):
-        build(path)
-    return read_path(spark, table, path) if table else spark.read.parquet(path)
+def _step(spark: SparkSession, run: str, name: str, build: Callable[[str], None]) -> str:
+    """The folder of a finished step, which ``build`` fills if there is none yet.
+
+    Every attempt fills a folder of its own, and the step counts as finished once that folder's name is stored. So what a
+    stopped attempt left behind is neither read nor in the way.
+    """
+    done = f"{run}/{name}/finished"
+    if path_exists(spark, done):
+        return f"{run}/{name}/{spark.read.parquet(done).agg(F.min('attempt')).first()[0]}"
+    attempt = f"attempt-{uuid.uuid4().hex[:10]}"
+    build(f"{run}/{name}/{attempt}")
+    spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode("append").parquet(done)
+    return f"{run}/{name}/{attempt}"
 
 
 def campaign_refresh(
@@ -69,43 +80,41 @@ def campaign_refresh(
     t = Tables(spark, location)
     batch, captures, users = t["submission_batch"], t["fetch_capture"], t["app_user"]
 
-    def decided(name: str):
-        # Decisions of a step are written once per attempt; a resumed step rewrites them.
-        def materialize(df: DataFrame) -> DataFrame:
-            df.write.mode("overwrite").parquet(f"{run}/{name}")
-            return spark.read.schema(df.schema).parquet(f"{run}/{name}")
-
-        return materialize
-
-    def appended(path: str) -> None:
+    def appended(folder: str) -> None:
         subs = t["inputan_link"]
         high = read_high_water(spark, table_path(location, "inputan_link"), subs)
-        change = changes.append_submissions(subs, batch, as_of, high, materialize=decided("decisions_new"))
-        change.rejected.write.mode("overwrite").parquet(f"{run}/rejected_new")
-        change.state.write.parquet(path)
-        write_high_water(spark, path, change.high_water)
-
-    subs1 = _step(spark, f"{run}/inputan_link_appended", "inputan_link", appended)
-
-    def edited(path: str) -> None:
-        change = changes.update_submissions(subs1, batch, as_of, decided("decisions_edits"))
-        change.rejected.write.mode("overwrite").parquet(f"{run}/rejected_edits")
-        change.state.write.parquet(path)
-
-    subs2 = _step(spark, f"{run}/inputan_link", "inputan_link", edited)
-
-    def measured(path: str) -> None:
-        reconciled = decided("reconciled")(reconcile_auto(captures))
-        change = changes.build_monitoring(t["monitoring_link"], captures, subs2, decided("updates"), reconciled)
-        reconciled.where(~F.col("ok")).select("url", "error").write.mode("overwrite").parquet(f"{run}/failed_captures")
-        change.state.write.parquet(path)
-
-    posts = _step(spark, f"{run}/monitoring_link", "monitoring_link", measured)
-    for name, build in (
-        ("city_monthly_overview", lambda: reports.city_monthly_overview(posts, users)),
-        ("monthly_task_progress", lambda: reports.monthly_task_progress(subs2, users)),
-    ):
-        _step(spark, f"{run}/{name}", None, lambda p, b=build: b().write.parquet(p))
-    return _step(
-        spark, f"{run}/monthly_theme_trend", None, lambda p: reports.monthly_theme_trend(posts, users).write.parquet(p)
-    )
+        change = changes.append_submissions(subs, batch, as_of, high, materialize=materializer(spark, folder))
+        persist(spark, location, "campaign_refresh", "inputan_link", change, run=folder)
+
+    new_links = _step(spark, run, "new_links", appended)
+
+    def edited(folder: str) -> None:
+        subs = read_table(spark, "inputan_link", new_links)
+        change = changes.update_submissions(subs, batch, as_of, materializer(spark, folder))
+        persist(spark, new_links, "campaign_refresh", "inputan_link", change, run=folder)
+
+    edits = _step(spark, run, "edits", edited)
+
+    def measured(folder: str) -> None:
+        subs = read_table(spark, "inputan_link", edits)
+        reconciled = materializer(spark, folder, "reconciled")(reconcile_auto(captures))
+        change = changes.build_monitoring(
+            t["monitoring_link"], captures, subs, materializer(spark, folder, "updates"), reconciled
+        )
+        failed = reconciled.where(~F.col("ok")).select("url", "error")
+        persist(
+            spark, location, "campaign_refresh", "monitoring_link", change, {"failed_captures": failed}, run=folder
+        )
+
+    posts = read_table(spark, "monitoring_link", _step(spark, run, "measured_posts", measured))
+    subs = read_table(spark, "inputan_link", edits)
+    reports_of = {
+        "city_monthly_overview": lambda: reports.city_monthly_overview(posts, users),
+        "monthly_task_progress": lambda: reports.monthly_task_progress(subs, users),
+        "monthly_theme_trend": lambda: reports.monthly_theme_trend(posts, users),
+    }
+    folders = {
+        name: _step(spark, run, name, lambda folder, build=build: write_table(build(), folder))
+        for name, build in reports_of.items()
+    }
+    return spark.read.parquet(folders["monthly_theme_trend"])

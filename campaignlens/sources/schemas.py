@@ -52,24 +52,28 @@ TABLE_DDL: dict[str, str] = {
         "icon STRING, redirect_to STRING"
     ),
     "user_role_menu": "roleid STRING, menu_id STRING",
+    "kegiatan_batch": (
+        "seq BIGINT, id BIGINT, kegiatan STRING, tgl_kegiatan DATE, alamat STRING, keterangan STRING, "
+        "file1 STRING, file2 STRING, file3 STRING"
+    ),
+    "profile_batch": (
+        "seq BIGINT, userid STRING, username STRING, no_hp STRING, tanggal_lahir DATE, kd_cabang STRING, "
+        "jenis_kelamin STRING, alamat STRING, kecamatan STRING, desa STRING, file STRING, provinsi STRING, "
+        "kota STRING, received_at TIMESTAMP_NTZ"
+    ),
+    "parameter": "param_value STRING, list_name STRING, nama_value STRING, join_value STRING",
 }
 
 TABLES: tuple[str, ...] = tuple(TABLE_DDL)
+# The tables whose health is reported before other jobs run: all but the change batches of activities and profiles
+# and the code lists.
+CHECKED_TABLES: tuple[str, ...] = tuple(t for t in TABLES if t not in ("kegiatan_batch", "profile_batch", "parameter"))
+# Tables whose ids are issued by the jobs here, so that the highest one has to be kept with them.
+NUMBERED_TABLES = ("inputan_link", "team", "kegiatan", "role_menu", "sub_role_menu", "sub_sub_role_menu")
+# Tables that reports read by month, with the date they are laid out by.
+DATED_TABLES = {"inputan_link": "tgl_input", "monitoring_link": "tgl_input"}
 _PARSED: dict[str, StructType] = {}
 
-# Stored columns of each table that a keyed change may never alter.
-TABLE_KEYS: dict[str, tuple[str, ...]] = {
-    "app_user": ("userid",),
-    "inputan_link": ("id",),
-    "monitoring_link": ("id",),
-    "team": ("id",),
-    "kegiatan": ("id",),
-    "cfg_role": ("roleid",),
-    "role_menu": ("menu_id",),
-    "sub_role_menu": ("menu_id", "sub_menu_id"),
-    "sub_sub_role_menu": ("sub_menu_id", "sub_sub_menu_id"),
-}
-
 
 def schema_of(name: str) -> StructType:
     """The declared schema of a stored table (parsed on first use, which needs an active session)."""

@@ -5,44 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .schemas import DATED_TABLES
 from .tables import path_exists
 
-HIGH_WATER_DIR = "_high_water"
 
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+def write_table(df: DataFrame, path: str) -> str:
     """Writes ``df`` as Parquet to a new folder; an existing folder is an error, never overwritten."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def write_state(df: DataFrame, table: str, path: str) -> str:
+    """Writes a table's next state. Dated tables are laid out by date, so that a month's report skips other files."""
+    if table in DATED_TABLES:
+        df = df.repartitionByRange(DATED_TABLES[table], "id")
+    return write_table(df, path)
+
+
 def export_records(df: DataFrame, path: str) -> str:
     """Writes ``df`` as JSON lines, one record per row, keeping null fields."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     return path
 
 
+def mark_path(state_path: str) -> str:
+    """Where the highest id of a table is kept: beside the table, so that it can be written first."""
+    return state_path.rstrip("/").removesuffix(".parquet") + ".high_water"
+
+
 def write_high_water(spark: SparkSession, state_path: str, high_water: int) -> None:
-    """Stores the highest id ever issued beside a table state (hidden from readers of the table)."""
-    spark.createDataFrame([(int(high_water),)], "high_water BIGINT").coalesce(1).write.mode(
-        "errorifexists"
-    ).parquet(f"{state_path.rstrip('/')}/{HIGH_WATER_DIR}")
+    """Stores the highest id ever issued beside a table state."""
+    mark = spark.createDataFrame([(int(high_water),)], "high_water BIGINT").coalesce(1)
+    mark.write.mode("errorifexists").parquet(mark_path(state_path))
 
 
-def read_high_water(spark: SparkSession, state_path: str | None, table: DataFrame) -> int:
+def read_high_water(spark: SparkSession, state_path: str, table: DataFrame) -> int:
     """The highest id issued for a table: the mark stored beside it, else the largest stored id.
 
     Every writer keeps the mark, so a deleted row's id is never issued again; only a table without a mark
     (one that was loaded from elsewhere) is scanned for its largest id.
     """
-    if state_path is not None:
-        mark_path = f"{state_path.rstrip('/')}/{HIGH_WATER_DIR}"
-        if path_exists(spark, mark_path):
-            mark = spark.read.parquet(mark_path).agg(F.max("high_water")).first()[0]
-            if mark is not None:
-                return int(mark)
+    if path_exists(spark, mark_path(state_path)):
+        mark = spark.read.parquet(mark_path(state_path)).agg(F.max("high_water")).first()[0]
+        if mark is not None:
+            return int(mark)
     stored = table.agg(F.max("id")).first()[0]
     return int(stored or 0)

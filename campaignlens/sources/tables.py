@@ -1,11 +1,13 @@
 """Reading stored tables with their declared schemas.
 
-A table lives at ``<location>/<name>.parquet`` (a file or a folder of part files). Reading compares the file's own
+A table lives at ``<location>/<name>.parquet`` (a file or a folder of part files). Reading compares the files' own
 schema with the declared one and fails on any difference in names or types, rather than casting.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -23,8 +25,9 @@ def table_path(location: str, name: str) -> str:
 def read_path(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Reads the table ``name`` stored at ``path`` with its declared schema."""
     declared = schema_of(name)
-    # One listing of the files: the frame read for the check is the frame returned once it passes.
-    df = spark.read.parquet(path)
+    # The frame read for the check is the frame returned once it passes. Merging looks at every part file's footer, in
+    # parallel, so a column that only some files have, or have with another type, is found.
+    df = spark.read.option("mergeSchema", "true").parquet(path)
     found = df.schema
     want = [(f.name, f.dataType) for f in declared.fields]
     got = [(f.name, f.dataType) for f in found.fields]
@@ -48,6 +51,17 @@ def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     return read_path(spark, name, table_path(location, name))
 
 
+def check_parts(spark: SparkSession, name: str, location: str) -> None:
+    """Fails if any part file lacks a declared column, which a read of the whole table would fill with nulls.
+
+    Each file is opened by itself, so this is for the check before a run and not for every read.
+    """
+    files = read_table(spark, name, location).inputFiles()
+    if len(files) > 1:
+        with ThreadPoolExecutor(32) as pool:
+            list(pool.map(lambda file: read_path(spark, name, file), files))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema

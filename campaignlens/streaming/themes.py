@@ -1,10 +1,9 @@
 """Monthly theme engagement kept current while measured posts arrive as a stream.
 
-Each post is weighted by its submitter's number of user rows (a static table joined to the stream), then a
-single stateful aggregation per (month, theme) keeps exact sums. There is no watermark, so a post of any
-month, however late, is counted; the checkpointed state counts each row once across restarts, and a
-re-delivered copy of a post (same id) is dropped. The aggregation state holds one row per (month, theme);
-the de-duplication state one id per post, which a RocksDB state store keeps off the heap at scale.
+Every batch writes its exact sums per submitter, month and theme. The result table is built from the sums of all batches
+so far, joined to the user rows, so a submitter with a huge share of the posts is a few rows in that join. There is no
+watermark, so a post of any month, however late, is counted. A re-delivered copy of a post (same id) is dropped, which
+keeps one id per post as state; a RocksDB state store holds it off the heap.
 """
 
 from __future__ import annotations
@@ -12,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import ENGAGEMENT_TYPE, mean_half_up_2, month_start, strict_decimal
-from ..operators.reports import WEIGHT_TYPE, theme_label
+from ..operators.reports import monthly_theme_partials, theme_trend_of
 from ..session import new_run_dir
 from ..sources.tables import read_table
-from .common import last_version, mark_version, read_stream, version_path
+from .common import last_version, mark_version, read_stream, run_available, version_path
 
 
 def stream_theme_engagement(
@@ -28,42 +26,15 @@ def stream_theme_engagement(
     """
     run = run or new_run_dir(spark, "stream_theme_engagement")
     users = read_table(spark, "app_user", location)
-    weights = users.groupBy("userid").agg(F.count(F.lit(1)).alias("n_users"))
-    # A post id is unique, so a re-delivered copy of a post is dropped; without a watermark nothing is late.
-    posts = (
-        read_stream(spark, location, "monitoring_link")
-        .where(F.col("tgl_input").isNotNull())
-        .dropDuplicates(["id"])
-    )
-    weighted = posts.join(weights, posts["user_input"] == weights["userid"], "left").withColumn(
-        "w", F.coalesce(F.col("n_users"), F.lit(1))
-    )
-    eng = strict_decimal("engagement")
-    totals = weighted.groupBy(month_start("tgl_input").alias("month"), theme_label().alias("tema")).agg(
-        F.sum("w").alias("rows"),
-        F.sum(eng.cast(ENGAGEMENT_TYPE) * F.col("w").cast(WEIGHT_TYPE)).alias("eng_sum"),
-        F.sum(F.when(eng.isNotNull(), F.col("w")).otherwise(F.lit(0))).alias("eng_n"),
-    )
+    posts = read_stream(spark, location, "monitoring_link").dropDuplicates(["id"])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        result = batch.select(
-            "month",
-            "tema",
-            mean_half_up_2(F.col("eng_sum"), F.col("eng_n")).alias("engagement"),
-            F.col("rows").cast("bigint").alias("total_content"),
-        )
-        result.write.mode("overwrite").parquet(version_path(run, "result", batch_id))
+        monthly_theme_partials(batch).write.mode("overwrite").parquet(f"{run}/sums/batch={batch_id}")
+        sums = spark.read.parquet(f"{run}/sums").where(F.col("batch") <= batch_id).drop("batch")
+        theme_trend_of(sums, users).write.mode("overwrite").parquet(version_path(run, "result", batch_id))
         mark_version(spark, run, batch_id)
 
-    query = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{run}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream failed: {query.exception()}")
+    run_available(posts, run, handle)
     last = last_version(spark, run)
     if last is None:
         return spark.createDataFrame([], "month date, tema string, engagement double, total_content bigint")

@@ -6,12 +6,15 @@ import inspect
 
 import pytest
 
+from campaignlens.operators import changes
 from campaignlens.plans import captures, dashboards, listings, menus, quality, refresh
 from campaignlens.session import new_run_dir
+from campaignlens.sources.tables import Tables
 
 READ_ONLY = (dashboards, listings, quality, captures, menus)
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
-WRITES = {"export_monitoring_records", "post_reports", "quarantine_bad_captures", "validate_monitoring_values", "replace_grants"}
+WRITES = {"export_monitoring_records", "post_reports", "quarantine_bad_captures", "validate_monitoring_values", "replace_grants",
+          "deliver_region_reports", "post_mart"}
 
 
 def read_only_jobs():
@@ -50,3 +53,21 @@ def test_pages_are_top_k_without_a_full_sort(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan.lower()
+
+
+@pytest.mark.parametrize("name", ("parse_video_metadata", "extract_page_stats", "reconcile_auto", "hashtag_usage"))
+def test_bodies_are_reduced_before_any_shuffle(spark, sf001, name):
+    plan = getattr(captures, name)(spark, sf001)._jdf.queryExecution().executedPlan()
+    above_exchange = plan.toString().rsplit("Exchange hashpartitioning", 1)
+    assert len(above_exchange) == 2 and "body#" not in above_exchange[0]
+
+
+def test_few_scans_of_stored_tables(spark, sf001):
+    """The purge reads each table once; the upsert reads the measured posts once."""
+    t = Tables(spark, sf001)
+    purge = changes.keep_records(t["inputan_link"], t["app_user"], "user_input", "userid").state
+    assert purge._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+    updates = changes.monitoring_updates(t["fetch_capture"], t["inputan_link"])
+    upsert = changes.build_monitoring(t["monitoring_link"], t["fetch_capture"], t["inputan_link"]).state
+    scans = [frame._jdf.queryExecution().executedPlan().toString().count("FileScan") for frame in (updates, upsert)]
+    assert scans[1] == scans[0] + 1

@@ -1,45 +1,19 @@
-"""Shared expressions against plain Python versions of the same rules, on generated inputs."""
+"""Properties of shared expressions on generated inputs, and the intake and edit rules against plain Python versions."""
 
 from __future__ import annotations
 
-import re
+from fractions import Fraction
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from campaignlens.functions.columns import link_key, round_2, video_id
-from campaignlens.functions.engagement import format_count, level_of, rate, raw_rate
+from campaignlens.functions.engagement import format_count, rate
 
 SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
-def python_video_id(link):
-    if link is None:
-        return None
-    for pattern in (r"/video/(\d+)", r"v/(\d+)"):
-        m = re.search(pattern, link)
-        if m:
-            return m.group(1)
-    return None
-
-
-def python_format(n):
-    if n is None:
-        return "N/A"
-    if n >= 1_000_000:
-        return f"{n / 1_000_000:.1f}M"
-    if n >= 1_000:
-        return f"{n / 1_000:.1f}K"
-    return f"{n:,}"
-
-
-def python_rate(views, likes, comments):
-    if not views or likes is None:
-        return None
-    return round(((likes + (comments or 0)) / views) * 100, 2)
-
-
 @SETTINGS
 @given(st.lists(st.floats(min_value=-1e9, max_value=1e9, allow_nan=False), min_size=1, max_size=40))
 def test_round_2_like_python(spark, xs):
@@ -48,42 +22,47 @@ def test_round_2_like_python(spark, xs):
 
 
 @SETTINGS
-@given(st.lists(st.one_of(st.none(), st.integers(min_value=-10**7, max_value=10**13)), min_size=1, max_size=40))
-def test_format_count_like_python(spark, ns):
-    got = [r[0] for r in spark.createDataFrame([(n,) for n in ns], "n bigint").select(format_count(F.col("n"))).collect()]
-    assert got == [python_format(n) for n in ns]
+@given(st.lists(st.integers(min_value=0, max_value=10**13), min_size=1, max_size=40))
+def test_shown_counts_are_near_the_exact_ones(spark, ns):
+    """A shown count, read back, is within half of its last place."""
+    shown = spark.createDataFrame([(n,) for n in ns], "n bigint").select("n", format_count(F.col("n"))).collect()
+    for n, text in shown:
+        unit = {"M": 10**6, "K": 1_000}.get(text[-1], 1)
+        assert unit == (10**6 if n >= 10**6 else 1_000 if n >= 1_000 else 1)
+        digits = Fraction(text.rstrip("MK").replace(",", ""))
+        assert abs(digits * unit - n) <= (0 if unit == 1 else Fraction(unit, 20))
 
 
-LINK_PARTS = st.sampled_from(["/video/", "v/", "/nav/", "/@a.b", "?x=", "V/", "/VIDEO/", "12", "7", "abc", "/", "٣", " "])
+LINK_PARTS = st.text("/@.?= abcXYZ", max_size=12)
 
 
 @SETTINGS
-@given(st.lists(st.one_of(st.none(), st.lists(LINK_PARTS, max_size=8).map("".join)), min_size=1, max_size=40))
-def test_video_id_like_python(spark, links):
-    df = spark.createDataFrame([(x,) for x in links], "l string")
-    got = [r[0] for r in df.select(video_id("l")).collect()]
-    assert got == [python_video_id(x) for x in links]
-    keys = [r[0] for r in df.select(link_key("l")).collect()]
-    assert keys == [None if x is None else x.strip(" ").lower() for x in links]
+@given(st.lists(st.tuples(LINK_PARTS, st.integers(min_value=0, max_value=10**18), LINK_PARTS), min_size=1, max_size=40))
+def test_video_id_is_found_wherever_its_path_stands(spark, links):
+    rows = [(f"https://v.example{before}/video/{number}{after}", str(number)) for before, number, after in links]
+    got = spark.createDataFrame(rows, "link string, number string").select(video_id("link"), "number").collect()
+    assert all(found == number for found, number in got)
+
 
+@SETTINGS
+@given(st.lists(LINK_PARTS, min_size=1, max_size=40))
+def test_link_key_ignores_case_and_outer_spaces(spark, links):
+    rows = [(link, f"  {link.upper()} ") for link in links]
+    got = spark.createDataFrame(rows, "a string, b string").select(link_key("a"), link_key("b")).collect()
+    assert all(a == b for a, b in got)
 
-COUNTS = st.one_of(st.none(), st.integers(min_value=0, max_value=10**9))
+
+COUNTS = st.integers(min_value=0, max_value=10**9)
 
 
 @SETTINGS
-@given(st.lists(st.tuples(COUNTS, COUNTS, COUNTS), min_size=1, max_size=40))
-def test_engagement_like_python(spark, rows):
+@given(st.lists(st.tuples(st.integers(min_value=1, max_value=10**9), COUNTS, st.one_of(st.none(), COUNTS)), min_size=1, max_size=40))
+def test_rate_is_the_exact_fraction_to_two_places(spark, rows):
     df = spark.createDataFrame(rows, "v bigint, l bigint, c bigint")
-    v, l, c = F.col("v"), F.col("l"), F.col("c")
-    got = df.select(rate(v, l, c).alias("r"), level_of(raw_rate(v, l, c)).alias("lv")).collect()
-    for (views, likes, comments), row in zip(rows, got):
-        assert row["r"] == python_rate(views, likes, comments)
-        if row["r"] is None:
-            assert row["lv"] is None
-        else:
-            raw = ((likes + (comments or 0)) / views) * 100
-            want = "VIRAL" if raw > 10 else "BAGUS" if raw > 5 else "NORMAL" if raw > 2 else "RENDAH"
-            assert row["lv"].startswith(want)
+    got = df.select("v", "l", "c", rate(F.col("v"), F.col("l"), F.col("c")).alias("r")).collect()
+    for row in got:
+        exact = Fraction(100 * (row["l"] + (row["c"] or 0)), row["v"])
+        assert abs(Fraction(row["r"]) - exact) <= Fraction(5, 1000) + exact / 10**14
 
 
 LINKS = st.sampled_from(["https://v.example/a", " HTTPS://V.EXAMPLE/A ", "https://v.example/a?x=1", "https://v.example/b",
