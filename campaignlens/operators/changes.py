@@ -144,7 +144,7 @@ def update_submissions(
 
     Rejections, in order: ``missing_field`` (medsos, link or tema), ``unknown_id``, ``superseded`` (a later
     edit of the same id counts instead), ``conflict`` (another stored row holds the new link key before the
-    batch, or an earlier counted edit of another id takes it). Ownership is not checked. The outcome of
+    batch, or an earlier accepted edit of another id takes it). Ownership is not checked. The outcome of
     every edit is decided in one frame, which ``materialize`` may persist before both outputs read it.
     """
     edits = edit_requests(batch).withColumn("link_key", link_key("link"))
@@ -164,13 +164,14 @@ def update_submissions(
         .agg(F.count(F.lit(1)).alias("_holders"))
     )
     marked = edits.join(known, "id", "left").join(last, ["id", "seq"], "left")
-    counted = marked.where(F.col("_last").isNotNull() & F.col("_known").isNotNull())
-    # Among counted edits, the lowest seq takes a key; later ones conflict, even if the first conflicts.
-    firsts = counted.groupBy("link_key").agg(F.min("seq").alias("seq")).withColumn("_first", F.lit(True))
-    marked = marked.join(holders, "link_key", "left").join(firsts, ["link_key", "seq"], "left")
+    marked = marked.join(holders, "link_key", "left")
     others = F.coalesce(F.col("_holders"), F.lit(0)) - F.when(
         F.col("_own_key") == F.col("link_key"), F.lit(1)
     ).otherwise(F.lit(0))
+    # Among edits to a key that no other stored row holds, the lowest seq takes it. A rejected edit blocks no other.
+    free = marked.where(F.col("_last").isNotNull() & F.col("_known").isNotNull() & (others == 0))
+    firsts = free.groupBy("link_key").agg(F.min("seq").alias("seq")).withColumn("_first", F.lit(True))
+    marked = marked.join(firsts, ["link_key", "seq"], "left")
     reason = (
         F.when(F.col("_missing"), F.lit(MISSING_FIELD))
         .when(F.col("_known").isNull(), F.lit(UNKNOWN_ID))

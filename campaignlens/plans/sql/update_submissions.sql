@@ -1,4 +1,4 @@
--- Edits as of 2026-01-05: complete, known id, last per id, key not held by another stored row, first per key.
+-- Edits as of 2026-01-05: complete, known id, last per id, key not held by another stored row, first accepted per key.
 WITH e AS (SELECT DISTINCT * FROM submission_batch WHERE id IS NOT NULL),
 ok AS (
     SELECT * FROM e
@@ -10,8 +10,9 @@ taken AS (
     SELECT c.seq FROM counted c
     WHERE EXISTS (SELECT 1 FROM inputan_link s WHERE s.link IS NOT NULL AND lower(trim(s.link, ' ')) = c.k AND s.id <> c.id)
 ),
-later AS (SELECT c.seq FROM counted c WHERE EXISTS (SELECT 1 FROM counted o WHERE o.k = c.k AND o.seq < c.seq AND o.id <> c.id)),
-acc AS (SELECT * FROM counted WHERE seq NOT IN (SELECT seq FROM taken) AND seq NOT IN (SELECT seq FROM later))
+free AS (SELECT * FROM counted WHERE seq NOT IN (SELECT seq FROM taken)),
+later AS (SELECT c.seq FROM free c WHERE EXISTS (SELECT 1 FROM free o WHERE o.k = c.k AND o.seq < c.seq AND o.id <> c.id)),
+acc AS (SELECT * FROM free WHERE seq NOT IN (SELECT seq FROM later))
 SELECT s.id,
        CASE WHEN a.id IS NULL THEN s.medsos ELSE a.medsos END AS medsos,
        CASE WHEN a.id IS NULL THEN s.tema ELSE a.tema END AS tema,

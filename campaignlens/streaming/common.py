@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.changes import persist_state
 from ..sources.schemas import schema_of
 from ..sources.tables import path_exists, table_path
 
@@ -39,6 +41,14 @@ def run_available(stream: DataFrame, run: str, handle: Callable[[DataFrame, int]
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
+def final_state(spark: SparkSession, location: str, run: str, table: str, state: DataFrame, high_water: int | None = None):
+    """Writes a table's state at the end of a run where other jobs can read it, and returns it.
+
+    The folder holds ``<table>.parquet``, so a later run can start from it.
+    """
+    return persist_state(spark, location, f"{run}/states/{uuid.uuid4().hex[:10]}", table, state, high_water)
+
+
 def version_path(run: str, name: str, batch_id: int) -> str:
     return f"{run}/{name}/v={batch_id}"
 

@@ -17,7 +17,7 @@ from ..session import new_run_dir
 from ..sources.schemas import schema_of
 from ..sources.sinks import read_high_water
 from ..sources.tables import path_exists, read_table, table_path
-from .common import read_stream, run_available
+from .common import final_state, read_stream, run_available
 
 AS_OF = datetime.date(2026, 1, 5)
 ARRIVAL_ORDER = ("received_at", "seq")
@@ -74,7 +74,7 @@ def intake_batch(
 def stream_append_submissions(
     spark: SparkSession, location: str, as_of: datetime.date = AS_OF, run: str | None = None
 ) -> DataFrame:
-    """Runs the intake over the request stream; returns the submissions after every available row.
+    """Runs the intake over the request stream; writes and returns the submissions after every available row.
 
     Pass the ``run`` folder of an earlier run to resume it: only files that arrived since are processed.
     """
@@ -87,4 +87,6 @@ def stream_append_submissions(
         intake_batch(spark, base, base_high, run, batch, batch_id, as_of)
 
     run_available(read_stream(spark, location, "submission_batch"), run, handle)
-    return stored_submissions(spark, base, run)
+    accepted = accepted_rows(spark, run)
+    high = base_high if accepted is None else max(base_high, accepted.agg(F.max("id")).first()[0] or 0)
+    return final_state(spark, location, run, "inputan_link", stored_submissions(spark, base, run), high)

@@ -22,7 +22,7 @@ from ..operators.ingest import reconcile_auto
 from ..session import new_run_dir
 from ..sources.schemas import schema_of
 from ..sources.tables import path_exists, read_table
-from .common import last_version, mark_version, read_stream, run_available, version_path
+from .common import final_state, last_version, mark_version, read_stream, run_available, version_path
 
 BUCKETS = 64
 
@@ -51,7 +51,7 @@ def current_monitoring(spark: SparkSession, start: DataFrame, run: str, upto: in
 
 
 def stream_capture_to_monitoring(spark: SparkSession, location: str, run: str | None = None) -> DataFrame:
-    """Keeps measured posts current over the capture stream; returns the state after every available row.
+    """Keeps measured posts current over the capture stream; writes and returns the state after every available row.
 
     Pass the ``run`` folder of an earlier run to resume it: only files that arrived since are processed.
     """
@@ -99,6 +99,5 @@ def stream_capture_to_monitoring(spark: SparkSession, location: str, run: str |
 
     run_available(read_stream(spark, location, "fetch_capture"), run, handle)
     last = last_version(spark, run)
-    if last is None:
-        return start
-    return current_monitoring(spark, start, run, last)
+    state = start if last is None else current_monitoring(spark, start, run, last)
+    return final_state(spark, location, run, "monitoring_link", state)

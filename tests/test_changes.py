@@ -6,6 +6,8 @@ import datetime
 
 
 from campaignlens.operators import changes
+from campaignlens.plans import changes as jobs
+from campaignlens.sources.tables import read_table
 
 AS_OF = datetime.date(2026, 1, 5)
 SUBS = "id bigint, medsos string, tema string, link string, user_input string, tgl_input date, user_update string, tgl_update date"
@@ -67,6 +69,15 @@ def test_update_rules(spark):
     assert state[3]["link"] == "https://v.example/3" and state[3]["user_update"] is None
 
 
+def test_rejected_edit_blocks_no_other(spark):
+    """The first edit asks for a link that row 2 holds; the second leaves row 2 its own link."""
+    rows = [(i, "TikTok", "a", f"https://v.example/{i}", "u1", AS_OF, None, None) for i in (1, 2)]
+    asked = [(1, "x", 1, "ig", "b", "https://v.example/2", T), (2, "x", 2, "ig", "b", "https://v.example/2", T)]
+    change = changes.update_submissions(spark.createDataFrame(rows, SUBS), spark.createDataFrame(asked, BATCH), AS_OF)
+    assert [tuple(r) for r in change.rejected.collect()] == [(1, "conflict")]
+    assert {r["id"]: r["tema"] for r in change.state.collect()} == {1: "a", 2: "b"}
+
+
 def test_keep_if_null_update(spark):
     team = spark.createDataFrame([(1, "u1", "old", "a.png")], "id bigint, userid string, alamat string, file string")
     edits = spark.createDataFrame([(1, 1, "u1", None, None)], "seq bigint, id bigint, userid string, alamat string, file string")
@@ -116,3 +127,20 @@ def test_reading_a_table_with_another_schema_fails(spark):
         read_table(spark, "cfg_role", folder)
     spark.createDataFrame([("01", "Admin")], "roleid string, rolename string").write.parquet(f"{folder}/ok/cfg_role.parquet")
     assert read_table(spark, "cfg_role", f"{folder}/ok").collect() == [("01", "Admin")]
+
+
+def test_activity_batch(spark, odd):
+    """Every new activity is added once under a fresh id; an edit without a photo name keeps the stored photo."""
+    stored = {r["id"]: r for r in read_table(spark, "kegiatan", odd).collect()}
+    batch = {r["seq"]: r for r in read_table(spark, "kegiatan_batch", odd).collect()}
+    added = jobs.add_activities(spark, odd).collect()
+    assert len(added) == len(stored) + sum(r["id"] is None for r in batch.values())
+    assert len({r["id"] for r in added}) == len(added)
+    edits = {r["id"]: r for _, r in sorted(batch.items()) if r["id"] in stored}
+    for row in jobs.update_activities(spark, odd).collect():
+        old, edit = stored[row["id"]], edits.get(row["id"])
+        if edit is None:
+            assert row == old
+        else:
+            assert all(row[c] == edit[c] for c in ("kegiatan", "tgl_kegiatan", "alamat", "keterangan"))
+            assert all(row[c] == (old[c] if edit[c] is None else edit[c]) for c in ("file1", "file2", "file3"))

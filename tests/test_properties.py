@@ -137,16 +137,14 @@ def python_edits(stored, edits):
         if last[row[1]] is not row:
             reasons[row[0]] = "superseded"
     result = {i: v for i, v in stored.items()}
-    first_by_key = {}
-    for seq, eid, medsos, tema, link in counted:
-        key = link.strip(" ").lower()
-        first_by_key.setdefault(key, seq)
+    taken = set()
     for seq, eid, medsos, tema, link in counted:
         key = link.strip(" ").lower()
         held = any(i != eid and v[2] is not None and v[2].strip(" ").lower() == key for i, v in stored.items())
-        if held or first_by_key[key] != seq:
+        if held or key in taken:
             reasons[seq] = "conflict"
         else:
+            taken.add(key)
             result[eid] = (medsos, tema, link)
     return reasons, result
 

@@ -96,3 +96,10 @@ def test_replayed_intake_batch_writes_its_rows_once(spark, sf01):
     again = intake.stored_submissions(spark, subs, run).collect()
     assert as_bag(first) == as_bag(again)
     assert len(first) > subs.count()
+
+
+def test_next_run_starts_from_the_written_state(spark, sf001):
+    first = intake.stream_append_submissions(spark, sf001)
+    folder = first.inputFiles()[0].split("/inputan_link.parquet/")[0]
+    read_table(spark, "submission_batch", sf001).write.parquet(os.path.join(folder, "submission_batch.parquet"))
+    assert intake.stream_append_submissions(spark, folder).count() == first.count()
