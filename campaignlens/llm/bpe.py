@@ -30,7 +30,11 @@ from pyspark.sql import functions as F
 #: The pattern that splits a text into pieces for the public rank files; merges never cross a piece.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text whose distinct pieces are merged together; bounds a task's memory.
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 3_000_000
+#: Rows whose texts or ids are taken out of an Arrow batch at a time.
+ROWS_AT_ONCE = 500
+#: Neighbours looked up at a time when a block is laid out.
+PAIRS_AT_ONCE = 250_000
 NO_PAIR = np.int32(2**31 - 1)
 
 
@@ -113,7 +117,9 @@ def replay_merges(pieces: list[bytes], table: MergeTable) -> tuple[np.ndarray, n
     after = np.arange(1, len(data) + 1, dtype=np.int32)
     before = np.arange(-1, len(data) - 1, dtype=np.int32)
     pair = np.full(len(data), NO_PAIR, dtype=np.int32)
-    pair[:-1] = table.pair_ranks(token[:-1], token[1:])
+    for start in range(0, len(data) - 1, PAIRS_AT_ONCE):
+        end = min(start + PAIRS_AT_ONCE, len(data) - 1)
+        pair[start:end] = table.pair_ranks(token[start:end], token[start + 1 : end + 1])
     index: dict[int, list[np.ndarray]] = {}
     queue: list[int] = []
 
@@ -128,7 +134,7 @@ def replay_merges(pieces: list[bytes], table: MergeTable) -> tuple[np.ndarray, n
                 heapq.heappush(queue, rank)
             index[rank].append(at[lo:hi])
 
-    if len(first := np.flatnonzero(pair != NO_PAIR)):
+    if len(first := np.flatnonzero(pair != NO_PAIR).astype(np.int32)):
         list_positions(first, pair[first])
     while queue:
         rank = heapq.heappop(queue)
@@ -213,18 +219,24 @@ def encode_block(texts: list[str], table: MergeTable) -> list[np.ndarray]:
     return [tokens[_spread(token_ends, chunk_length, row)] for row in rows]
 
 
-def _blocks(texts: list[str | None]) -> Iterator[list[str]]:
+def _blocks(texts: pa.Array) -> Iterator[list[str]]:
     block, held = [], 0
-    for text in texts:
-        block.append(text or "")
-        held += len(text or "")
-        if held >= BLOCK_CHARS:
-            yield block
-            block, held = [], 0
+    for start in range(0, len(texts), ROWS_AT_ONCE):
+        for text in texts.slice(start, ROWS_AT_ONCE).to_pylist():
+            block.append(text or "")
+            held += len(text or "")
+            if held >= BLOCK_CHARS:
+                yield block
+                block, held = [], 0
     if block:
         yield block
 
 
+def _give_back() -> None:
+    """Spark keeps idle Python workers for a while; they need not hold the memory of their last batches."""
+    pa.default_memory_pool().release_unused()
+
+
 def encode(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, ids): each row's text as packed token ids, special tokens read as ordinary text."""
 
@@ -232,10 +244,11 @@ def encode(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id", text_co
         table = merge_table(rank_file)
         for batch in batches:
             done = 0
-            for block in _blocks(batch.column(1).to_pylist()):
+            for block in _blocks(batch.column(1)):
                 packed = pa.array([ids.tobytes() for ids in encode_block(block, table)], type=pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(block)), packed], [id_column, "ids"])
                 done += len(block)
+            _give_back()
 
     rows = docs.select(F.col(id_column), F.col(text_column).cast("string").alias("text"))
     kind = rows.schema[id_column].dataType.simpleString()
@@ -248,11 +261,12 @@ def decode(tokens: DataFrame, rank_file: bytes, id_column: str = "doc_id", ids_c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = merge_table(rank_file).tokens.__getitem__
         for batch in batches:
-            packed = batch.column(1).to_pylist()
-            texts = [b"".join(map(token, np.frombuffer(ids or b"", dtype="<u4").tolist())) for ids in packed]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(texts, type=pa.binary())], [id_column, "ids", "decoded"]
-            )
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                packed = (np.frombuffer(ids or b"", dtype="<u4").tolist() for ids in part.column(1).to_pylist())
+                texts = pa.array([b"".join(map(token, ids)) for ids in packed], type=pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), texts], [id_column, "ids", "decoded"])
+            _give_back()
 
     rows = tokens.select(F.col(id_column), F.col(ids_column).alias("ids"))
     kind = rows.schema[id_column].dataType.simpleString()
