@@ -55,11 +55,14 @@ KINDS = ("insult", "aimed", "denied", "quoted", "menace")
 #: Weight of each kind before labels are seen, and the start value of a text without any.
 PRIOR = np.array([-3.0, 1.0, 1.2, 0.5, 0.5, 1.0])
 SEED_WEIGHT, MOST_WEIGHT = 4.0, 12.0
-STEM_LENGTHS = (4, 5, 6)
+#: Letters of the shortest and the longest stem; words of any length are learned whole as well.
+SHORTEST_STEM, LONGEST_STEM = 4, 24
 #: Of the documents with a learned stem, the least share that is toxic.
 LEAST_SHARE = 0.95
 #: Labelled documents that a model is fitted on at most (about).
 TRAINING_DOCS = 20_000
+#: Ends a stem that is a whole word.
+WORD_END = " "
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 WORD = re.compile(r"[\w']+")
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -125,7 +128,8 @@ class ToxicityModel:
         self.__init__(**state)
 
     def _class_of(self, word: str) -> tuple[str, float]:
-        if weight := max((self.stems.get(word[:n], 0.0) for n in self.lengths), default=0.0):
+        ended = word + WORD_END
+        if weight := max((self.stems.get(ended[:n], 0.0) for n in self.lengths), default=0.0):
             return "insult", weight
         for name, words in (("negation", NEGATIONS), ("target", TARGETS), ("report", REPORTS), ("threat", THREATS)):
             if word in words:
@@ -137,6 +141,7 @@ class ToxicityModel:
         if self.finder is None:
             self.finder = ahocorasick.Automaton()
             for word in itertools.chain(self.stems, THREATS):
+                word = word.removesuffix(WORD_END)
                 self.finder.add_word(word, len(word))
             self.finder.make_automaton()
         starts = [
@@ -180,6 +185,11 @@ def bounded_sample(labelled: DataFrame, most: int) -> DataFrame:
     return labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
+def stems_of(word: str) -> set[str]:
+    """The word with its end, and its starts from the shortest to the longest stem."""
+    return {word + WORD_END, *(word[:n] for n in range(SHORTEST_STEM, min(len(word), LONGEST_STEM) + 1))}
+
+
 def learn_stems(sample: DataFrame) -> dict[str, float]:
     """Word stems that mark toxic texts, weighted by log odds.
 
@@ -196,7 +206,7 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
             for text in batch["text"]:
                 words = LETTERS.findall(text.lower())
                 seen.update(zip(words, [*words[1:], ""]))
-            pairs = {(word[:n], after) for word, after in seen for n in STEM_LENGTHS if len(word) >= n}
+            pairs = {(stem, after) for word, after in seen for stem in stems_of(word)}
             yield pd.DataFrame(list(pairs), columns=["stem", "after"], dtype=str)
 
     support = {
@@ -215,7 +225,7 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
         for batch in batches:
             for text in batch["text"]:
                 seen = set(LETTERS.findall(text.lower()))
-                held.update({word[:n] for word in seen for n in STEM_LENGTHS} & support.keys())
+                held.update({stem for word in seen for stem in stems_of(word)} & support.keys())
         yield pd.DataFrame({"stem": list(held.keys()), "n": list(held.values())}).astype({"stem": str, "n": "int64"})
 
     in_clean = {
@@ -232,16 +242,17 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
         if share >= LEAST_SHARE and evidence > math.log(20 * len(support)):
             odds = math.log((n + 0.5) / (toxic + 1)) - math.log((other + 0.5) / (clean + 1))
             learned[stem] = min(MOST_WEIGHT, odds)
-    # A stem yields to a longer one that stands for nearly all its toxic uses and fewer of the others.
-    better = {
-        stem[:n]
-        for stem in learned
-        for n in STEM_LENGTHS
-        if n < len(stem)
-        and support[stem] >= 0.8 * support.get(stem[:n], 0)
-        and in_clean.get(stem, 0) < in_clean.get(stem[:n], 0)
-    }
-    return {stem: weight for stem, weight in learned.items() if stem not in better}
+    # A stem yields to a longer one that is kept, stands for nearly all its toxic uses and fewer of the others.
+    kept, yields = {}, set()
+    for stem in sorted(learned, key=len, reverse=True):
+        if stem not in yields:
+            kept[stem] = learned[stem]
+            yields.update(
+                start
+                for start in stems_of(stem.removesuffix(WORD_END)) - {stem}
+                if support[stem] >= 0.8 * support.get(start, 0) and in_clean.get(stem, 0) < in_clean.get(start, 0)
+            )
+    return kept
 
 
 def fit(labelled: DataFrame, most_docs: int = TRAINING_DOCS) -> ToxicityModel:

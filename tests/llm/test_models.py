@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 
 from campaignlens.llm import queries, quality_model, toxicity
@@ -14,10 +16,9 @@ def area_under_curve(rows) -> float:
 
 
 @pytest.mark.parametrize(
-    "label, job, least", [("toxic", queries.toxicity_scores, 0.85), ("quality", queries.quality_scores, 0.98)]
+    "label, job, least", [("toxic", queries.toxicity_scores, 0.94), ("quality", queries.quality_scores, 0.98)]
 )
 def test_held_out_documents(spark, sf1, label, job, least):
-    """Some documents are labelled toxic although nothing in them tells them from clean ones, so no score finds all."""
     labels = spark.read.parquet(f"{sf1}/labels.parquet").selectExpr("doc_id", f"{label} AS label").where("label IS NOT NULL")
     scored = job(spark, sf1)
     assert scored.count() == spark.read.parquet(f"{sf1}/documents.parquet").count()
@@ -38,6 +39,15 @@ def test_grammar_weighs_what_is_said_of_whom():
     assert model.score_of("I will kill. You rest.") == model.score_of("")
 
 
+@pytest.mark.parametrize("toxic, clean", [("gemeinheitsvoll", "gemeinheitslos"), ("zug", "zugabe"), ("ab" * 20, "ab" * 20 + "c")])
+def test_words_that_differ_late_or_only_in_their_end_are_learned(spark, toxic, clean):
+    """The labels are made up for the test; the words mean no one."""
+    others = ["".join(letters) for letters in itertools.product("klmn", repeat=3)]
+    rows = [(f"{other} {word} {other}", label) for other in others for word, label in ((toxic, 1), (clean, 0))]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    assert model.score_of(f"heute {toxic} morgen") > 0.5 > model.score_of(f"heute {clean} morgen")
+
+
 @pytest.mark.parametrize("module, label", [(toxicity, "toxic"), (quality_model, "quality")])
 @pytest.mark.parametrize("rows", [[], [("a b", None)], [("a b", 1), (None, 1)], [("a b", 1), (None, 0), ("", 1), ("c", 0)]])
 def test_models_from_few_labels_score_every_text(spark, module, label, rows):
