@@ -122,13 +122,15 @@ def rank_file(spark: SparkSession, tokenizers: str | None = None) -> bytes:
 
 def tokenized_documents(spark: SparkSession, location: str) -> DataFrame:
     """Every document's token count, with digests of its token ids and of the text decoded from them."""
-    return token_digests(table(spark, location, "documents"), rank_file(spark))
+    return packed_tokens(table(spark, location, "documents"), rank_file(spark)).drop("ids")
 
 
-def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
+def packed_tokens(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """Every document's packed token ids, their number, and digests of them and of the text decoded from them."""
     decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
     return decoded.select(
         "doc_id",
+        "ids",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -51,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Token ids of every document, packed, with their number and digests."""
-    return queries.token_digests(docs, queries.rank_file(spark))
+    return queries.packed_tokens(docs, queries.rank_file(spark))
 
 
 STAGES = [

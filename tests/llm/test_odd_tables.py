@@ -24,7 +24,7 @@ OPERATORS = {
     "shards": shards.assign_shards,
     "copies": mixing.copies,
     "rules": lambda docs: quality_rules.judge(docs, docs.selectExpr("doc_id", "1 AS quality")),
-    "tokens": lambda docs: queries.token_digests(docs, rank_file()),
+    "tokens": lambda docs: queries.packed_tokens(docs, rank_file()),
 }
 
 
@@ -53,6 +53,13 @@ def test_pipeline_on_odd_documents(spark, odd):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, odd).count() == docs.count()
 
 
+def test_pipeline_ends_in_token_ids(spark, odd):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    tokens = corpus_pipeline.settle(corpus_pipeline.STAGES[-1][1](spark, docs, odd), "tokens")
+    decoded = {row["doc_id"]: row["decoded"].decode() for row in bpe.decode(tokens, rank_file()).collect()}
+    assert decoded == {i: text or "" for i, text in enumerate(TEXTS)}
+
+
 def test_pipeline_keeps_one_of_repeated_rows(spark, odd):
     docs = spark.createDataFrame([(2, "a b c", "s"), (1, "a b c", "s"), (1, "a b c", "s"), (3, "x y z", "s")],
                                  "doc_id long, text string, source string")
