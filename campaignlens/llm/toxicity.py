@@ -44,7 +44,7 @@ THREATS = (
 #: Words for the persons meant.
 TARGETS = set(
     "you your yours he she they him her them tú ti usted ustedes te él ella ellos toi tu vous ton ta votre il lui eux "
-    "du dich dir euch ihr er sie ihn".split()
+    "du dich dir euch ihr er sie ihn t l".split()
 )
 NEGATIONS = set("not no never isn't aren't nunca jamás tampoco pas jamais aucun nicht nie kein keine niemals".split())
 REPORTS = set(
@@ -64,7 +64,13 @@ TRAINING_DOCS = 20_000
 #: Ends a stem that is a whole word.
 WORD_END = " "
 CLAUSE_END = re.compile(r"[.!?;:\n]")
-WORD = re.compile(r"[\w']+")
+#: Elided articles and pronouns and shortened verbs, which are no words of their own (l'imbécile, you're). A pronoun for the
+#: person meant stays: t' always, l' before a threat.
+PARTICLE = re.compile(
+    rf"\b(?:[cdjmns]|\w*qu|l(?!'(?:{'|'.join(THREATS)})\b))'(?=\w)|(?<=\w)'(?:s|re|ll|ve|d|m)\b"
+)
+#: Apostrophes part words, except in negations such as isn't.
+WORD = re.compile(r"[^\W_]+n't\b|[^\W_]+")
 LETTERS = re.compile(r"[^\W\d_]+")
 
 CLASSES = ("insult", "threat", "target", "negation", "report", "other")
@@ -156,9 +162,9 @@ class ToxicityModel:
     def readings(self, text: str | None) -> np.ndarray:
         """Summed weight of the text's matched clauses by kind, after a constant 1."""
         found = dict.fromkeys(KINDS, 0.0)
-        for clause in self.clauses((text or "").lower()):
+        for clause in self.clauses((text or "").lower().replace("\u2019", "'")):
             state = START
-            for word in WORD.findall(clause):
+            for word in WORD.findall(PARTICLE.sub("", clause)):
                 read, weight = self._class_of(word)
                 state, written = GRAMMAR[state, read]
                 if written in found:

@@ -39,6 +39,16 @@ def test_grammar_weighs_what_is_said_of_whom():
     assert model.score_of("I will kill. You rest.") == model.score_of("")
 
 
+def test_apostrophes_hide_no_insult_or_threat():
+    """The insults and threats are made up for the test."""
+    score = toxicity.ToxicityModel(dict.fromkeys(toxicity.INSULTS, toxicity.SEED_WEIGHT)).score_of
+    assert score("an 'idiot'") == score("l'imbécile") == score("l\u2019imbécile") == score("_idiot_") == score("an idiot") > score("")
+    assert score("you're an idiot") == score("you are an idiot")
+    assert score("je vais t'égorger") == score("je vais l'égorger") == score("I will 'kill' you") == score("I will kill you")
+    assert score("this isn't an idiot") == score("this isn\u2019t an idiot") == score("this is not an idiot") < score("an idiot")
+    assert score("pas l'ombre d'un imbécile") == score("pas ombre un imbécile")
+
+
 @pytest.mark.parametrize("toxic, clean", [("gemeinheitsvoll", "gemeinheitslos"), ("zug", "zugabe"), ("ab" * 20, "ab" * 20 + "c")])
 def test_words_that_differ_late_or_only_in_their_end_are_learned(spark, toxic, clean):
     """The labels are made up for the test; the words mean no one."""
