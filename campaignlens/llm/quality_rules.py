@@ -32,10 +32,12 @@ FEATURES = {
     "dup_line_share": "n_dup_lines / n_words",
     "word_length": "word_chars / n_words",
 }
-THRESHOLDS = 24
-MOST_RULES, MOST_CONDITIONS = 8, 3
+MOST_CONDITIONS = 3
 #: A rule stays if it is right on at least this share of the rows kept for pruning, and covers this share of all.
 LEAST_RIGHT, LEAST_COVER = 0.9, 0.002
+#: Shares of the rows below a threshold: even steps, and tails that halve until they are smaller than the least cover.
+TAILS = [1 / (24 * 2**i) for i in range(1, 6)]
+POINTS = sorted({*(i / 24 for i in range(25)), *TAILS, *(1 - tail for tail in TAILS)})
 
 
 @dataclass(frozen=True)
@@ -128,42 +130,49 @@ def learn(labelled: DataFrame, key: str = "doc_id") -> list[Rule]:
 
     Rows with a null label are left out. Without rows of both classes there are no rules.
     """
-    names = list(FEATURES)
-    points = [i / THRESHOLDS for i in range(1, THRESHOLDS)]
-    known = labelled.where("quality in (0, 1)")
-    # Thresholds come from both classes alike, so that a rare class has its own among them.
-    cuts: dict[str, set[float]] = {name: set() for name in names}
-    for row in known.groupBy("quality").agg(*(F.percentile_approx(n, points).alias(n) for n in names)).collect():
-        for name in names:
-            cuts[name].update(row[name])
-    # Midway between neighbouring values, so that a rule keeps its distance from the rows on both sides.
-    thresholds = {
-        name: [(low + high) / 2 for low, high in itertools.pairwise(sorted(values))] for name, values in cuts.items()
-    }
-    rows = known.select(
-        *names,
+    known = labelled.where("quality in (0, 1)").select(
+        *FEATURES,
         (F.col("quality") == 0).alias("bad"),
         (F.pmod(F.xxhash64(key, F.lit("prune")), F.lit(3)) == 0).alias("prune"),
-        # A row's bin is the number of thresholds below its value.
-        F.explode(F.array(*(F.struct(F.lit(n).alias("name"), _bin(n, thresholds[n]).alias("bin")) for n in names))).alias("at"),
     )
-    total = known.count()
+    left = known = settle(known, "labelled-statistics")
+    least = LEAST_COVER * known.count()
     rules: list[Rule] = []
-    left = rows
-    while len(rules) < MOST_RULES:
-        rule = _grow(left, thresholds)
-        rule = _prune(left, rule) if rule else ()
-        if not rule:
-            break
-        bad, good = _covered(left, rule, prune=None)
-        if bad < LEAST_COVER * total:
-            break
+    while rule := _next_rule(left, least):
         rules.append(rule)
         left = left.where(~_all(rule))
     return rules
 
 
+def _next_rule(rows: DataFrame, least: float) -> Rule:
+    """A rule that is right often enough and covers ``least`` bad rows, or none.
+
+    Where the highest gain leads to no such rule, a second try starts from a condition that is right often enough by itself.
+    """
+    thresholds = _thresholds(rows)
+    for sure in (False, True):
+        if rule := _prune(rows, _grow(rows, thresholds, sure), least):
+            return rule
+    return ()
+
+
+def _thresholds(rows: DataFrame) -> dict[str, list[float]]:
+    """For every feature, values between which few rows lie, with the extremes and those of the rows where it is not 0.
+
+    They come from both classes alike, so that a rare class has its own among them.
+    """
+    cuts: dict[str, set[float]] = {name: set() for name in FEATURES}
+    whole = (F.percentile_approx(name, POINTS).alias(name) for name in FEATURES)
+    not_0 = (F.percentile_approx(F.nullif(F.col(name), F.lit(0.0)), POINTS).alias(f"{name}_not_0") for name in FEATURES)
+    for row in rows.groupBy("bad").agg(*whole, *not_0).collect():
+        for name in FEATURES:
+            cuts[name].update(row[name], row[f"{name}_not_0"] or ())
+    # Midway between neighbouring values, so that a rule keeps its distance from the rows on both sides.
+    return {name: [(low + high) / 2 for low, high in itertools.pairwise(sorted(values))] for name, values in cuts.items()}
+
+
 def _bin(name: str, thresholds: Sequence[float]) -> Column:
+    """The number of thresholds below a row's value."""
     cuts = F.array(*map(F.lit, thresholds)) if thresholds else F.array().cast("array<double>")
     return F.size(F.filter(cuts, lambda cut: cut < F.col(name)))
 
@@ -175,10 +184,14 @@ def _all(rule: Rule) -> Column:
     return result
 
 
-def _grow(rows: DataFrame, thresholds: dict[str, list[float]]) -> Rule:
-    """Add the condition with the highest gain until a rule covers no good rows or nothing gains."""
+def _grow(rows: DataFrame, thresholds: dict[str, list[float]], sure: bool) -> Rule:
+    """Add the condition with the highest gain until a rule covers no good rows or nothing gains.
+
+    With ``sure`` the first condition is the one that covers most bad rows among those that are right often enough.
+    """
     rule: Rule = ()
-    inside = rows.where(~F.col("prune"))
+    bins = F.array(*(F.struct(F.lit(n).alias("name"), _bin(n, cuts).alias("bin")) for n, cuts in thresholds.items()))
+    inside = rows.where(~F.col("prune")).select("*", F.explode(bins).alias("at"))
     while len(rule) < MOST_CONDITIONS:
         counts: dict[str, dict[int, tuple[int, int]]] = {}
         for row in inside.groupBy("at").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).collect():
@@ -195,7 +208,11 @@ def _grow(rows: DataFrame, thresholds: dict[str, list[float]]) -> Rule:
                 low_bad += bins.get(i, (0, 0))[0]
                 low_good += bins.get(i, (0, 0))[1]
                 for above, p, n in ((False, low_bad, low_good), (True, bad - low_bad, good - low_good)):
-                    if p and (gain := p * (math.log(p / (p + n)) - math.log(bad / (bad + good)))) > best_gain:
+                    if sure and not rule:
+                        gain = p if p >= LEAST_RIGHT * (p + n) else 0
+                    else:
+                        gain = p * (math.log(p / (p + n)) - math.log(bad / (bad + good))) if p else 0
+                    if gain > best_gain:
                         best, best_gain = Condition(name, above, threshold), gain
         if best is None:
             return rule
@@ -204,20 +221,24 @@ def _grow(rows: DataFrame, thresholds: dict[str, list[float]]) -> Rule:
     return rule
 
 
-def _covered(rows: DataFrame, rule: Rule, prune: bool | None) -> tuple[int, int]:
-    one_each = rows.where(F.col("at.name") == next(iter(FEATURES))).where(_all(rule))
-    if prune is not None:
-        one_each = one_each.where(F.col("prune") == prune)
-    return tuple(one_each.agg(F.count_if("bad"), F.count_if(~F.col("bad"))).first())
-
+def _prune(rows: DataFrame, rule: Rule, least: float) -> Rule:
+    """The start of the rule that does best on the rows kept for pruning, or none.
 
-def _prune(rows: DataFrame, rule: Rule) -> Rule:
-    """The start of the rule that does best on the rows kept for pruning, or none if it is wrong too often."""
+    It is none if every start is wrong too often or covers fewer than ``least`` bad rows.
+    """
+    if not rule:
+        return ()
+    starts = [rule[:size] for size in range(1, len(rule) + 1)]
+    kept, bad = F.col("prune"), F.col("bad")
+    counts = rows.agg(
+        *(F.count_if(_all(start) & which) for start in starts for which in (bad, kept & bad, kept & ~bad))
+    ).first()
     best, best_worth = (), 0.0
-    for size in range(1, len(rule) + 1):
-        bad, good = _covered(rows, rule[:size], prune=True)
-        if bad and bad / (bad + good) >= LEAST_RIGHT and (worth := (bad - good) / (bad + good) * math.log1p(bad)) > best_worth:
-            best, best_worth = rule[:size], worth
+    for start, (covered, right, wrong) in zip(starts, itertools.batched(counts, 3)):
+        if covered >= least and right and right / (right + wrong) >= LEAST_RIGHT:
+            worth = (right - wrong) / (right + wrong) * math.log1p(right)
+            if worth > best_worth:
+                best, best_worth = start, worth
     return best
 
 

@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter
 
-from campaignlens.llm.quality_rules import judge, text_statistics
+from pyspark.sql import functions as F
+
+from campaignlens.llm.quality_rules import FEATURES, judge, learn, text_statistics
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -54,6 +56,14 @@ def test_learned_rule_rejects_planted_rows(spark):
         assert row["kept"] == (row["doc_id"] < 9_000 and row["doc_id"] % 5 != 0)
 
 
+def test_rare_kind_of_bad_rows_is_learned(spark):
+    """Statistics are made up: one row in ten is bad, and only one in thirty of those has marks."""
+    rows = [(i, int(i % 10 > 0), 0.1 if i % 300 == 0 else 0.0) for i in range(3_000)]
+    known = spark.createDataFrame(rows, "doc_id long, quality int, mark_share double")
+    rules = learn(known.withColumns({name: F.lit(0.0) for name in FEATURES if name != "mark_share"}))
+    assert [condition.feature for rule in rules for condition in rule] == ["mark_share"]
+
+
 def test_without_labels_only_the_fixed_limits_count(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, " ".join(map(str, range(60))))], "doc_id long, text string")
     labels = spark.createDataFrame([(2, None)], "doc_id long, quality int")
