@@ -85,10 +85,15 @@ class TokenRule:
     confidence: float
 
 
+def sample_pages(labelled: DataFrame, part: float) -> DataFrame:
+    """About this part of the rows, always the same, drawn by page, so that urls with equal tokens are thinned alike."""
+    return labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(part * 1_000_000))
+
+
 def mine_rules(
     labelled: DataFrame, support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE, most_urls: int = TRAINING_URLS
 ) -> list[TokenRule]:
-    """Association rules from token combinations to verdicts. ``labelled`` holds ``tokens`` and ``verdict``.
+    """Association rules from token combinations to verdicts. ``labelled`` holds ``id``, ``tokens`` and ``verdict``.
 
     They are mined from about ``most_urls`` rows at most. With one verdict only, or no rows, there is nothing to tell apart
     and no rule.
@@ -98,7 +103,7 @@ def mine_rules(
         return []
     part = min(1.0, most_urls / sum(shares.values()))
     support = min(1.0, max(support, LEAST_URLS / (part * sum(shares.values()))))
-    sample = labelled.where(F.pmod(F.xxhash64("tokens"), F.lit(1_000_000)) < int(part * 1_000_000))
+    sample = sample_pages(labelled, part)
     items = sample.select(F.array_append("tokens", F.concat(F.lit("verdict="), "verdict")).alias("items"))
     found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
     rules = found.associationRules.where(F.col("consequent")[0].startswith("verdict=")).where(
@@ -164,7 +169,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[SiteRule], id_column: str = "pa
         "id", "host", "path", rule.alias("rule"), verdict.alias("given"),
         url_tokens(F.col("host"), F.col("path"), F.coalesce("url", F.lit(""))).alias("tokens"),
     )
-    mined = mine_rules(known.where("given is not null").select("tokens", F.col("given").alias("verdict")))
+    mined = mine_rules(known.where("given is not null").select("id", "tokens", F.col("given").alias("verdict")))
     judged = known.withColumn("mined", mined_verdict(F.col("tokens"), mined))
     return judged.select(
         F.col("id").alias(id_column), "host", "path", "rule",

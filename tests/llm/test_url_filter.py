@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from campaignlens.llm.url_filter import SiteRule, TokenRule, judge_urls, prune
+from campaignlens.llm.url_filter import SiteRule, TokenRule, judge_urls, prune, sample_pages
 
 RULES = (SiteRule("allow", "org"), SiteRule("block", "bad.org", "/es/"), SiteRule("allow", "bad.org", "/es/ok"))
 SCHEMA = "page_id long, url string"
@@ -46,5 +46,10 @@ def test_prune_drops_longer_rules_that_are_no_surer():
     assert set(prune([TokenRule(frozenset("ad"), "block", 0.9), surer, short, other])) == {short, surer, other}
 
 
+def test_sample_takes_a_part_of_urls_with_equal_tokens(spark):
+    labelled = spark.range(2_000).selectExpr("id", "array('dir=a') AS tokens", "'block' AS verdict")
+    assert 400 < sample_pages(labelled, 0.25).count() < 600
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA), RULES).count() == 0
