@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from . import bpe, mixing, quality_model, quality_rules, shards, simhash, top_k, toxicity, url_filter, warc
+from . import bpe, mixing, quality_model, quality_rules, repeats, shards, simhash, top_k, toxicity, url_filter, warc, whitening
 from .scratch import settle
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -97,6 +97,27 @@ def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
     return top_k.top_k(vectors, vectors.where("id % 50 = 0"), 5)
 
 
+def whitened_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """Every vector along the first 4 principal components of all distinct ones, on components in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    usable = top_k.usable(F.col("embedding"))
+    vectors = table(spark, location, "embeddings").where(usable).select("vec_id", steps.alias("vector"))
+    whitened = whitening.whiten(vectors, 4, id_column="vec_id")
+    return whitened.withColumn("component", F.col("component").cast("int"))
+
+
+def unrepeated_documents(spark: SparkSession, location: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes or more that also stand elsewhere."""
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return repeats.remove_repeats(table(spark, location, "documents"), 200).select(
+        "doc_id",
+        "n_bytes",
+        size.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def mixed_documents(spark: SparkSession, location: str) -> DataFrame:
     """How many words a mix of the sources by weight takes from every document."""
     mixed = mixing.copies(table(spark, location, "documents"))
