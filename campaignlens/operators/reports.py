@@ -538,3 +538,26 @@ def post_mart(subs: DataFrame, valid_posts: DataFrame, users: DataFrame) -> Data
         F.col("_post").isNotNull().alias("measured"),
         "username", "views", "likes", "comments", "shares", "saves", "engagement",
     )
+
+
+#: Size of the sketches of accounts: 2^14 hashes, a standard error below 1%. Smaller sets are exact.
+SKETCH_BITS = 14
+
+
+def theme_shared_accounts(posts: DataFrame) -> DataFrame:
+    """For each two themes, about how many accounts posted in either and in both.
+
+    The posts are read once into one theta sketch per theme; every pair of themes is then estimated from its two sketches.
+    Pairs grow with the list of themes, not with the posts.
+    """
+    named = posts.select(F.upper(F.trim("tema")).alias("theme"), F.lower("username").alias("account"))
+    sketches = named.where("theme IS NOT NULL AND account IS NOT NULL").groupBy("theme").agg(
+        F.theta_sketch_agg("account", SKETCH_BITS).alias("sketch")
+    )
+    a = sketches.select(F.col("theme").alias("theme_a"), F.col("sketch").alias("a"))
+    b = sketches.select(F.col("theme").alias("theme_b"), F.col("sketch").alias("b"))
+    both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
+    sizes = {"accounts_a": F.theta_sketch_estimate("a"), "accounts_b": F.theta_sketch_estimate("b")}
+    return a.join(b, F.col("theme_a") < F.col("theme_b")).select(
+        "theme_a", "theme_b", *(size.alias(name) for name, size in sizes.items()), F.least(both, *sizes.values()).alias("shared")
+    )

@@ -11,7 +11,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.columns import month_of
-from ..operators import quality, reports
+from ..operators import forecast, history, quality, reports
 from ..session import new_run_dir
 from ..sources.sinks import write_table
 from ..sources.tables import Tables
@@ -187,3 +187,22 @@ def post_mart(spark: SparkSession, location: str) -> DataFrame:
     # Rebalancing splits a busy month over several files.
     mart.hint("rebalance", "month").write.partitionBy("month").parquet(f"{run}/post_mart")
     return spark.read.schema(mart.schema).parquet(f"{run}/post_mart").select(*mart.columns)
+
+
+def submission_forecast(
+    spark: SparkSession, location: str, today: datetime.date = TODAY, quota: int = 7
+) -> DataFrame:
+    """What each city's creators lack to this month's quotas, and whether the pace of the last weeks is enough."""
+    t = Tables(spark, location)
+    return forecast.submission_forecast(t["inputan_link"], t["app_user"], today, quota)
+
+
+def counters_after_week(spark: SparkSession, location: str) -> DataFrame:
+    """Every submission with the counters it had one week after it was submitted."""
+    t = Tables(spark, location)
+    return history.counters_at_age(t["inputan_link"], t["fetch_capture"], days=7)
+
+
+def theme_shared_accounts(spark: SparkSession, location: str) -> DataFrame:
+    """About how many accounts each two campaign themes share, to see which campaigns reach new accounts."""
+    return reports.theme_shared_accounts(Tables(spark, location)["monitoring_link"])

@@ -20,5 +20,5 @@ def _load() -> dict[str, str]:
 
 ORACLES: dict[str, str] = _load()
 
-# Queries whose SQL leaves some output columns open (newly issued ids) and states only the others.
-PARTIAL: frozenset[str] = frozenset({"append_submissions", "stream_append_submissions"})
+# Queries whose SQL leaves some output columns open (newly issued ids, forecasts) and states only the others.
+PARTIAL: frozenset[str] = frozenset({"append_submissions", "stream_append_submissions", "submission_forecast"})

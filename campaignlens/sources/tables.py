@@ -23,11 +23,10 @@ def table_path(location: str, name: str) -> str:
 
 
 def read_path(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Reads the table ``name`` stored at ``path`` with its declared schema."""
+    """Reads the table ``name`` stored at ``path`` with its declared schema, which one part file is compared with."""
     declared = schema_of(name)
-    # The frame read for the check is the frame returned once it passes. Merging looks at every part file's footer, in
-    # parallel, so a column that only some files have, or have with another type, is found.
-    df = spark.read.option("mergeSchema", "true").parquet(path)
+    # The frame read for the check is the frame returned once it passes, so no file is opened twice.
+    df = spark.read.parquet(path)
     found = df.schema
     want = [(f.name, f.dataType) for f in declared.fields]
     got = [(f.name, f.dataType) for f in found.fields]

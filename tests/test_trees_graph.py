@@ -104,3 +104,11 @@ def test_clusters_on_a_long_chain(spark):
     got = sorted(tuple(r) for r in graph.duplicate_video_clusters(subs).collect())
     assert got == brute_force_clusters([tuple(r) for r in keyed])
     assert {(r[1], r[2]) for r in got} == {(1, 60)}
+
+
+def test_code_lists_show_clean_names(spark):
+    rows = [("desa", "d1", " Suka Maju ", None), ("desa", "d2", "cibiru", "k1"), ("kota", "k9", None, "p1")]
+    entries = spark.createDataFrame(rows, "list_name string, param_value string, nama_value string, join_value string")
+    assert [tuple(row) for row in hierarchy.code_lists(entries).collect()] == [
+        ("desa", "d2", "CIBIRU", "k1"), ("desa", "d1", "SUKA MAJU", None), ("kota", "k9", None, "p1")
+    ]
