@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import graph, joins, quality
+from ..operators import graph, joins, quality, reposts
 from ..session import new_run_dir
 from ..sources.schemas import CHECKED_TABLES
 from ..sources.sinks import write_table
@@ -110,3 +110,8 @@ def capture_worklist(spark: SparkSession, location: str) -> DataFrame:
     """The video links that the next fetch run has to fetch."""
     t = Tables(spark, location)
     return quality.capture_worklist(t["inputan_link"], t["fetch_capture"])
+
+
+def title_reposts(spark: SparkSession, location: str) -> DataFrame:
+    """Measured posts whose title nearly repeats an earlier post's, so that copied content doesn't fill quotas."""
+    return reposts.title_reposts(Tables(spark, location)["monitoring_link"])
