@@ -561,3 +561,32 @@ def theme_shared_accounts(posts: DataFrame) -> DataFrame:
     return a.join(b, F.col("theme_a") < F.col("theme_b")).select(
         "theme_a", "theme_b", *(size.alias(name) for name, size in sizes.items()), F.least(both, *sizes.values()).alias("shared")
     )
+
+
+PLACES = ("provinsi", "kota", "kecamatan", "desa")
+
+
+def region_drilldown(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """Each month's totals for all places, and for every province, city, district and village.
+
+    ``level`` is the number of place names that a row is about, from 0 to 4. A missing name is a place of its own. The
+    villages are summed first and all levels above are made of their sums.
+    """
+    rows = posts.where(F.col("tgl_input").isNotNull())
+    partials = post_partials(rows, [month_start("tgl_input").alias("month")], counters=True)
+    addresses = users.select("userid", *(F.upper(F.trim(place)).alias(place) for place in PLACES))
+    placed = partials.join(addresses, partials["user_input"] == addresses["userid"], "left")
+    sums = [name for name in partials.columns if name.startswith("p_")]
+    villages = placed.groupBy("month", *PLACES).agg(*(F.sum(name).alias(name) for name in sums))
+    sets = [("month", *PLACES[:level]) for level in range(len(PLACES) + 1)]
+    totals = villages.groupingSets([[F.col(c) for c in names] for names in sets], "month", *PLACES).agg(
+        *summed_measures(counters=True), (F.lit(len(PLACES)) - F.bit_count(F.grouping_id())).cast("int").alias("level")
+    )
+    return totals.select(
+        "month",
+        "level",
+        *PLACES,
+        F.col("links").cast("bigint").alias("total_konten"),
+        *counter_totals(),
+        mean_as_double(F.col("eng_sum"), F.col("eng_n")).alias("engagement"),
+    )

@@ -206,3 +206,25 @@ def counters_after_week(spark: SparkSession, location: str) -> DataFrame:
 def theme_shared_accounts(spark: SparkSession, location: str) -> DataFrame:
     """About how many accounts each two campaign themes share, to see which campaigns reach new accounts."""
     return reports.theme_shared_accounts(Tables(spark, location)["monitoring_link"])
+
+
+def region_drilldown(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly totals at every level from the whole country down to the village."""
+    t = Tables(spark, location)
+    return reports.region_drilldown(t["monitoring_link"], t["app_user"])
+
+
+def region_at_submission(spark: SparkSession, location: str) -> DataFrame:
+    """The city each creator lived in when submitting, so that a later move shifts no past post to another region."""
+    t = Tables(spark, location)
+    return history.region_at_submission(t["inputan_link"], t["profile_batch"], t["app_user"])
+
+
+def submission_bursts(spark: SparkSession, location: str) -> DataFrame:
+    """The sittings in which each creator sent requests, to find quotas that were filled in one go."""
+    return history.submission_bursts(Tables(spark, location)["submission_batch"])
+
+
+def account_view_shifts(spark: SparkSession, location: str) -> DataFrame:
+    """When each account's views per post rose or fell most, to spot bought views and lost reach."""
+    return history.account_view_shifts(Tables(spark, location)["monitoring_link"])
