@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.columns import month_of
 from ..operators import forecast, history, quality, reports
 from ..session import new_run_dir
-from ..sources.sinks import write_table
+from ..sources.sinks import write_by_month, write_table
 from ..sources.tables import Tables
 
 ADMIN_VIEWER = "u00000001"
@@ -184,8 +184,7 @@ def post_mart(spark: SparkSession, location: str) -> DataFrame:
     write_table(bad, f"{run}/invalid_posts")
     write_table(posts.join(subs.select("id"), "id", "left_anti"), f"{run}/posts_without_submission")
     mart = reports.post_mart(subs, good, t["app_user"])
-    # Rebalancing splits a busy month over several files.
-    mart.hint("rebalance", "month").write.partitionBy("month").parquet(f"{run}/post_mart")
+    write_by_month(mart, f"{run}/post_mart")
     return spark.read.schema(mart.schema).parquet(f"{run}/post_mart").select(*mart.columns)
 
 

@@ -14,12 +14,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import changes, reports
+from ..operators import changes, quality, reports
 from ..operators.ingest import reconcile_auto
 from ..session import new_run_dir
-from ..sources.sinks import read_high_water, write_table
+from ..sources.sinks import read_high_water, replace_months, write_by_month, write_table
 from ..sources.tables import Tables, path_exists, read_table, table_path
-from .changes import materializer, persist
+from .changes import materializer, persist, persist_state
 from .dashboards import ADMIN_ROLE, ADMIN_VIEWER, MONTH, YEAR
 
 AS_OF = datetime.date(2026, 1, 5)
@@ -118,3 +118,43 @@ def campaign_refresh(
         for name, build in reports_of.items()
     }
     return spark.read.parquet(folders["monthly_theme_trend"])
+
+
+def refresh_post_mart(
+    spark: SparkSession, location: str, as_of: datetime.date = AS_OF, run: str | None = None
+) -> DataFrame:
+    """Brings the stored post mart up to date after a request batch; only months with changed rows are written anew.
+
+    Edits are applied first, then the new links. The folder ``run`` ends up with the mart, the next state of the
+    submissions and the rejected requests. Posts and users stay as they are, so only requested submissions can change
+    their row, and only their rows are worked out again. Returns every month with its rows and how many of them changed.
+    """
+    run = run or new_run_dir(spark, "refresh_post_mart")
+    t = Tables(spark, location)
+    subs, users, batch = t["inputan_link"], t["app_user"], t["submission_batch"]
+    _, posts = quality.split_monitoring_values(t["monitoring_link"])
+    mart = reports.post_mart(subs, posts, users)
+    path = write_by_month(mart, f"{run}/post_mart")
+    stored = spark.read.schema(mart.schema).parquet(path).select(*mart.columns)
+
+    high = read_high_water(spark, table_path(location, "inputan_link"), subs)
+    edit = changes.update_submissions(subs, batch, as_of, materializer(spark, run, "edits"))
+    intake = changes.append_submissions(
+        edit.state, batch, as_of, high, materialize=materializer(spark, run, "new_links")
+    )
+    write_table(edit.rejected.unionByName(intake.rejected), f"{run}/rejected")
+    state = persist_state(spark, location, run, "inputan_link", intake.state, intake.high_water)
+
+    asked = batch.select("id").unionByName(intake.extra["accepted"].select("id")).where("id IS NOT NULL").distinct()
+    fresh = reports.post_mart(state.join(asked, "id", "left_semi"), posts, users)
+    changed = materializer(spark, run, "changed")(fresh.exceptAll(stored.join(asked, "id", "left_semi")))
+    months = changed.groupBy("month").agg(F.count(F.lit(1)).alias("changed"))
+    touched = stored.join(months, stored["month"].eqNullSafe(months["month"]), "left_semi")
+    unchanged = touched.join(changed.select("id"), "id", "left_anti").select(*mart.columns)
+    replace_months(materializer(spark, run, "months")(unchanged.unionByName(changed)), path)
+
+    spark.catalog.refreshByPath(path)
+    sizes = spark.read.schema(mart.schema).parquet(path).groupBy("month").agg(F.count(F.lit(1)).alias("submissions"))
+    rows = sizes.join(months.withColumnRenamed("month", "of"), F.col("month").eqNullSafe(F.col("of")), "left")
+    number = F.coalesce("changed", F.lit(0))
+    return rows.select("month", "submissions", number.alias("changed"), (number > 0).alias("rewritten"))

@@ -22,6 +22,22 @@ def write_state(df: DataFrame, table: str, path: str) -> str:
     return write_table(df, path)
 
 
+def write_by_month(df: DataFrame, path: str) -> str:
+    """Writes ``df`` with a folder for each ``month``, so that one month can be read, or replaced, alone."""
+    # Rebalancing splits a busy month over several files.
+    df.hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(path)
+    return path
+
+
+def replace_months(df: DataFrame, path: str) -> None:
+    """Replaces the months that ``df`` holds rows of; the files of all others stay as they are.
+
+    Rows must not come from ``path`` itself.
+    """
+    writer = df.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("month").parquet(path)
+
+
 def export_records(df: DataFrame, path: str) -> str:
     """Writes ``df`` as JSON lines, one record per row, keeping null fields."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
