@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import graph, joins, quality, reposts
+from ..operators import graph, joins, lookalikes, quality, reposts
 from ..session import new_run_dir
 from ..sources.schemas import CHECKED_TABLES
 from ..sources.sinks import write_table
@@ -115,3 +115,8 @@ def capture_worklist(spark: SparkSession, location: str) -> DataFrame:
 def title_reposts(spark: SparkSession, location: str) -> DataFrame:
     """Measured posts whose title nearly repeats an earlier post's, so that copied content doesn't fill quotas."""
     return reposts.title_reposts(Tables(spark, location)["monitoring_link"])
+
+
+def account_lookalikes(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts whose name is one typing error away from a busier account's: misspelt entries and imitations."""
+    return lookalikes.account_lookalikes(Tables(spark, location)["monitoring_link"])
