@@ -8,7 +8,7 @@ import zlib
 
 import numpy as np
 
-from campaignlens.llm.shards import assign_shards, minimax_cuts, write_shards
+from campaignlens.llm.shards import assign_shards, minimax_cuts, shard_of_groups, write_shards
 
 
 def best_capacity(sizes: list[int], shards: int) -> int:
@@ -29,6 +29,22 @@ def test_smallest_capacity():
         capacity, ends = minimax_cuts(np.array(sizes), shards)
         assert capacity == best_capacity(sizes, shards)
         assert len(ends) <= shards and ends[-1] == len(sizes)
+        held = [sum(sizes[a:b]) for a, b in zip([0, *ends], ends)]
+        assert max(held) <= capacity and ends == sorted(ends)
+        assert sum(map(bool, held)) == min(shards, len(sizes))
+
+
+def test_shards_are_even_beside_large_groups():
+    draw = np.random.default_rng(7)
+    sizes = draw.integers(50, 150, 16_000)
+    for large in ([], [sizes.sum() // 3], [sizes.sum() // 15, sizes.sum() // 20]):
+        groups = np.insert(sizes, [5_000] * len(large), large)
+        shard = shard_of_groups(groups, 40)
+        held = np.bincount(shard, weights=groups, minlength=40)
+        alone = shard[5_000 : 5_000 + len(large)]
+        others = np.delete(held, alone)
+        assert sorted(held[alone]) == sorted(large)
+        assert others.max() < 1.02 * others.min()
 
 
 def test_equal_texts_share_a_shard_and_slots_have_no_gaps(spark, tmp_path):
