@@ -6,7 +6,9 @@ archive lies wherever Spark can write and a failed task leaves no part of one. T
 byte: the zero that a gzip member ends with anyway, since its last byte counts the 16-megabyte steps of its size.
 
 Reading: each archive is read in sequence. The reader inflates a member bit by bit, takes the block by its Content-Length
-and checks the payload against its digest. Whatever is wrong with a record stands in its ``problem``.
+and checks the payload against its digest. Whatever is wrong with a record stands in its ``problem``, and reading goes on
+with the next member. Archives of other writers are read too: their records have a ``page_id`` only if they name one, and
+kinds other than responses and revisits are passed over.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 from .scratch import settle
 
 CHUNK = 65_536
+MEMBER_START = b"\x1f\x8b\x08"
+PAGE_KINDS = ("response", "revisit")
 RECORD_ID = "<urn:page:{}>"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Pages come without the time at which they were fetched.
@@ -77,14 +81,16 @@ def write_warc(pages: DataFrame, path: str) -> None:
     shared = keys.groupBy("key").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
     revisits = keys.join(shared, "key").where("page_id < refers_to").select(F.col("page_id").alias("of"), "refers_to")
     rows = pages.select("page_id", "url", payload.alias("payload"))
-    rows = rows.join(revisits, rows["page_id"] == revisits["of"], "left").drop("of")
+    # A response refers to itself here: pandas would turn a column with nulls into doubles, which large ids don't fit.
+    refers_to = F.coalesce("refers_to", "page_id").alias("refers_to")
+    rows = rows.join(revisits, rows["page_id"] == revisits["of"], "left").select("page_id", "url", "payload", refers_to)
 
     def to_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             members = []
             for page_id, url, payload, refers_to in batch.itertuples(index=False):
-                known = None if pd.isna(refers_to) else int(refers_to)
-                text = record(int(page_id), url, payload, len(payload), digest_of(payload), known)
+                known = None if refers_to == page_id else refers_to
+                text = record(page_id, url, payload, len(payload), digest_of(payload), known)
                 members.append(member(text).removesuffix(b"\0"))
             yield pd.DataFrame({"member": members})
 
@@ -99,9 +105,23 @@ class Inflater:
         self.archive, self.at = memoryview(archive), 0
 
     def next_member(self) -> bool:
-        self.inflate, self.held = zlib.decompressobj(wbits=31), b""
+        self.inflate, self.held, self.start = zlib.decompressobj(wbits=31), b"", self.at
         return self.at < len(self.archive)
 
+    def finish(self) -> None:
+        """Pass over the rest of the member. If it is damaged, its end is the next place that looks like a member's start."""
+        try:
+            while self.more():
+                self.held = b""
+        except zlib.error:
+            self.at = self.start + 1
+            while self.at < len(self.archive):
+                found = bytes(self.archive[self.at : self.at + CHUNK]).find(MEMBER_START)
+                if found >= 0:
+                    self.at += found
+                    return
+                self.at += CHUNK - len(MEMBER_START) + 1
+
     def more(self) -> bool:
         """Inflate the next chunk; False at the end of the member or of a broken archive."""
         while not self.inflate.eof:
@@ -142,7 +162,9 @@ def headers(text: bytes) -> dict[str, str]:
 
 
 def number_in(record_id: str | None) -> int | None:
-    return int(record_id.removeprefix("<urn:page:").removesuffix(">")) if record_id else None
+    """The page id in a record id, null in ids of other writers."""
+    number = (record_id or "").removeprefix("<urn:page:").removesuffix(">")
+    return int(number) if number.removeprefix("-").isdecimal() else None
 
 
 def read_records(archive: bytes, with_payload: bool) -> Iterator[tuple]:
@@ -151,31 +173,31 @@ def read_records(archive: bytes, with_payload: bool) -> Iterator[tuple]:
     while source.next_member():
         fields: dict[str, str] = {}
         try:
-            if not source.more() and source.inflate.eof:
-                continue
-            fields = headers(source.until(b"\r\n\r\n"))
-            http = source.until(b"\r\n\r\n")
-            size, hashed, kept = int(fields["content-length"]) - len(http), hashlib.sha1(), []
-            for piece in source.take(size):
-                hashed.update(piece)
-                if with_payload:
-                    kept.append(piece)
-            if b"".join(source.take(4)) != b"\r\n\r\n":
-                raise ValueError("record longer than its Content-Length")
-            digest = fields["warc-payload-digest"].removeprefix("sha1:")
-            full_size = int(headers(http)["content-length"])
-            refers_to = number_in(fields.get("warc-refers-to"))
-            problem = None
-            if fields["warc-type"] == "response" and base64.b32encode(hashed.digest()).decode() != digest:
-                problem = "payload differs from its digest"
-            number, url = number_in(fields["warc-record-id"]), fields.get("warc-target-uri")
-            yield number, url, fields["warc-type"], refers_to, full_size, digest, problem, b"".join(kept)
-            while source.more():
-                source.held = b""
+            if source.more() or not source.inflate.eof:  # else the member is empty
+                fields = headers(source.until(b"\r\n\r\n"))
+                if fields["warc-type"] in PAGE_KINDS:
+                    yield page_record(source, fields, with_payload)
         except (ValueError, KeyError, zlib.error) as error:
-            # What follows a broken member can't be found again.
-            yield None, None, fields.get("warc-type"), None, None, None, str(error), b""
-            return
+            yield number_in(fields.get("warc-record-id")), None, fields.get("warc-type"), None, None, None, str(error), b""
+        source.finish()
+
+
+def page_record(source: Inflater, fields: dict[str, str], with_payload: bool) -> tuple:
+    """The rest of a record whose headers are read."""
+    http = source.until(b"\r\n\r\n")
+    size, hashed, kept = int(fields["content-length"]) - len(http), hashlib.sha1(), []
+    for piece in source.take(size):
+        hashed.update(piece)
+        if with_payload:
+            kept.append(piece)
+    if b"".join(source.take(4)) != b"\r\n\r\n":
+        raise ValueError("record longer than its Content-Length")
+    kind, found = fields["warc-type"], base64.b32encode(hashed.digest()).decode()
+    digest = fields.get("warc-payload-digest", f"sha1:{found}" if kind == "response" else "").removeprefix("sha1:")
+    full_size = int(headers(http).get("content-length", size))
+    problem = "payload differs from its digest" if kind == "response" and found != digest else None
+    number, refers_to = number_in(fields.get("warc-record-id")), number_in(fields.get("warc-refers-to"))
+    return number, fields.get("warc-target-uri"), kind, refers_to, full_size, digest or None, problem, b"".join(kept)
 
 
 def read_warc(spark: SparkSession, path: str, with_payload: bool = False) -> DataFrame:

@@ -57,3 +57,25 @@ def test_damage_is_reported():
     cut = packed(1, b"fine") + packed(2, b"text" * 100)[:-60]
     first, second = warc.read_records(cut, True)
     assert first[6] is None and second[6]
+
+
+def test_ids_beyond_doubles(spark, tmp_path):
+    pages = [(2**62 + 1, None, "same"), (2**62 + 3, None, "same"), (5, None, "other")]
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "archives"))
+    found = warc.read_warc(spark, str(tmp_path / "archives")).select("page_id", "refers_to").collect()
+    assert sorted(map(tuple, found)) == [(5, None), (2**62 + 1, 2**62 + 3), (2**62 + 3, None)]
+
+
+def test_archives_of_other_writers_and_damage_in_the_middle():
+    # Made-up records as other tools write them.
+    info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Length: 4\r\n\r\na: b\r\n\r\n"
+    http = b"HTTP/1.1 200 OK\r\n\r\nhello"
+    page = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: https://a.org\r\nWARC-Record-ID: <urn:uuid:2>\r\n"
+    page += b"Content-Length: %d\r\n\r\n" % len(http) + http + b"\r\n\r\n"
+    broken = bytearray(packed(3, bytes(range(256)) * 2_000))
+    broken[200:260] = b"\0" * 60
+    archive = gzip.compress(info) + gzip.compress(page) + bytes(broken) + gzip.compress(b"no record") + packed(4, b"fine")
+    first, *damaged, last = warc.read_records(archive, True)
+    assert first == (None, "https://a.org", "response", None, 5, warc.digest_of(b"hello"), None, b"hello")
+    assert damaged and all(row[6] for row in damaged)
+    assert (last[0], last[6], last[7]) == (4, None, b"fine")
