@@ -326,14 +326,13 @@ def replace_grants(grants: DataFrame, requests: DataFrame) -> Change:
     return Change(kept.unionByName(granted), requests.where(F.lit(False)).select(F.lit(None).cast("bigint").alias("seq")))
 
 
-def monitoring_updates(captures: DataFrame, subs: DataFrame, reconciled: DataFrame | None = None) -> DataFrame:
-    """Measured-post rows built from every successful reconciled capture, one per matching submission.
+def monitoring_updates(subs: DataFrame, records: DataFrame) -> DataFrame:
+    """Measured-post rows built from every link's reconciled record, one per matching submission.
 
     A submission matches a reconciled link when its trimmed, lower-cased link equals the lower-cased url.
     When links differing only in case were captured separately, the one equal to the trimmed link wins,
-    then the lowest url. ``reconciled`` may pass records already chosen from ``captures``.
+    then the lowest url.
     """
-    records = reconciled if reconciled is not None else reconcile_auto(captures)
     good = records.where(F.col("ok")).withColumn("_ukey", F.lower("url"))
     keyed = subs.select(
         "id", "medsos", "tema", "tgl_input", "user_input", "link", link_key("link").alias("_key"),
@@ -376,7 +375,7 @@ def build_monitoring(
     persisted by ``materialize``) before they both replace and remove stored rows. ``reconciled`` may pass
     the records already chosen from ``captures``.
     """
-    updates = materialize(monitoring_updates(captures, subs, reconciled))
+    updates = materialize(monitoring_updates(subs, reconciled if reconciled is not None else reconcile_auto(captures)))
     new = updates.select(*(F.col(c).alias(f"new_{c}") for c in updates.columns))
     joined = posts.join(new, posts["id"] == new["new_id"], "full")
     is_new = F.col("new_id").isNotNull()

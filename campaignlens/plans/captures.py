@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import ingest
 from ..session import new_run_dir
-from ..sources.sinks import export_records, write_table
+from ..sources.sinks import export_records
 from ..sources.tables import Tables
 
 
@@ -67,9 +68,9 @@ def post_reports(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quarantine_bad_captures(spark: SparkSession, location: str) -> DataFrame:
-    """Writes unusable successful fetches apart from the usable ones; returns the quarantined rows."""
-    bad, good = ingest.split_bad_captures(_captures(spark, location))
-    run = new_run_dir(spark, "quarantine_bad_captures")
-    write_table(bad, f"{run}/quarantined")
-    write_table(good, f"{run}/usable")
-    return spark.read.parquet(f"{run}/quarantined")
+    """Writes successful fetches once, the unusable ones in a folder of their own; returns these with the reason."""
+    marked = ingest.mark_bad_captures(_captures(spark, location)).withColumn("is_usable", F.col("reason").isNull())
+    path = new_run_dir(spark, "quarantine_bad_captures") + "/captures"
+    marked.write.partitionBy("is_usable").parquet(path)
+    written = spark.read.schema(marked.schema).parquet(path)
+    return written.where(~F.col("is_usable")).select("seq", "url", "kind", "reason")

@@ -1,12 +1,12 @@
 """Continuous capture-to-monitoring: measured posts stay current as capture responses arrive.
 
-State is the latest capture per (url, kind) by seq, so a late capture never overwrites a newer one and a
-repeated delivery changes nothing. Each batch recomputes only the links it touched (all case spellings of
+State is the latest metadata and oEmbed document per url by seq, reduced to the few fields that count, so a late capture
+never overwrites a newer one and a repeated delivery changes nothing. Each batch recomputes only the links it touched (all case spellings of
 them) and writes, per affected submission, one delta row: a fresh row from a successful reconciled capture,
 or the starting row again. The current table is the starting table without the ids that have deltas, plus
 each id's latest delta, so the result equals the batch job over the whole capture table.
 
-A batch writes only what it touched: latest captures go to ``latest/batch=<id>``, partitioned by a hash
+A batch writes only what it touched: latest documents go to ``latest/batch=<id>``, partitioned by a hash
 bucket of the lower-cased url, and a batch reads back only the buckets of its own links; monitoring deltas
 go to ``deltas/batch=<id>``. A replayed batch overwrites its own folders and ignores them when reading.
 """
@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import link_key
 from ..operators.changes import monitoring_updates
-from ..operators.ingest import reconcile_auto
+from ..operators.ingest import documents_of, latest_documents, record_of
 from ..session import new_run_dir
-from ..sources.schemas import schema_of
 from ..sources.tables import path_exists, read_table
 from .common import final_state, last_version, mark_version, read_stream, run_available, version_path
 
@@ -32,11 +31,6 @@ def url_bucket(url: str = "url") -> Column:
     return F.pmod(F.xxhash64(F.lower(F.col(url))), F.lit(BUCKETS)).cast("int")
 
 
-def latest_captures(rows: DataFrame) -> DataFrame:
-    """One row per (url, kind): the capture with the highest seq."""
-    return rows.groupBy("url", "kind").agg(F.max_by(F.struct(*rows.columns), "seq").alias("c")).select("c.*")
-
-
 def current_monitoring(spark: SparkSession, start: DataFrame, run: str, upto: int | None = None) -> DataFrame:
     """The starting rows without ids that have deltas, plus each id's latest delta (through batch ``upto``)."""
     path = f"{run}/deltas"
@@ -58,28 +52,25 @@ def stream_capture_to_monitoring(spark: SparkSession, location: str, run: str |
     run = run or new_run_dir(spark, "stream_capture_to_monitoring")
     subs = read_table(spark, "inputan_link", location)
     start = read_table(spark, "monitoring_link", location)
-    capture_schema = schema_of("fetch_capture")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*capture_schema.names)
+        rows = documents_of(batch)
         touched = rows.select(F.lower("url").alias("_k")).distinct()
         buckets = [r[0] for r in rows.select(url_bucket()).distinct().collect()]
-        earlier = spark.createDataFrame([], capture_schema)
+        earlier = spark.createDataFrame([], rows.schema)
         if path_exists(spark, f"{run}/latest"):
             stored = spark.read.parquet(f"{run}/latest")
-            earlier = stored.where((F.col("batch") < batch_id) & F.col("bucket").isin(buckets)).select(
-                *capture_schema.names
-            )
+            earlier = stored.where((F.col("batch") < batch_id) & F.col("bucket").isin(buckets)).select(*rows.columns)
             earlier = earlier.join(touched, F.lower(earlier["url"]) == touched["_k"], "left_semi")
-        latest = latest_captures(earlier.unionByName(rows))
+        latest = latest_documents(earlier.unionByName(rows))
         latest.withColumn("bucket", url_bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
             f"{run}/latest/batch={batch_id}"
         )
-        latest = spark.read.parquet(f"{run}/latest/batch={batch_id}").select(*capture_schema.names)
-        records = reconcile_auto(latest)
+        latest = spark.read.parquet(f"{run}/latest/batch={batch_id}").select(*rows.columns)
+        records = record_of(latest)
         records.write.mode("overwrite").parquet(version_path(run, "reconciled", batch_id))
         records = spark.read.schema(records.schema).parquet(version_path(run, "reconciled", batch_id))
-        updates = monitoring_updates(latest, subs, records)
+        updates = monitoring_updates(subs, records)
         affected = subs.select("id", link_key("link").alias("_k")).join(touched, "_k", "left_semi").select("id")
         saved = start.select("id", F.col("saved").alias("_saved"))
         fresh = updates.join(saved, "id", "left").withColumn("saved", F.col("_saved")).select(*start.columns)

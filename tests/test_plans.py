@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from campaignlens.operators import changes
+from campaignlens.operators import changes, ingest
 from campaignlens.plans import captures, dashboards, listings, menus, quality, refresh
 from campaignlens.session import new_run_dir
 from campaignlens.sources.tables import Tables
@@ -67,7 +67,13 @@ def test_few_scans_of_stored_tables(spark, sf001):
     t = Tables(spark, sf001)
     purge = changes.keep_records(t["inputan_link"], t["app_user"], "user_input", "userid").state
     assert purge._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
-    updates = changes.monitoring_updates(t["fetch_capture"], t["inputan_link"])
+    updates = changes.monitoring_updates(t["inputan_link"], ingest.reconcile_auto(t["fetch_capture"]))
     upsert = changes.build_monitoring(t["monitoring_link"], t["fetch_capture"], t["inputan_link"]).state
     scans = [frame._jdf.queryExecution().executedPlan().toString().count("FileScan") for frame in (updates, upsert)]
     assert scans[1] == scans[0] + 1
+
+
+def test_bodies_stay_out_of_the_capture_streams_state(spark, sf001):
+    documents = ingest.latest_documents(ingest.documents_of(Tables(spark, sf001)["fetch_capture"]))
+    plan = documents._jdf.queryExecution().executedPlan().toString().rsplit("Exchange hashpartitioning", 1)
+    assert len(plan) == 2 and "body#" not in plan[0]
