@@ -39,6 +39,16 @@ def test_mined_rules_judge_the_rest(spark):
     assert found[400]["mined_tokens"] == "dir=casino" and found[402]["rule"] is None
 
 
+def test_telling_parts_count_at_any_place(spark):
+    known = [f"https://s{i % 7}.bad.org/a/b/c/casino/{i}?x=1&page={i}&win=2" for i in range(300)]
+    known += [f"https://s{i % 7}.good.org/a/b/c/news/{i}?x=1&page={i}&q=2" for i in range(300)]
+    urls = [*known, "https://new.net/z/y/x/w/casino/1", "https://new.net/1?b=1&win=1#f", "https://new.net/a/b/c/news/casinos", "https://new.net/#?win"]
+    rules = (SiteRule("allow", "good.org"), SiteRule("block", "bad.org"))
+    found = {r["page_id"]: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), SCHEMA), rules).collect()}
+    assert [found[i]["verdict"] for i in (600, 601, 602, 603)] == ["block", "block", "allow", "allow"]
+    assert (found[600]["mined_tokens"], found[601]["mined_tokens"]) == ("dir=casino", "query=win")
+
+
 def test_prune_drops_longer_rules_that_are_no_surer():
     short = TokenRule(frozenset("a"), "block", 0.9)
     surer = TokenRule(frozenset("ab"), "block", 0.95)
