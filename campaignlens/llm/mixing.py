@@ -1,12 +1,16 @@
 """Mix sources to target weights by repeating or leaving out documents.
 
-Method: entropy balancing. Of all document rates that give every source its target of words, take those nearest to 1 in
-entropy, weighted by words. Their dual has one variable a source, and the rates are its exponential, so Newton steps on
-the dual solve it, each source on its own row of a distributed table. Rates are then rounded to whole copies.
+Method: entropy balancing. Of all document rates that give every source its target of words and stay within the most
+copies, take those nearest to 1 in entropy. Entropy is weighted by words, so that a source keeps its blend of short and
+long documents. The dual has one variable a source, the rates are its exponential, and Newton steps solve it for all
+sources at once, each on its own row of a distributed table.
 
-Rounding keeps each source's words near its target. Documents above a thousandth of their source (fewer than a thousand
-of them) are rounded one after another, largest first, each making up for the error so far. The others, in hash order, get
-one copy more up to the point where the source's remaining words are reached. Reruns on the same rows agree.
+Every document's copies are its rate, rounded. Documents above a thousandth of their source (fewer than a thousand of
+them) are rounded first, largest first, each making up for the error so far. The words that they take are then fixed, and
+the dual is solved again for the others, so their rates make up for what is left over. These are rounded up if their hash
+lies below the source's cut and down if not, with the cut where the source's words meet the target. Reruns agree.
+
+Documents are never dealt by source: they are summed where they lie and meet one small row of their source.
 
 Everything is built from Spark's own expressions.
 """
@@ -25,8 +29,8 @@ MOST_COPIES = 3
 NEWTON_STEPS = 60
 #: Documents above one part in so many of their source are rounded one by one.
 LARGE = 1_000
-#: Small documents of a source are summed in about this many rows a part, to find where the copies end.
-PART_ROWS = 50_000
+#: A source's cut is narrowed down by this factor with each of so many passes over the word counts.
+CUT_PARTS, CUT_PASSES = 4_096, 2
 
 
 def word_count(text: Column) -> Column:
@@ -57,9 +61,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: int) -> Dat
     return shares.select("source", "source_size", target.alias("target"))
 
 
-def dual_rate(size: Column, target: Column) -> Column:
-    """exp(x) for the x at which size * exp(x) meets the target, by Newton steps from x = 0."""
-    need = target / size
+def dual_rate(size: Column, target: Column, most: int) -> Column:
+    """exp(x) for the x at which size * exp(x) meets the target, by Newton steps from x = 0; ``most`` where it can't."""
+    need = F.least(target / size, F.lit(float(most)))
     steps = F.sequence(F.lit(1), F.lit(NEWTON_STEPS))
     dual = F.aggregate(steps, F.lit(0.0), lambda x, _: x - 1 + need * F.exp(-x))
     return F.when((size > 0) & (target > 0), F.exp(dual)).otherwise(0.0)
@@ -76,52 +80,51 @@ def copies(
     """(id, size, source_size, target, rate, copies) for every row; ``copies`` is 0 to ``most``.
 
     A null or empty text has size 0 and one copy: it changes no total. A null source is a source of its own. Rows that are
-    alike in id and text are rounded one by one, so they may get different copies. Other columns are ignored. An empty
+    alike in id and text get equal copies, unless they are large for their source. Other columns are ignored. An empty
     table gives an empty result.
     """
+    text_hash = F.xxhash64(F.col(id_column), F.col(text_column), F.lit("mix"))
     rows = settle(
         docs.select(
             F.col(id_column).alias("id"),
             F.col(source_column).alias("source"),
             word_count(F.col(text_column)).alias("size"),
-            F.xxhash64(F.col(id_column), F.lit("mix")).alias("hash"),
+            (F.shiftrightunsigned(text_hash, 11) / F.lit(2.0**53)).alias("place"),
         ),
         "word-counts",
     )
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_rows"))
-    targets = source_targets(sizes, weights, most).withColumn("rate", dual_rate(F.col("source_size"), F.col("target")))
+    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
+    # Tables of one row a source are written before they are joined, so that Spark knows how small they are.
+    targets = settle(targets.withColumn("rate", dual_rate(F.col("source_size"), F.col("target"), most)), "targets")
 
     is_large = F.col("size") * LARGE > F.col("source_size")
-    joined = rows.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    large = _round_large(joined.where(is_large), most)
-    # The words that the large documents missed or took too many are left to the small ones.
-    spent = large.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("spent"))
-    small = joined.where(~is_large)
-    small_sizes = small.groupBy("source").agg(
-        F.sum("size").alias("small_size"),
-        F.count(F.lit(1)).alias("small_rows"),
-        F.first("target").alias("small_target"),
+    large = settle(_round_large(_of_source(rows, targets).where(is_large), most), "large-documents")
+    spent = large.groupBy("source").agg(
+        F.sum("size").alias("large_size"), F.sum(F.col("size") * F.col("copies")).alias("spent")
     )
-    need = F.greatest(F.lit(0.0), F.col("small_target") - F.coalesce("spent", F.lit(0)))
-    needs = _null_safe_join(small_sizes, spent, "left").select(
-        "source",
-        F.least(F.lit(float(most)), F.when(F.col("small_size") > 0, need / F.col("small_size")).otherwise(1.0)).alias("share"),
-        "small_size",
-        F.ceil(F.col("small_rows") / PART_ROWS).alias("parts"),
+    small_size = F.col("source_size") - F.coalesce("large_size", F.lit(0))
+    left = F.col("target") - F.coalesce("spent", F.lit(0))
+    others = _of_source(targets.drop("rate"), spent, "left").select(
+        "source", "source_size", "target", small_size.alias("small_size"), dual_rate(small_size, left, most).alias("rate")
     )
+    others = _with_cut(rows, settle(others, "rates"), is_large)
+
+    up = (F.col("place") < F.col("cut")).cast("int")
+    n = F.when(F.col("size") == 0, 1).otherwise(F.least(F.lit(most), F.floor("rate") + up)).cast("int")
+    small = _of_source(rows, others).where(~is_large).withColumn("copies", n)
     columns = ["id", "size", "source_size", "target", "rate", "copies"]
-    mixed = large.select(columns).unionByName(_round_small(small, needs).select(columns))
-    return mixed.withColumnRenamed("id", id_column)
+    return large.select(columns).unionByName(small.select(columns)).withColumnRenamed("id", id_column)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    right = right.withColumnRenamed("source", "of")
-    return left.join(right, F.col("source").eqNullSafe(F.col("of")), how).drop("of")
+def _of_source(rows: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows with the columns of their source; null is a source too."""
+    sources = sources.withColumnRenamed("source", "of")
+    return rows.join(sources, F.col("source").eqNullSafe(F.col("of")), how).drop("of")
 
 
 def _round_large(large: DataFrame, most: int) -> DataFrame:
     """Copies of a source's large documents, largest first: each takes the count that leaves the least error."""
-    doc = F.struct(F.col("size"), F.col("hash"), F.col("id"))
+    doc = F.struct(F.col("size"), F.col("place"), F.col("id"))
     lists = large.groupBy("source", "source_size", "target", "rate").agg(
         F.sort_array(F.collect_list(doc), asc=False).alias("docs")
     )
@@ -137,23 +140,25 @@ def _round_large(large: DataFrame, most: int) -> DataFrame:
     return each.select("source", "source_size", "target", "rate", "docs.id", "docs.size", "copies")
 
 
-def _round_small(small: DataFrame, needs: DataFrame) -> DataFrame:
-    """Copies of small documents: the whole part of the share for all, one more for the first ones in hash order.
+def _with_cut(rows: DataFrame, sources: DataFrame, is_large: Column) -> DataFrame:
+    """The sources with ``cut``: small documents placed below it hold the words that the rate has beyond whole copies.
 
-    The order is cut into parts by hash, so that no source is summed by one task.
+    Each pass sums the words of equal parts of the range in which the cut lies and goes on with the part that holds it.
     """
-    part = F.floor((F.shiftrightunsigned("hash", 1) / F.lit(2.0**63)) * F.col("parts"))
-    dealt = _null_safe_join(small, needs, "inner").withColumn("part", part)
-    sums = dealt.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
-    before = sums.selectExpr(
-        "source AS of",
-        "part AS of_part",
-        "sum(part_size) OVER (PARTITION BY source ORDER BY part ROWS UNBOUNDED PRECEDING) - part_size AS before",
-    )
-    same = F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part"))
-    within = F.expr("sum(size) OVER (PARTITION BY source, part ORDER BY hash, id ROWS UNBOUNDED PRECEDING) - size / 2")
-    placed = dealt.withColumn("within", within).join(before, same)
-    whole = F.floor(F.col("share") + 1e-9)
-    more = F.col("before") + F.col("within") < (F.col("share") - whole) * F.col("small_size")
-    n = F.when(F.col("size") == 0, 1).otherwise(whole + more.cast("int")).cast("int")
-    return placed.withColumn("copies", n)
+    beyond = (F.col("rate") - F.floor("rate")) * F.col("small_size")
+    sources = sources.withColumns({"cut": F.lit(0.0), "beyond": beyond})
+    for i in range(1, CUT_PASSES + 1):
+        width = float(CUT_PARTS) ** -i
+        part = F.floor((F.col("place") - F.col("cut")) / width)
+        inside = _of_source(rows, sources).where(~is_large & part.between(0, CUT_PARTS - 1))
+        sums = inside.groupBy("source", "beyond", part.alias("part")).agg(F.sum("size").alias("words"))
+        until = F.expr("sum(words) OVER (PARTITION BY source ORDER BY part)")
+        holding = sums.withColumn("until", until).where("until > beyond").groupBy("source")
+        found = holding.agg(F.min_by(F.struct("part", "words", "until"), "part").alias("at"))
+        rest = F.col("beyond") - (F.col("at.until") - F.col("at.words"))
+        # The last part is taken whole if that is nearer. Without a part that holds the cut, all lie below it.
+        last = (2 * rest >= F.col("at.words")).cast("int") if i == CUT_PASSES else F.lit(0)
+        cut = F.coalesce(F.col("cut") + (F.col("at.part") + last) * width, F.lit(1.0))
+        moved = _of_source(sources, found, "left").withColumns({"cut": cut, "beyond": F.coalesce(rest, F.lit(0.0))})
+        sources = settle(moved.drop("at"), "cuts")
+    return sources.drop("beyond")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -45,6 +46,23 @@ def test_targets_are_met(spark):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixed(spark, docs)[1]))
 
 
+def test_copies_are_rounded_rates(spark):
+    """Every document gets its rate, rounded up or down; only large ones may make up for others' errors."""
+    draw = random.Random(5)
+    docs = [(i, "w " * draw.randint(1, 9), draw.choice("aaaaabbc")) for i in range(8_000)]
+    totals, rows = mixed(spark, docs)
+    assert all(math.floor(row["rate"]) <= row["copies"] <= math.ceil(row["rate"]) for row in rows)
+    for size, taken, target in totals.values():
+        assert abs(taken - target) <= 9
+
+
+def test_equal_rows_and_a_source_of_one_long_document(spark):
+    docs = [(1, "same text", "a")] * 3_000 + [(2, "w " * 60_000, "b"), (3, "w", "b"), (None, "no id", None)]
+    totals, rows = mixed(spark, docs)
+    assert len({row["copies"] for row in rows if row["doc_id"] == 1}) == 1
+    assert totals["b"][1] in (60_000 * n + m for n in range(4) for m in range(4))
+
+
 def test_odd_rows(spark):
     totals, rows = mixed(spark, [(1, None, "a"), (2, "", None), (3, " \n", "b"), (4, "one", "b"), (5, "one two", "b")])
     assert {row["doc_id"]: row["copies"] for row in rows if not row["size"]} == {1: 1, 2: 1, 3: 1}
