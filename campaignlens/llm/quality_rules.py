@@ -32,7 +32,6 @@ FEATURES = {
     "dup_line_share": "n_dup_lines / n_words",
     "word_length": "word_chars / n_words",
 }
-MOST_CONDITIONS = 3
 #: A rule stays if it is right on at least this share of the rows kept for pruning, and covers this share of all.
 LEAST_RIGHT, LEAST_COVER = 0.9, 0.002
 #: Shares of the rows below a threshold: even steps, and tails that halve until they are smaller than the least cover.
@@ -185,14 +184,17 @@ def _all(rule: Rule) -> Column:
 
 
 def _grow(rows: DataFrame, thresholds: dict[str, list[float]], sure: bool) -> Rule:
-    """Add the condition with the highest gain until a rule covers no good rows or nothing gains.
+    """Add the condition with the highest gain until a rule covers no good rows or no gain outweighs the choice made.
+
+    Among many conditions one gains something by chance, so a gain has to exceed the logarithm of their number.
 
     With ``sure`` the first condition is the one that covers most bad rows among those that are right often enough.
     """
     rule: Rule = ()
     bins = F.array(*(F.struct(F.lit(n).alias("name"), _bin(n, cuts).alias("bin")) for n, cuts in thresholds.items()))
     inside = rows.where(~F.col("prune")).select("*", F.explode(bins).alias("at"))
-    while len(rule) < MOST_CONDITIONS:
+    chance = math.log(2 * max(1, sum(map(len, thresholds.values()))))
+    while True:
         counts: dict[str, dict[int, tuple[int, int]]] = {}
         for row in inside.groupBy("at").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).collect():
             counts.setdefault(row["at"]["name"], {})[row["at"]["bin"]] = (row["bad"], row["good"])
@@ -201,14 +203,15 @@ def _grow(rows: DataFrame, thresholds: dict[str, list[float]], sure: bool) -> Ru
         bad, good = (sum(pair[i] for pair in next(iter(counts.values())).values()) for i in (0, 1))
         if not bad or not good:
             return rule
-        best, best_gain = None, 1e-9
+        first_sure = sure and not rule
+        best, best_gain = None, 0 if first_sure else chance
         for name, bins in counts.items():
             low_bad = low_good = 0
             for i, threshold in enumerate(thresholds[name]):
                 low_bad += bins.get(i, (0, 0))[0]
                 low_good += bins.get(i, (0, 0))[1]
                 for above, p, n in ((False, low_bad, low_good), (True, bad - low_bad, good - low_good)):
-                    if sure and not rule:
+                    if first_sure:
                         gain = p if p >= LEAST_RIGHT * (p + n) else 0
                     else:
                         gain = p * (math.log(p / (p + n)) - math.log(bad / (bad + good))) if p else 0
