@@ -46,7 +46,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
     plan = settle(taken.where("copies != 1").select(F.col("doc_id").alias("of"), "copies"), "copies")
     copies = F.coalesce(plan["copies"], F.lit(1))
     mixed = docs.join(plan, docs["doc_id"] == plan["of"], "left").where(copies > 0)
-    return mixed.select(*(docs[c] for c in docs.columns), F.explode(F.array_repeat(F.lit(0), copies))).drop("col")
+    number = "_".join(["copy", *docs.columns])  # a name that no column has
+    repeated = F.explode(F.array_repeat(F.lit(0), copies)).alias(number)
+    return mixed.select(*(docs[c] for c in docs.columns), repeated).drop(number)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
