@@ -5,12 +5,15 @@ with any vector of a ball is at most ``query . centre + |query| * radius``; the
 bound first and leaves out balls that can't beat a query's current k-th score. Shards share that score: a first pass over
 one shard gives every query a floor, with which all shards start.
 
-Queries go in blocks, so a task holds one shard and one block, whatever the number of either. A block passes a tree
-together; only the queries that a ball can still improve go on into it.
+Vectors are shuffled once and each shard's tree is built once. The queries follow it as a stream in blocks, so a task holds
+one shard and one block, whatever the number of queries. A block passes a tree together; only the queries that a ball can
+still improve go on into it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -95,38 +98,60 @@ class Search:
 
 
 class Shard:
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, largest_query: float):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.small = np.abs(vectors).max(initial=0) * largest_query * vectors.shape[1] < EXACT
+        self.largest = np.abs(vectors).max(initial=0) * vectors.shape[1]
+        self.small = True
         self.order = np.arange(len(ids))
         self.root = Ball(self.order, vectors, ids, 0, len(ids))
 
+    def expect(self, queries: np.ndarray) -> None:
+        """Choose the arithmetic that keeps all products with these queries exact."""
+        self.small = self.largest * np.abs(queries).max(initial=0) < EXACT
+
     def products(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
         if self.small:
             return (queries @ self.vectors[rows].T).astype(np.int64)
         return queries.astype(np.int64) @ self.vectors[rows].T.astype(np.int64)
 
 
-def search_shard(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+def trees(vectors: pd.DataFrame) -> dict[int, Shard]:
+    """A shard's tree for each length of vector, since vectors of different lengths have no inner product."""
+    lengths = vectors.groupby(vectors["vector"].map(len))
+    return {size: Shard(held["id"].to_numpy(), np.stack(held["vector"])) for size, held in lengths if size}
+
+
+def search_block(shards: dict[int, Shard], queries: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
     """Each query's best candidates in one shard, among those that reach its floor."""
-    found = []
-    # Vectors of different lengths have no inner product with each other.
     for size, asked in queries.groupby(queries["vector"].map(len)):
-        held = vectors[vectors["vector"].map(len) == size]
-        if not len(held) or not size:
+        if size not in shards:
             continue
-        block = np.stack(asked["vector"])
-        shard = Shard(held["id"].to_numpy(), np.stack(held["vector"]), np.abs(block).max())
+        block, shard = np.stack(asked["vector"]), shards[size]
+        shard.expect(block)
         search = Search(block, asked["id"].to_numpy(), asked["floor"].to_numpy(), k)
         every = np.arange(len(block))
         search.visit(shard.root, every, shard)
         row, rank = np.nonzero((search.scores != NONE) & (search.scores >= search.floors[:, None]))
-        found.append(
-            pd.DataFrame(
-                {"query_id": search.query_ids[row], "vec_id": search.ids[row, rank], "score": search.scores[row, rank]}
-            )
+        yield pd.DataFrame(
+            {"query_id": search.query_ids[row], "vec_id": search.ids[row, rank], "score": search.scores[row, rank]}
         )
-    return pd.concat(found) if found else pd.DataFrame({c: np.zeros(0, np.int64) for c in ("query_id", "vec_id", "score")})
+
+
+def search_stream(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """Search rows that come shard by shard, the vectors of each (without a floor) before its queries."""
+    current, held, shards = None, [], {}
+    for batch in batches:
+        for shard, rows in batch.groupby("shard"):
+            if shard != current:
+                current, held, shards = shard, [], {}
+            asks = rows["floor"].notna()
+            if not asks.all():
+                held.append(rows[~asks])
+            queries = rows[asks]
+            if len(queries) and held:
+                shards, held = trees(pd.concat(held)), []
+            for start in range(0, len(queries), BLOCK_QUERIES):
+                yield from search_block(shards, queries[start : start + BLOCK_QUERIES], k)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -139,23 +164,21 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     rows = settle(vectors.where(usable(F.col("vector"))).select(F.col("id").cast("long"), "vector"), "vectors")
     asked = settle(queries.where(usable(F.col("vector"))).select(F.col("id").cast("long"), "vector"), "queries")
     shards = max(1, -(-rows.count() // SHARD_ROWS))
-    blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("id", F.lit("q")), F.lit(blocks)).cast("int"))
 
     def search(held: DataFrame, asked: DataFrame, shards: int) -> DataFrame:
-        """Every block of queries meets every shard once."""
-        left = held.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        right = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        meet = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block"))
-        return meet.applyInPandas(lambda v, q: search_shard(v, q, k), "query_id long, vec_id long, score long")
+        """Every query meets every shard once."""
+        each = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        both = held.withColumn("floor", F.lit(None).cast("double")).unionByName(each)
+        dealt = both.repartition(shards, "shard").sortWithinPartitions("shard", F.col("floor").isNotNull())
+        return dealt.mapInPandas(lambda batches: search_stream(batches, k), "query_id long, vec_id long, score long")
 
-    no_floor = asked.withColumn("floor", F.lit(float("-inf")))
+    asked = asked.withColumn("floor", F.lit(float("-inf")))
     if shards > 1:
-        first = search(rows.where("shard = 0"), no_floor, 1)
-        floors = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("floor"))
-        shared = asked.join(floors, asked["id"] == floors["query_id"], "left").drop("query_id")
-        no_floor = settle(shared.withColumn("floor", F.coalesce("floor", F.lit(float("-inf")))), "floors")
-    best = search(rows, no_floor, shards)
+        first = search(rows.where("shard = 0"), asked, 1)
+        floors = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("reached"))
+        shared = asked.join(floors, asked["id"] == floors["query_id"], "left")
+        asked = settle(shared.select("id", "vector", F.coalesce("reached", "floor").alias("floor")), "floors")
+    best = search(rows, asked, shards)
     rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
