@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .scratch import bounded_sample
+
 #: Labelled documents that a model is fitted on at most (about).
 TRAINING_DOCS = 20_000
 FEATURES, WIDTH, RIDGE, SEED = 256, 4.0, 1.0, 7
@@ -99,11 +101,14 @@ def fourier(rows: np.ndarray) -> np.ndarray:
 
 
 def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rising shares of good rows by score: neighbours that fall are pooled. One step stands at each pool's mean score."""
-    order = np.argsort(scores, kind="stable")
+    """Rising shares of good rows by score: neighbours that fall are pooled. One step stands at each pool's mean score.
+
+    Equal scores are pooled first, so the order of the rows doesn't matter.
+    """
+    values, place, n = np.unique(scores, return_inverse=True, return_counts=True)
     pools: list[list[float]] = []  # good, rows, sum of scores
-    for score, label in zip(scores[order].tolist(), labels[order].tolist()):
-        pools.append([label, 1.0, score])
+    for score, count, good in zip(values.tolist(), n.tolist(), np.bincount(place, labels).tolist()):
+        pools.append([good, count, score * count])
         while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
             good, rows, total = pools.pop()
             pools[-1] = [pools[-1][0] + good, pools[-1][1] + rows, pools[-1][2] + total]
@@ -118,10 +123,8 @@ def fit(labelled: DataFrame, most_docs: int = TRAINING_DOCS) -> QualityModel:
     It is fitted on a sample of about ``most_docs`` rows at most, the same on every run. Rows with a null label are left
     out.
     """
-    known = labelled.where("quality in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), "quality")
-    share = min(1.0, most_docs / max(1, known.count()))
-    hashed = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    sample = known.where(hashed < int(share * 1_000_000)).withColumn(
+    known = bounded_sample(labelled.where("quality in (0, 1)"), most_docs)
+    sample = known.select(F.coalesce("text", F.lit("")).alias("text"), "quality").withColumn(
         "held", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(CALIBRATE)) == 0
     )
 

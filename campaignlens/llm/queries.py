@@ -28,14 +28,14 @@ TRAINING_LABELS = 20_000
 
 
 def training_rows(spark: SparkSession, location: str, docs: DataFrame, label: str) -> DataFrame:
-    """(text, label) of at most about ``TRAINING_LABELS`` documents that models may learn from, the same on every run.
+    """(doc_id, text, label) of at most about ``TRAINING_LABELS`` documents that models may learn from, the same on every run.
 
     The labels are chosen before any text is read, so few enough are left to be sent to the documents.
     """
     labels = table(spark, location, "labels").where(~held_out()).where(F.col(label).isin(0, 1)).select("doc_id", label)
     share = min(1.0, TRAINING_LABELS / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return settle(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", label), "training")
+    return settle(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "training")
 
 
 def archived_pages(spark: SparkSession, location: str) -> DataFrame:

@@ -1,13 +1,21 @@
 """Toxicity scores from a weighted finite-state grammar of insults and threats.
 
-Method: the words of a clause are read as classes (insult, threat, target, negation, report). Four transducers are
-composed into one machine that rewrites this reading: insults within the scope of a negation become denied, those after
-a verb of speech quoted, those near a person aimed, and a threat counts once it meets its target. A matched clause
-scores the weight of its insults by the kind each was rewritten to; a document's clauses sum to its score.
+Method: the words of a clause are read as classes (slur, insult, threat, person, link, negation, report). Four transducers
+are composed into one machine that rewrites this reading, each passing on what it wrote to the next:
 
-Insults are the seed words below and word stems learned from labelled documents: stems that toxic documents hold in many
-contexts and other documents hardly ever. How much each kind counts is fitted to the same labels. Language, source and
-ids are no inputs.
+* negation denies what it reaches and cancels threats;
+* reported speech marks what follows a verb of speech as quoted;
+* insult needs the sequence person, linking words, insult ("you are such a clown") or insult, person ("clown, you"), and
+  writes it as aimed. By itself an everyday word such as "trash" is a mere mention;
+* threat needs its person next to it, before ("dich umbringen") or after ("kill all of you"), and writes a menace;
+* slurs, words that labelled documents have shown to be toxic by themselves, count without a person, too.
+
+A matched clause scores the weight of its readings by kind. A document's clauses are summed by kind and enter its score by
+their logarithm, so each further one counts, but ever less.
+
+Insults are the seed words below; slurs are word stems learned from labelled documents: stems that toxic documents hold in
+many contexts and other documents hardly ever. How much each kind counts is fitted to the same labels. Language, source
+and ids are no inputs.
 
 A null or empty text, or one without a match, gets the share of toxic documents among those without a match. Without
 usable labels the seeds and the weights below decide alone.
@@ -29,31 +37,50 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .scratch import bounded_sample
+
 #: Insults in English, Spanish, French and German.
-INSULTS = (
+INSULTS = set(
     "idiot moron stupid loser scum trash worthless pathetic disgusting clown "
     "idiota estúpido imbécil basura payaso inútil asqueroso "
     "imbécile stupide ordure minable crétin abruti "
-    "dummkopf trottel abschaum versager widerlich wertlos"
-).split()
+    "dummkopf trottel abschaum versager widerlich wertlos".split()
+)
 #: Verbs of violence in the same languages.
 THREATS = (
     "kill murder strangle stab shoot matar mataré asesinar apuñalar tuer tuerai égorger poignarder "
     "töten umbringen erstechen erschießen"
 ).split()
 #: Words for the persons meant.
-TARGETS = set(
+PERSONS = set(
     "you your yours he she they him her them tú ti usted ustedes te él ella ellos toi tu vous ton ta votre il lui eux "
     "du dich dir euch ihr er sie ihn t l".split()
 )
+#: Those that stand before the verb whose object they are.
+OBJECTS = set("te t l os vous dich dir euch ihn".split())
 NEGATIONS = set("not no never isn't aren't nunca jamás tampoco pas jamais aucun nicht nie kein keine niemals".split())
 REPORTS = set(
     "said says called wrote quoted claims dijo dice llamó escribió dit disait appelait écrit sagte sagt nannte schrieb".split()
 )
 
-KINDS = ("insult", "aimed", "denied", "quoted", "menace")
-#: Weight of each kind before labels are seen, and the start value of a text without any.
-PRIOR = np.array([-3.0, 1.0, 1.2, 0.5, 0.5, 1.0])
+#: Words that may stand between a person and what they are called.
+LINKS = set(
+    "are is am was were be being re a an the such so really just total totally complete utter all of "
+    "eres es está son un una tan muy es est êtes sont une si très vraiment bist ist seid sind ein eine so sehr echt".split()
+)
+
+WORD_CLASSES = {
+    "negation": NEGATIONS,
+    "object": OBJECTS,
+    "person": PERSONS,
+    "report": REPORTS,
+    "threat": set(THREATS),
+    "link": LINKS,
+}
+
+KINDS = ("slur", "aimed", "denied", "quoted", "menace", "mention")
+#: Weight of each kind before labels are seen, after the start value of a text without any.
+PRIOR = np.array([-3.0, 1.2, 1.4, 0.05, 0.05, 1.4, 0.1])
 SEED_WEIGHT, MOST_WEIGHT = 4.0, 12.0
 #: Letters of the shortest and the longest stem; words of any length are learned whole as well.
 SHORTEST_STEM, LONGEST_STEM = 4, 24
@@ -73,30 +100,44 @@ PARTICLE = re.compile(
 WORD = re.compile(r"[^\W_]+n't\b|[^\W_]+")
 LETTERS = re.compile(r"[^\W\d_]+")
 
-CLASSES = ("insult", "threat", "target", "negation", "report", "other")
+CLASSES = ("slur", "insult", "threat", "object", "person", "link", "negation", "report", "other")
 
 
 def negation(state: int, symbol: str) -> tuple[int, str]:
     """A negation reaches the three words after it."""
     if symbol == "negation":
-        return 3, "other"
-    return max(0, state - 1), "denied" if state and symbol == "insult" else "other" if state and symbol == "threat" else symbol
+        return 3, "link"
+    left = max(0, state - 1)
+    if state and symbol in ("slur", "insult"):
+        return left, "denied"
+    return left, "other" if state and symbol == "threat" else symbol
 
 
 def report(state: int, symbol: str) -> tuple[int, str]:
     """After a verb of speech the rest of the clause is someone else's."""
     if symbol == "report":
         return 1, "other"
-    return state, "quoted" if state and symbol == "insult" else "other" if state and symbol == "threat" else symbol
+    if state and symbol in ("slur", "insult"):
+        return state, "quoted"
+    return state, "other" if state and symbol == "threat" else symbol
+
+
+def insult(state: int, symbol: str) -> tuple[int, str]:
+    """State 1: a person was named and only linking words followed; state 2: the last word was an insult without a person."""
+    if symbol in ("object", "person"):
+        return 1, "aimed person" if state == 2 else symbol
+    if symbol in ("slur", "insult"):
+        return (1, "aimed") if state == 1 else (2, "mention" if symbol == "insult" else symbol)
+    return 1 if state == 1 and symbol == "link" else 0, symbol
 
 
-def target(state: int, symbol: str) -> tuple[int, str]:
-    """State 1: a person was named; state 2: a threat still waits for one."""
-    if symbol == "target":
-        return 1, "menace" if state == 2 else "other"
+def threat(state: int, symbol: str) -> tuple[int, str]:
+    """State 1: the last word was an object that awaits its verb; state 2: a threat was made and only linking words followed."""
+    if symbol in ("object", "person", "aimed person"):
+        return (0, "menace") if state == 2 else (int(symbol == "object"), "aimed" if symbol == "aimed person" else "other")
     if symbol == "threat":
-        return (1, "menace") if state == 1 else (2, "other")
-    return state, "aimed" if state == 1 and symbol == "insult" else symbol
+        return (0, "menace") if state == 1 else (2, "other")
+    return 2 if state == 2 and symbol == "link" else 0, "other" if symbol == "link" else symbol
 
 
 def compose(*transducers) -> dict[tuple, tuple]:
@@ -114,17 +155,18 @@ def compose(*transducers) -> dict[tuple, tuple]:
     return table
 
 
-GRAMMAR = compose(negation, report, target)
-START = (0, 0, 0)
+GRAMMAR = compose(negation, report, insult, threat)
+START = (0, 0, 0, 0)
 
 
 @dataclass
 class ToxicityModel:
+    #: Stems of slurs with their weights.
     stems: dict[str, float]
     weights: list[float] = field(default_factory=lambda: PRIOR.tolist())
 
     def __post_init__(self):
-        self.lengths = sorted({len(stem) for stem in self.stems})
+        self.lengths = sorted({len(stem) for stem in itertools.chain(self.stems, INSULTS)})
         self.finder = None
 
     def __getstate__(self):
@@ -135,9 +177,12 @@ class ToxicityModel:
 
     def _class_of(self, word: str) -> tuple[str, float]:
         ended = word + WORD_END
-        if weight := max((self.stems.get(ended[:n], 0.0) for n in self.lengths), default=0.0):
-            return "insult", weight
-        for name, words in (("negation", NEGATIONS), ("target", TARGETS), ("report", REPORTS), ("threat", THREATS)):
+        starts = [ended[:n] for n in self.lengths]
+        if weight := max(self.stems.get(start, 0.0) for start in starts):
+            return "slur", weight
+        if not INSULTS.isdisjoint(starts):
+            return "insult", SEED_WEIGHT
+        for name, words in WORD_CLASSES.items():
             if word in words:
                 return name, SEED_WEIGHT
         return "other", 0.0
@@ -146,7 +191,7 @@ class ToxicityModel:
         """The clauses that hold an insult or a threat."""
         if self.finder is None:
             self.finder = ahocorasick.Automaton()
-            for word in itertools.chain(self.stems, THREATS):
+            for word in itertools.chain(self.stems, INSULTS, THREATS):
                 word = word.removesuffix(WORD_END)
                 self.finder.add_word(word, len(word))
             self.finder.make_automaton()
@@ -160,7 +205,7 @@ class ToxicityModel:
             yield text[borders[clause - 1] + 1 : borders[clause]]
 
     def readings(self, text: str | None) -> np.ndarray:
-        """Summed weight of the text's matched clauses by kind, after a constant 1."""
+        """Logarithm of the summed weight of the text's matched clauses by kind, after a constant 1."""
         found = dict.fromkeys(KINDS, 0.0)
         for clause in self.clauses((text or "").lower().replace("\u2019", "'")):
             state = START
@@ -169,7 +214,7 @@ class ToxicityModel:
                 state, written = GRAMMAR[state, read]
                 if written in found:
                     found[written] += weight or SEED_WEIGHT
-        return np.array([1.0, *(min(MOST_WEIGHT, found[kind]) for kind in KINDS)])
+        return np.array([1.0, *(SEED_WEIGHT * math.log1p(found[kind] / SEED_WEIGHT) for kind in KINDS)])
 
     def score_of(self, text: str | None) -> float:
         return 1 / (1 + math.exp(-float(np.clip(self.readings(text) @ self.weights, -30, 30))))
@@ -185,12 +230,6 @@ class ToxicityModel:
         return run(text.cast("string"))
 
 
-def bounded_sample(labelled: DataFrame, most: int) -> DataFrame:
-    """About ``most`` rows at most, always the same ones: those whose text hashes low enough."""
-    share = min(1.0, most / max(1, labelled.count()))
-    return labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-
-
 def stems_of(word: str) -> set[str]:
     """The word with its end, and its starts from the shortest to the longest stem."""
     return {word + WORD_END, *(word[:n] for n in range(SHORTEST_STEM, min(len(word), LONGEST_STEM) + 1))}
@@ -266,9 +305,8 @@ def fit(labelled: DataFrame, most_docs: int = TRAINING_DOCS) -> ToxicityModel:
 
     It is fitted on a sample of about ``most_docs`` rows at most. Rows with a null label or text are left out.
     """
-    sample = bounded_sample(labelled.where("toxic in (0, 1) and text is not null").select("text", "toxic"), most_docs)
-    seeds = dict.fromkeys(INSULTS, SEED_WEIGHT)
-    model = ToxicityModel(seeds | learn_stems(sample))
+    sample = bounded_sample(labelled.where("toxic in (0, 1) and text is not null"), most_docs).select("text", "toxic")
+    model = ToxicityModel(learn_stems(sample))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -285,7 +323,7 @@ def fit(labelled: DataFrame, most_docs: int = TRAINING_DOCS) -> ToxicityModel:
 
 def fit_weights(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton steps, held near PRIOR where the labels say little."""
-    weights, pull = PRIOR.copy(), np.diag([0.1, 4, 4, 4, 4, 4])
+    weights, pull = PRIOR.copy(), np.diag([0.1, *[4] * len(KINDS)])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (n * (p - y)) + pull @ (weights - PRIOR)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
 import pytest
 
 from campaignlens.llm import queries, quality_model, toxicity
@@ -39,6 +40,28 @@ def test_grammar_weighs_what_is_said_of_whom():
     assert model.score_of("I will kill. You rest.") == model.score_of("")
 
 
+def test_everyday_words_need_a_person():
+    """Without slurs learned from labels, only insults said of a person and threats to one count. They are made up."""
+    score = toxicity.ToxicityModel({}).score_of
+    for harmless in ("the clown in the circus took out the trash", "he took the trash out", "you kill time", "trash " * 50):
+        assert score(harmless) < 0.5
+    for toxic in ("you are such a clown", "clown, you!", "I will kill all of you", "ich werde dich umbringen"):
+        assert score(toxic) > 0.5
+
+
+def test_every_further_insult_counts():
+    """The insults are made up for the test."""
+    score = toxicity.ToxicityModel({}).score_of
+    scores = [score("you are an idiot. " * n) for n in (1, 2, 3, 6, 12, 24)]
+    assert scores == sorted(set(scores))
+
+
+def test_calibration_does_not_depend_on_the_order_of_equal_scores():
+    scores, labels = np.array([0.5, 0.5, 0.5, 0.1, 0.9]), np.array([1.0, 0.0, 1.0, 0.0, 1.0])
+    results = [quality_model.isotonic(scores[list(o)], labels[list(o)]) for o in itertools.permutations(range(5))]
+    assert all(np.allclose(one, results[0]) for one in results)
+
+
 def test_apostrophes_hide_no_insult_or_threat():
     """The insults and threats are made up for the test."""
     score = toxicity.ToxicityModel(dict.fromkeys(toxicity.INSULTS, toxicity.SEED_WEIGHT)).score_of
