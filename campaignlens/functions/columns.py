@@ -88,6 +88,10 @@ def strict_decimal(c: str | Column, name: str = "engagement") -> Column:
     )
 
 
+#: Below this, 18 decimals are fewer digits than a double holds.
+TINY_MEAN = 0.01
+
+
 def exact_mean(total: Column, count: Column) -> Column:
     """``total / count`` of an exact decimal sum, null when the count is 0."""
     return F.when(
@@ -96,8 +100,13 @@ def exact_mean(total: Column, count: Column) -> Column:
 
 
 def mean_as_double(total: Column, count: Column) -> Column:
-    """Unrounded exact mean as a double, 0 when there is nothing to average."""
-    return F.coalesce(exact_mean(total, count).cast("double"), F.lit(0.0))
+    """Unrounded mean as a double, 0 when there is nothing to average.
+
+    The exact quotient has 18 decimals, too few digits for a tiny mean, so such a one is divided as doubles.
+    """
+    exact = exact_mean(total, count)
+    tiny = total.cast("double") / F.nullif(count, F.lit(0)).cast("double")
+    return F.coalesce(F.when(F.abs(exact) < TINY_MEAN, tiny).otherwise(exact.cast("double")), F.lit(0.0))
 
 
 def mean_half_up_2(total: Column, count: Column) -> Column:

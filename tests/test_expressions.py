@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from campaignlens.functions.columns import like_pattern, link_key, round_2, strip_non_ascii, video_id, zfill2
+from campaignlens.functions.columns import like_pattern, link_key, mean_as_double, round_2, strip_non_ascii, video_id, zfill2
 from campaignlens.functions.engagement import format_count, level_of, rate, raw_rate
 
 
@@ -84,3 +84,11 @@ def test_month_range_is_pushed_to_the_scan(spark, sf01):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "tgl_input" in plan
     assert datetime.date(2024, 3, 1).isoformat() in plan
+
+
+def test_tiny_means_keep_their_digits(spark):
+    rows = [("0.00000001", 3, 0.00000001 / 3), ("-0.00000001", 3, -0.00000001 / 3), ("10", 3, 10 / 3), ("0", 3, 0.0), (None, 0, 0.0)]
+    found = spark.createDataFrame(rows, "total string, n long, mean double").select(
+        "mean", mean_as_double(F.col("total").cast("decimal(38,18)"), F.col("n")).alias("found")
+    )
+    assert all(row["found"] == row["mean"] for row in found.collect())
