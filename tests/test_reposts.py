@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from campaignlens.operators import reposts
 from campaignlens.plans import quality
 from campaignlens.sources.tables import read_table
@@ -48,3 +50,13 @@ def test_stored_posts(spark, sf001, odd):
     for location in (sf001, odd):
         rows = [tuple(row) for row in read_table(spark, "monitoring_link", location).select("id", "username", "title").collect()]
         assert sorted(map(tuple, quality.title_reposts(spark, location).collect())) == plain_reposts(rows)
+
+
+def test_keys_are_never_broadcast(spark):
+    """Few titles make many keys: joins on them gather nothing on Spark's driver, however small the table looks."""
+    rows = [(i, "ana", f"promo hari ini di pasar desa kami {i}") for i in range(50)]
+    posts = spark.createDataFrame(rows, "id bigint, username string, title string")
+    sets = posts.select(F.col("id").alias("low"), reposts.words_of(F.col("title")).alias("words")).checkpoint()
+    for job in (reposts.title_reposts(posts), reposts.earliest_similar(sets)):
+        plan = job._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
