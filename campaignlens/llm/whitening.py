@@ -27,6 +27,8 @@ PRECISION = 1e-13
 INNER_STEPS = 8
 #: Vectors in the subspace, for each component asked for, before it is narrowed to the best ones.
 WIDEST, NARROWEST = 10, 3
+#: Numbers that one task multiplies in a pass, at least: with fewer, starting the task takes longer than its work.
+TASK_CELLS = 4_000_000
 
 Product = Callable[[np.ndarray], np.ndarray]
 
@@ -36,7 +38,11 @@ def matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def blocks_of(rows: DataFrame, width: int) -> RDD:
-    """The rows' vectors as matrices of a few thousand rows, in the smallest integer type that holds them."""
+    """The rows' vectors as matrices of a few thousand rows, in the smallest integer type that holds them.
+
+    The solver passes over them some hundred times, so they lie in as many partitions as their size asks for, however
+    many small ones the rows come in.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,7 +50,8 @@ def blocks_of(rows: DataFrame, width: int) -> RDD:
             kind = np.promote_types(np.min_scalar_type(values.min()), np.min_scalar_type(values.max()))
             yield pa.RecordBatch.from_pydict({"kind": [kind.str], "cells": [values.astype(kind).tobytes()]})
 
-    packed = rows.mapInArrow(run, "kind string, cells binary").rdd
+    tasks = 1 + rows.count() * width // TASK_CELLS
+    packed = rows.coalesce(tasks).mapInArrow(run, "kind string, cells binary").rdd
     return packed.map(lambda row: np.frombuffer(row.cells, row.kind).reshape(-1, width))
 
 

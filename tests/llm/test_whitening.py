@@ -48,3 +48,11 @@ def test_few_rows_and_no_variance(spark):
     line = whitening.whiten(rows).collect()  # the short vector goes on with zeros
     assert sorted(round(row["whitened"] ** 2, 9) for row in line) == [0, 0, 0, 1, 1, 1]
     assert whitening.whiten(rows.where("id < 0")).count() == 0
+
+
+def test_few_vectors_take_one_task_a_pass(spark):
+    """The solver makes some hundred passes, so small partitions would cost more than all its work."""
+    rows = spark.range(500).selectExpr("array(id, id * id % 7) vector").repartition(60)
+    blocks = whitening.blocks_of(rows, 2)
+    assert blocks.getNumPartitions() == 1
+    assert sum(len(block) for block in blocks.collect()) == 500
