@@ -333,15 +333,18 @@ def monitoring_updates(subs: DataFrame, records: DataFrame) -> DataFrame:
     When links differing only in case were captured separately, the one equal to the trimmed link wins,
     then the lowest url.
     """
-    good = records.where(F.col("ok")).withColumn("_ukey", F.lower("url"))
+    # Only what a measured post keeps is matched: descriptions and other long texts would be sorted with every row.
+    kept = ("url", "author", "title", "views", "likes", "comments", "shares")
+    good = records.where(F.col("ok")).select(*kept, F.lower("url").alias("_ukey"))
     keyed = subs.select(
         "id", "medsos", "tema", "tgl_input", "user_input", "link", link_key("link").alias("_key"),
         F.trim("link").alias("_trimmed"),
     ).where(F.col("_key").isNotNull())
     matched = keyed.join(good, keyed["_key"] == good["_ukey"], "inner")
     preference = F.struct((F.col("url") != F.col("_trimmed")).alias("inexact"), F.col("url"))
-    best = matched.groupBy("id").agg(F.min_by(F.struct(*[F.col(c) for c in matched.columns]), preference).alias("b"))
-    b = {c: F.col(f"b.{c}") for c in matched.columns}
+    fields = ("id", "medsos", "tema", "tgl_input", "user_input", "link", *kept[1:])
+    best = matched.groupBy("id").agg(F.min_by(F.struct(*fields), preference).alias("b"))
+    b = {c: F.col(f"b.{c}") for c in fields}
     views, likes, comments, shares = b["views"], b["likes"], b["comments"], b["shares"]
     r = rate(views, likes, comments)
     return best.select(

@@ -62,8 +62,8 @@ def stream_capture_to_monitoring(spark: SparkSession, location: str, run: str |
             stored = spark.read.parquet(f"{run}/latest")
             earlier = stored.where((F.col("batch") < batch_id) & F.col("bucket").isin(buckets)).select(*rows.columns)
             earlier = earlier.join(touched, F.lower(earlier["url"]) == touched["_k"], "left_semi")
-        latest = latest_documents(earlier.unionByName(rows))
-        latest.withColumn("bucket", url_bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
+        latest = latest_documents(earlier.unionByName(rows), url_bucket().alias("bucket"))
+        latest.write.mode("overwrite").partitionBy("bucket").parquet(
             f"{run}/latest/batch={batch_id}"
         )
         latest = spark.read.parquet(f"{run}/latest/batch={batch_id}").select(*rows.columns)
@@ -74,6 +74,9 @@ def stream_capture_to_monitoring(spark: SparkSession, location: str, run: str |
         affected = subs.select("id", link_key("link").alias("_k")).join(touched, "_k", "left_semi").select("id")
         saved = start.select("id", F.col("saved").alias("_saved"))
         fresh = updates.join(saved, "id", "left").withColumn("saved", F.col("_saved")).select(*start.columns)
+        # Three of the steps below need the fresh rows. Written once, they are not matched and sorted again in each.
+        fresh.write.mode("overwrite").parquet(version_path(run, "fresh", batch_id))
+        fresh = spark.read.schema(fresh.schema).parquet(version_path(run, "fresh", batch_id))
         reverted = start.join(affected, "id", "left_semi").join(fresh.select("id"), "id", "left_anti")
         # An affected id with neither a fresh nor a starting row is marked absent.
         gone = affected.join(fresh.select("id"), "id", "left_anti").join(start.select("id"), "id", "left_anti")

@@ -8,8 +8,9 @@ import pytest
 
 from campaignlens.operators import changes, ingest
 from campaignlens.plans import captures, dashboards, listings, menus, quality, refresh
-from campaignlens.session import new_run_dir
+from campaignlens.session import ensure_checkpoint_dir, new_run_dir
 from campaignlens.sources.tables import Tables
+from campaignlens.streaming import monitoring
 
 READ_ONLY = (dashboards, listings, quality, captures, menus)
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -77,3 +78,20 @@ def test_bodies_stay_out_of_the_capture_streams_state(spark, sf001):
     documents = ingest.latest_documents(ingest.documents_of(Tables(spark, sf001)["fetch_capture"]))
     plan = documents._jdf.queryExecution().executedPlan().toString().rsplit("Exchange hashpartitioning", 1)
     assert len(plan) == 2 and "body#" not in plan[0]
+
+
+def test_matching_sorts_only_what_a_measured_post_keeps(spark, sf001):
+    t = Tables(spark, sf001)
+    ensure_checkpoint_dir(spark)
+    records = ingest.reconcile_auto(t["fetch_capture"]).checkpoint()
+    plan = changes.monitoring_updates(t["inputan_link"], records)._jdf.queryExecution().executedPlan().toString()
+    chosen = [line for line in plan.splitlines() if "min_by" in line]
+    assert chosen and not any("description" in line or "thumbnail" in line for line in chosen)
+
+
+def test_capture_stream_matches_once_a_batch(spark, sf001):
+    """The fresh rows of a batch are written before they are combined with the starting ones."""
+    run = new_run_dir(spark, "stream_capture_to_monitoring")
+    monitoring.stream_capture_to_monitoring(spark, sf001, run=run)
+    fresh, deltas = (spark.read.parquet(f"{run}/{name}").select("id", "username", "view") for name in ("fresh/v=0", "deltas/batch=0"))
+    assert 0 < fresh.count() <= deltas.count() and fresh.exceptAll(deltas).isEmpty()
