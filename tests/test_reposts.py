@@ -56,7 +56,7 @@ def test_keys_are_never_broadcast(spark):
     """Few titles make many keys: joins on them gather nothing on Spark's driver, however small the table looks."""
     rows = [(i, "ana", f"promo hari ini di pasar desa kami {i}") for i in range(50)]
     posts = spark.createDataFrame(rows, "id bigint, username string, title string")
-    sets = posts.select(F.col("id").alias("low"), reposts.words_of(F.col("title")).alias("words")).checkpoint()
+    sets = posts.select(F.col("id").alias("low"), reposts.words_of(F.col("title")).alias("words"))
     for job in (reposts.title_reposts(posts), reposts.earliest_similar(sets)):
         plan = job._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
