stream_capture_to_monitoring: response bodies are read once a batch

Symptom: each batch of captures was read and parsed three times, whole response bodies included.
Evidence: the profile shows three scans of all 335,847 captures: for the buckets of the links, for the latest documents and for the touched submissions.
Fix: a batch writes its latest documents first, and every later step reads those. Earlier batches' documents are joined when a link's record is chosen, no longer copied into each new batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 769 -> 888 s, shuffle 4.59 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.04 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 407 -> 327 MB; at 6 GB of input CPU 2554 -> 2974 s, shuffle 33.21 -> 23.41 GB, spill 0.00 -> 0.00 GB, read 20.94 -> 12.57 GB, longest task 15 -> 30 s, peak JVM execution memory of a task 839 -> 336 MB; with hot keys, at 1 GB of input CPU 642 -> 834 s, shuffle 4.57 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.03 GB, longest task 10 -> 20 s, peak JVM execution memory of a task 407 -> 327 MB.

@@ -1,12 +1,13 @@
 """Continuous capture-to-monitoring: measured posts stay current as capture responses arrive.
 
-State is the latest metadata and oEmbed document per url by seq, reduced to the few fields that count, so a late capture
+State is every batch's latest metadata and oEmbed document per url by seq, reduced to the few fields that count. The latest
+of all batches is chosen from them, so a late capture
 never overwrites a newer one and a repeated delivery changes nothing. Each batch recomputes only the links it touched (all case spellings of
 them) and writes, per affected submission, one delta row: a fresh row from a successful reconciled capture,
 or the starting row again. The current table is the starting table without the ids that have deltas, plus
 each id's latest delta, so the result equals the batch job over the whole capture table.
 
-A batch writes only what it touched: latest documents go to ``latest/batch=<id>``, partitioned by a hash
+A batch writes only what it touched: its latest documents go to ``latest/batch=<id>``, partitioned by a hash
 bucket of the lower-cased url, and a batch reads back only the buckets of its own links; monitoring deltas
 go to ``deltas/batch=<id>``. A replayed batch overwrites its own folders and ignores them when reading.
 """
@@ -54,22 +55,22 @@ def stream_capture_to_monitoring(spark: SparkSession, location: str, run: str |
     start = read_table(spark, "monitoring_link", location)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = documents_of(batch)
-        touched = rows.select(F.lower("url").alias("_k")).distinct()
-        buckets = [r[0] for r in rows.select(url_bucket()).distinct().collect()]
-        earlier = spark.createDataFrame([], rows.schema)
-        if path_exists(spark, f"{run}/latest"):
-            stored = spark.read.parquet(f"{run}/latest")
-            earlier = stored.where((F.col("batch") < batch_id) & F.col("bucket").isin(buckets)).select(*rows.columns)
-            earlier = earlier.join(touched, F.lower(earlier["url"]) == touched["_k"], "left_semi")
-        latest = latest_documents(earlier.unionByName(rows), url_bucket().alias("bucket"))
-        latest.write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{run}/latest/batch={batch_id}"
-        )
-        latest = spark.read.parquet(f"{run}/latest/batch={batch_id}").select(*rows.columns)
-        records = record_of(latest)
+        stored = path_exists(spark, f"{run}/latest")
+        # Bodies are read here only. What follows needs the fields of their documents, as written.
+        arrived = latest_documents(documents_of(batch), url_bucket().alias("bucket"))
+        arrived.write.mode("overwrite").partitionBy("bucket").parquet(f"{run}/latest/batch={batch_id}")
+        arrived = spark.read.schema(arrived.schema).parquet(f"{run}/latest/batch={batch_id}")
+        documents = arrived.drop("bucket")
+        if stored:
+            buckets = [r[0] for r in arrived.select("bucket").distinct().collect()]
+            earlier = spark.read.parquet(f"{run}/latest").where((F.col("batch") < batch_id) & F.col("bucket").isin(buckets))
+            links = arrived.select(F.lower("url").alias("_k"))
+            earlier = earlier.join(links, F.lower(earlier["url"]) == links["_k"], "left_semi")
+            documents = documents.unionByName(earlier.select(*documents.columns))
+        records = record_of(documents)
         records.write.mode("overwrite").parquet(version_path(run, "reconciled", batch_id))
         records = spark.read.schema(records.schema).parquet(version_path(run, "reconciled", batch_id))
+        touched = records.select(F.lower("url").alias("_k")).distinct()
         updates = monitoring_updates(subs, records)
         affected = subs.select("id", link_key("link").alias("_k")).join(touched, "_k", "left_semi").select("id")
         saved = start.select("id", F.col("saved").alias("_saved"))

@@ -89,6 +89,24 @@ def test_matching_sorts_only_what_a_measured_post_keeps(spark, sf001):
     assert chosen and not any("description" in line or "thumbnail" in line for line in chosen)
 
 
+def test_capture_stream_reads_every_batch_once(spark, sf001, monkeypatch):
+    captures = Tables(spark, sf001)["fetch_capture"]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    def run_two_batches(stream, run, handle):
+        rows = spark.createDataFrame(captures.rdd.map(counted), captures.schema)
+        handle(rows, 0)
+        handle(rows, 1)
+
+    monkeypatch.setattr(monitoring, "run_available", run_two_batches)
+    state = monitoring.stream_capture_to_monitoring(spark, sf001)
+    assert read.value == 2 * captures.count() and state.count() > 0
+
+
 def test_capture_stream_matches_once_a_batch(spark, sf001):
     """The fresh rows of a batch are written before they are combined with the starting ones."""
     run = new_run_dir(spark, "stream_capture_to_monitoring")
