stream_capture_to_monitoring: batches leave starting rows alone

Symptom: every batch scanned the measured posts three times and the submissions three times, mostly to copy starting rows that had not changed.
Evidence: in the profile, 1.3 million of the rows read and 92 MB of the shuffle were starting rows, read again at the end to build the result.
Fix: a batch writes only fresh rows, and marks submissions whose links have no successful capture any more. The end of a run updates the starting rows with them, by the same step as capture_to_monitoring. The first batch has nothing to take back and reads the submissions once, later ones twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 769 -> 888 s, shuffle 4.59 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.04 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 407 -> 327 MB; at 6 GB of input CPU 2554 -> 2974 s, shuffle 33.21 -> 23.41 GB, spill 0.00 -> 0.00 GB, read 20.94 -> 12.57 GB, longest task 15 -> 30 s, peak JVM execution memory of a task 839 -> 336 MB; with hot keys, at 1 GB of input CPU 642 -> 834 s, shuffle 4.57 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.03 GB, longest task 10 -> 20 s, peak JVM execution memory of a task 407 -> 327 MB.

@@ -365,6 +365,16 @@ def monitoring_updates(subs: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def upserted_posts(posts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Measured posts with each row of ``updates`` in place of the one with its id; ``saved`` keeps its stored value."""
+    new = updates.select(*(F.col(c).alias(f"new_{c}") for c in updates.columns))
+    joined = posts.join(new, posts["id"] == new["new_id"], "full")
+    is_new = F.col("new_id").isNotNull()
+    return joined.select(
+        *(F.when(is_new, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) if c != "saved" else F.col(c) for c in posts.columns)
+    )
+
+
 def build_monitoring(
     posts: DataFrame,
     captures: DataFrame,
@@ -379,13 +389,7 @@ def build_monitoring(
     the records already chosen from ``captures``.
     """
     updates = materialize(monitoring_updates(subs, reconciled if reconciled is not None else reconcile_auto(captures)))
-    new = updates.select(*(F.col(c).alias(f"new_{c}") for c in updates.columns))
-    joined = posts.join(new, posts["id"] == new["new_id"], "full")
-    is_new = F.col("new_id").isNotNull()
-    state = joined.select(
-        *(F.when(is_new, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) if c != "saved" else F.col(c) for c in posts.columns)
-    )
-    return Change(state, updates.where(F.lit(False)).select(F.lit(None).cast("bigint").alias("seq")))
+    return Change(upserted_posts(posts, updates), updates.where(F.lit(False)).select(F.lit(None).cast("bigint").alias("seq")))
 
 
 #: Address columns that have a code list of the same name.

@@ -1,11 +1,11 @@
 """Continuous capture-to-monitoring: measured posts stay current as capture responses arrive.
 
-State is every batch's latest metadata and oEmbed document per url by seq, reduced to the few fields that count. The latest
-of all batches is chosen from them, so a late capture
-never overwrites a newer one and a repeated delivery changes nothing. Each batch recomputes only the links it touched (all case spellings of
-them) and writes, per affected submission, one delta row: a fresh row from a successful reconciled capture,
-or the starting row again. The current table is the starting table without the ids that have deltas, plus
-each id's latest delta, so the result equals the batch job over the whole capture table.
+State is every batch's latest metadata and oEmbed document per url by seq, reduced to the few fields that count. A link's
+record is chosen from those of all batches, so a late capture never overwrites a newer one and a repeated delivery changes
+nothing. Each batch recomputes only the links it touched (all case spellings of them) and writes one delta row per affected
+submission: a fresh row from a successful reconciled capture, or a mark that an earlier batch's row no longer counts. The
+current table is the starting table, updated with each id's latest delta, so the result equals the batch job over the whole
+capture table. Starting rows are read for that only, not in every batch.
 
 A batch writes only what it touched: its latest documents go to ``latest/batch=<id>``, partitioned by a hash
 bucket of the lower-cased url, and a batch reads back only the buckets of its own links; monitoring deltas
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import link_key
-from ..operators.changes import monitoring_updates
+from ..operators.changes import monitoring_updates, upserted_posts
 from ..operators.ingest import documents_of, latest_documents, record_of
 from ..session import new_run_dir
 from ..sources.tables import path_exists, read_table
@@ -33,16 +33,16 @@ def url_bucket(url: str = "url") -> Column:
 
 
 def current_monitoring(spark: SparkSession, start: DataFrame, run: str, upto: int | None = None) -> DataFrame:
-    """The starting rows without ids that have deltas, plus each id's latest delta (through batch ``upto``)."""
+    """The starting rows, updated with each id's latest delta (through batch ``upto``); a mark leaves the starting row."""
     path = f"{run}/deltas"
     if not path_exists(spark, path):
         return start
     deltas = spark.read.parquet(path)
     if upto is not None:
         deltas = deltas.where(F.col("batch") <= upto)
-    latest = deltas.groupBy("id").agg(F.max_by(F.struct(*deltas.columns), "batch").alias("d")).select("d.*")
-    kept = start.join(latest.select("id"), "id", "left_anti")
-    return kept.unionByName(latest.where(F.col("_present")).select(*start.columns))
+    fields = [c for c in start.columns if c != "saved"]
+    latest = deltas.groupBy("id").agg(F.max_by(F.struct("_present", *fields), "batch").alias("d"))
+    return upserted_posts(start, latest.where("d._present").select("id", *(F.col(f"d.{c}") for c in fields if c != "id")))
 
 
 def stream_capture_to_monitoring(spark: SparkSession, location: str, run: str | None = None) -> DataFrame:
@@ -70,23 +70,17 @@ def stream_capture_to_monitoring(spark: SparkSession, location: str, run: str |
         records = record_of(documents)
         records.write.mode("overwrite").parquet(version_path(run, "reconciled", batch_id))
         records = spark.read.schema(records.schema).parquet(version_path(run, "reconciled", batch_id))
-        touched = records.select(F.lower("url").alias("_k")).distinct()
-        updates = monitoring_updates(subs, records)
-        affected = subs.select("id", link_key("link").alias("_k")).join(touched, "_k", "left_semi").select("id")
-        saved = start.select("id", F.col("saved").alias("_saved"))
-        fresh = updates.join(saved, "id", "left").withColumn("saved", F.col("_saved")).select(*start.columns)
-        # Three of the steps below need the fresh rows. Written once, they are not matched and sorted again in each.
+        # Written before the deltas, so that links are matched once though two steps need the fresh rows.
+        fresh = monitoring_updates(subs, records)
         fresh.write.mode("overwrite").parquet(version_path(run, "fresh", batch_id))
         fresh = spark.read.schema(fresh.schema).parquet(version_path(run, "fresh", batch_id))
-        reverted = start.join(affected, "id", "left_semi").join(fresh.select("id"), "id", "left_anti")
-        # An affected id with neither a fresh nor a starting row is marked absent.
-        gone = affected.join(fresh.select("id"), "id", "left_anti").join(start.select("id"), "id", "left_anti")
-        absent = gone.select("id", *[F.lit(None).cast(start.schema[c].dataType).alias(c) for c in start.columns[1:]])
-        deltas = (
-            fresh.withColumn("_present", F.lit(True))
-            .unionByName(reverted.withColumn("_present", F.lit(True)))
-            .unionByName(absent.withColumn("_present", F.lit(False)))
-        )
+        deltas = fresh.withColumn("_present", F.lit(True))
+        if stored:
+            # An earlier batch may have measured submissions whose links have no successful capture now.
+            touched = records.select(F.lower("url").alias("_k"))
+            affected = subs.select("id", link_key("link").alias("_k")).join(touched, "_k", "left_semi").select("id")
+            failing = affected.join(fresh.select("id"), "id", "left_anti").withColumn("_present", F.lit(False))
+            deltas = deltas.unionByName(failing, allowMissingColumns=True)
         deltas.write.mode("overwrite").parquet(f"{run}/deltas/batch={batch_id}")
         failed = records.where(~F.col("ok")).select("url", "error")
         failed.write.mode("overwrite").parquet(version_path(run, "failed_captures", batch_id))

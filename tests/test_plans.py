@@ -107,6 +107,26 @@ def test_capture_stream_reads_every_batch_once(spark, sf001, monkeypatch):
     assert read.value == 2 * captures.count() and state.count() > 0
 
 
+def test_capture_batches_read_no_starting_rows(spark, sf001, monkeypatch):
+    t = Tables(spark, sf001)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    posts = spark.createDataFrame(t["monitoring_link"].rdd.map(counted), t["monitoring_link"].schema)
+    monkeypatch.setattr(monitoring, "read_table", lambda spark, name, location: posts if name == "monitoring_link" else t[name])
+
+    def run_two_batches(stream, run, handle):
+        for batch_id in range(2):
+            handle(t["fetch_capture"], batch_id)
+        assert read.value == 0
+
+    monkeypatch.setattr(monitoring, "run_available", run_two_batches)
+    assert monitoring.stream_capture_to_monitoring(spark, sf001).count() > 0 and read.value > 0
+
+
 def test_capture_stream_matches_once_a_batch(spark, sf001):
     """The fresh rows of a batch are written before they are combined with the starting ones."""
     run = new_run_dir(spark, "stream_capture_to_monitoring")

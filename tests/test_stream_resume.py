@@ -6,6 +6,7 @@ arrive between two runs of the same job, which resumes from its checkpoint.
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from campaignlens.operators import changes as change_ops
 from campaignlens.plans import dashboards
 from campaignlens.session import new_run_dir
+from campaignlens.sources.schemas import schema_of
 from campaignlens.sources.tables import read_table
 from campaignlens.streaming import intake, monitoring, themes
 
@@ -86,6 +88,41 @@ def test_streams_resume_and_equal_batch(spark, sf01, deliveries):
     assert len(ids) == len(set(ids))
 
 
+def test_links_that_fail_later_get_their_starting_rows_back(spark, tmp_path):
+    tables, run = str(tmp_path / "tables"), new_run_dir(spark, "capture_failures")
+
+    def deliver(name, *rows):
+        fields = schema_of(name)
+        frame = spark.createDataFrame([tuple(row.get(c) for c in fields.names) for row in rows], fields)
+        frame.coalesce(1).write.mode("append").parquet(f"{tables}/{name}.parquet")
+
+    # Made-up posts and captures. Submission 1 has a starting row, 2 and 3 have none, 4 has no link, 5 is never captured.
+    links = {1: "https://a.example/1", 2: " HTTPS://B.example/2 ", 3: "https://c.example/3", 4: None, 5: "https://e.example/5"}
+    deliver("inputan_link", *({"id": i, "link": link, "user_input": None if i == 3 else "ana"} for i, link in links.items()))
+    deliver("monitoring_link", {"id": 1, "view": "7", "saved": "2"}, {"id": 5, "view": "8"}, {"id": 6, "link": "gone"})
+
+    def capture(seq, url, views=None, kind="metadata"):
+        body = None if views is None else f'{{"uploader": "ana", "view_count": {views}}}'
+        at = datetime.datetime(2024, 3, 1) + datetime.timedelta(minutes=seq)
+        return {"url": url, "kind": kind, "seq": seq, "fetched_at": at, "body": body, "error": None if body else "gone"}
+
+    a, b, c = "https://a.example/1", "https://b.example/2", "https://c.example/3"
+    deliveries = (
+        [capture(1, a, kind="page")],
+        [capture(10, a, 100), capture(11, b, 200), capture(12, c, 300), capture(12, c, 300)],
+        [capture(20, a), capture(21, b), capture(22, c.upper())],
+        [capture(15, a, 150), capture(30, b.upper(), 230), capture(12, c, 300)],
+    )
+    views = [("7", None, None), ("100", "200", "300"), ("7", None, "300"), ("7", "230", "300")]
+    for rows, wanted in zip(deliveries, views, strict=True):
+        deliver("fetch_capture", *rows)
+        streamed = monitoring.stream_capture_to_monitoring(spark, tables, run=run).collect()
+        starting, captures, subs = (read_table(spark, name, tables) for name in ("monitoring_link", "fetch_capture", "inputan_link"))
+        assert as_bag(streamed) == as_bag(change_ops.build_monitoring(starting, captures, subs).state.collect())
+        found = {row["id"]: row["view"] for row in streamed}
+        assert tuple(found.get(i) for i in (1, 2, 3)) == wanted and found[5] == "8" and 6 in found
+
+
 def test_replayed_intake_batch_writes_its_rows_once(spark, sf01):
     subs = read_table(spark, "inputan_link", sf01)
     batch = read_table(spark, "submission_batch", sf01)
