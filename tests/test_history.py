@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime
+import math
 import os
 from collections import Counter
 
+import pytest
+
 from campaignlens.operators import history, reports
 from campaignlens.plans import dashboards, refresh
 from campaignlens.sources.tables import read_table
@@ -34,6 +37,46 @@ def test_planted_jump_is_found_and_steady_accounts_are_not_marked(spark):
     assert 99 < found["jump"]["views_before"] < 103 and 4999 < found["jump"]["views_after"] < 5003
 
 
+def test_view_shifts_equal_trying_every_cut(spark):
+    # Made-up series over several months: equal cuts, many posts a day, repeated rows, posts without id, date, view or name.
+    series = {
+        "ties": [(i, DAY + datetime.timedelta(days=9 * i), (3, 8, 3)[i // 5]) for i in range(15)],
+        "busy": [(i, DAY + datetime.timedelta(days=i // 40), i * i % 97 + 50 * (i > 130)) for i in range(200)],
+        "sparse": [(i, DAY + datetime.timedelta(days=45 * i), i * 7 % 11 - 2) for i in range(12)],
+        "steady": [(i, DAY + datetime.timedelta(days=11 * i), 9) for i in range(20)],
+    }
+    rows = [((name, name.upper())[i % 2], i, day, str(views)) for name, posts in series.items() for i, day, views in posts]
+    rows += [("Twice", i, DAY + datetime.timedelta(days=20 * i), str(5 + 90 * (i > 5))) for i in range(10) for _ in range(2)]
+    rows += [("no_id", None, DAY, "4")] + [("no_id", i, DAY + datetime.timedelta(days=i), str(4 + 60 * (i > 40))) for i in range(60)]
+    rows += [("ties", 99, None, "1"), ("ties", 99, DAY, None), (None, 99, DAY, "1")]
+    posts = spark.createDataFrame(rows, "username string, id long, tgl_input date, view string")
+    found = {row["account"]: row for row in history.account_view_shifts(posts).collect()}
+    assert set(found) == {"ties", "busy", "sparse", "twice", "no_id"}
+    # Copies of a post are posts of their own, so that the later part may begin with a copy.
+    assert (found["twice"]["changed_id"], found["twice"]["posts"]) == (5, 20)
+    assert (found["no_id"]["changed_id"], found["no_id"]["posts"]) == (41, 61)
+    for name in ("ties", "busy", "sparse"):
+        levels = [math.log1p(max(views, 0)) for _, _, views in series[name]]
+
+        def error(part):
+            return sum((level - sum(part) / len(part)) ** 2 for level in part)
+
+        errors = {cut: error(levels[:cut]) + error(levels[cut:]) for cut in range(5, len(levels) - 4)}
+        cut = next(cut for cut in errors if errors[cut] <= min(errors.values()) + error(levels) / 1e9)
+        row = found[name]
+        assert (row["changed_id"], row["changed_on"], row["posts"]) == (*series[name][cut][:2], len(levels))
+        means = [math.expm1(sum(part) / len(part)) for part in (levels[:cut], levels[cut:])]
+        assert [row["views_before"], row["views_after"]] == pytest.approx(means)
+        assert row["explained"] == pytest.approx(1 - errors[cut] / error(levels))
+
+
+def test_view_shifts_move_posts_once(spark, sf001):
+    """Posts are read for their months' totals and for the cuts, and only the latter read is dealt out post by post."""
+    found = history.account_view_shifts(read_table(spark, "monitoring_link", sf001))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2 and plan.count("Exchange hashpartitioning") <= 5
+
+
 def test_places_equal_the_sum_of_their_parts(spark, sf001):
     rows = reports.region_drilldown(read_table(spark, "monitoring_link", sf001), read_table(spark, "app_user", sf001)).collect()
     places = [row.asDict() for row in rows]
